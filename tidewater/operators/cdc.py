@@ -88,8 +88,11 @@ def parse_events(frame: DataFrame) -> DataFrame:
 
 
 def after_image_json() -> Column:
-    """The after-image as JSON text; ``{}`` for a delete, so a delete loses its key."""
-    return F.when(F.col("op") == "d", F.lit("{}")).otherwise(F.to_json(F.expr("variant_get(_ev, '$.after')")))
+    """The after-image as JSON text, fields in their source order; ``{}`` for a delete, so a
+    delete loses its key."""
+    return F.when(F.col("op") == "d", F.lit("{}")).otherwise(
+        F.get_json_object(F.col("value").cast("string"), "$.after")
+    )
 
 
 def flatten(
@@ -132,7 +135,7 @@ def _image_json(snapshot: DataFrame) -> Column:
         if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
             c = F.unix_millis(c.cast("timestamp"))
         cols.append(c.alias(f.name))
-    return F.to_json(F.struct(*cols))
+    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
 
 
 def snapshot_union(

@@ -99,14 +99,14 @@ def flatten(
     frame: DataFrame,
     databases: Sequence[str],
     tables: Sequence[str] | None = None,
-    dedup_watermark: str | None = "1 day",
+    dedup_within: str | None = "1 day",
 ) -> DataFrame:
     """Reshape events to ``topic, partition, offset, operation, data, database, table``.
 
     Tombstones are skipped, redeliveries dropped, and only listed databases and tables kept.
     ``data`` is the after-image as JSON text, ``{}`` for deletes.
     """
-    kept = drop_redeliveries(table_filter(frame, databases, tables).where(F.col("value").isNotNull()), dedup_watermark)
+    kept = drop_redeliveries(table_filter(frame, databases, tables).where(F.col("value").isNotNull()), dedup_within)
     return parse_events(kept).select(
         "topic", "partition", "offset", "operation", after_image_json().alias("data"), "database", "table"
     )
@@ -116,10 +116,10 @@ def raw_events(
     frame: DataFrame,
     databases: Sequence[str],
     tables: Sequence[str] | None = None,
-    dedup_watermark: str | None = "1 day",
+    dedup_within: str | None = "1 day",
 ) -> DataFrame:
     """Each kept event as one unchanged text record: ``topic, partition, offset, value``."""
-    kept = drop_redeliveries(table_filter(frame, databases, tables).where(F.col("value").isNotNull()), dedup_watermark)
+    kept = drop_redeliveries(table_filter(frame, databases, tables).where(F.col("value").isNotNull()), dedup_within)
     return kept.select("topic", "partition", "offset", F.col("value").cast("string").alias("value"))
 
 

@@ -115,17 +115,29 @@ def committed_records(frame: DataFrame) -> DataFrame:
     return frame.select("key", "value", "topic", "partition", "offset", "timestamp")
 
 
-def drop_redeliveries(frame: DataFrame, watermark: str | None = None) -> DataFrame:
+def drop_redeliveries(frame: DataFrame, within: str | None = "1 day", watermarked: bool = False) -> DataFrame:
     """One row per ``(topic, partition, offset)``; repeated deliveries are identical.
 
-    On a stream, pass a watermark delay on the append ``timestamp`` (e.g. ``"1 day"``) so
-    the deduplication state expires; a redelivery is recognised within that delay.
+    On a stream the deduplication state must expire. By default it is kept for ``within``
+    of processing time after a message first arrives: the horizon is a watermark on the
+    arrival clock, which never falls behind a new micro-batch, so no original message is
+    dropped as late however far out of order the topic's partitions arrive. Pass
+    ``watermarked=True`` when the frame already carries an event-time watermark; that one
+    then bounds the state. ``within=None`` keeps every identity in state.
     """
-    if frame.isStreaming:
-        if watermark:
-            return frame.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(IDENTITY)
+    if not frame.isStreaming:
         return frame.dropDuplicates(IDENTITY)
-    return frame.dropDuplicates(IDENTITY)
+    if watermarked:
+        return frame.dropDuplicatesWithinWatermark(IDENTITY)
+    if within is None:
+        return frame.dropDuplicates(IDENTITY)
+    arrival = "_tw_arrival"
+    return (
+        frame.withColumn(arrival, F.current_timestamp())
+        .withWatermark(arrival, within)
+        .dropDuplicatesWithinWatermark(IDENTITY)
+        .drop(arrival)
+    )
 
 
 def text_value(col: str = "value") -> Column:

@@ -41,7 +41,7 @@ def random_int(n: int = 100, seed: int = 0, *identity) -> Column:
 def name_part(name, index: int, sep: str = ".") -> Column:
     """The ``index``-th (1-based) ``sep``-separated part of ``name``; null when missing."""
     parts = F.split(as_col(name), "\\" + sep if sep in ".$|()[]{}^?*+\\" else sep, -1)
-    return F.when(F.size(parts) >= index, F.element_at(parts, index))
+    return F.when(F.size(parts) >= index, F.try_element_at(parts, F.lit(index)))
 
 
 # Default values of a student record: name, age, is_cool, db.

@@ -30,7 +30,7 @@ SENSOR_SCHEMA = T.StructType(
     ]
 )
 
-_INT = r"^[+-]?[0-9]+$"
+_INT = r"^[+-]?[0-9]+\z"
 
 
 def parse_sensor_lines(lines: DataFrame, line: str = "line", sep: str = ",") -> tuple[DataFrame, DataFrame]:
@@ -42,9 +42,9 @@ def parse_sensor_lines(lines: DataFrame, line: str = "line", sep: str = ",") ->
     raw = F.col(line)
     body = F.regexp_replace(raw, r"\r\z", "")
     fields = F.split(body, sep if sep not in ".$|()[]{}^?*+\\" else "\\" + sep, -1)
-    id_raw = F.element_at(fields, 1)
-    ts_raw = F.element_at(fields, 2)
-    vc_raw = F.element_at(fields, 3)
+    id_raw = F.try_element_at(fields, F.lit(1))
+    ts_raw = F.try_element_at(fields, F.lit(2))
+    vc_raw = F.try_element_at(fields, F.lit(3))
     unquoted = F.when(
         (F.length(id_raw) >= 2) & id_raw.startswith('"') & id_raw.endswith('"'),
         F.expr("substring(_tw_id_raw, 2, length(_tw_id_raw) - 2)"),

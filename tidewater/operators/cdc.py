@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.records import name_part
-from tidewater.sources.topics import IDENTITY, drop_redeliveries, from_offsets, from_timestamp
+from tidewater.sources.topics import drop_redeliveries, from_offsets, from_timestamp, with_parsed_json
 
 # Change-event operation codes and the names they are reported under.
 OPERATIONS = {"r": "read", "c": "create", "u": "update", "d": "delete"}
@@ -77,9 +77,8 @@ def start_position(
 
 def parse_events(frame: DataFrame) -> DataFrame:
     """Add the parsed value ``_ev`` (a variant), ``op``, ``operation``, ``database`` and ``table``."""
-    v = F.try_parse_json(F.col("value").cast("string"))
     return (
-        frame.withColumn("_ev", v)
+        with_parsed_json(frame, "value", "_ev")
         .withColumn("op", F.expr("try_variant_get(_ev, '$.op', 'string')"))
         .withColumn("operation", operation_name(F.col("op")))
         .withColumn("database", name_part(F.col("topic"), 2))
@@ -169,9 +168,10 @@ def current_state(snapshot: DataFrame, changes: DataFrame, topic: str, key: str
     """Contents of a table after applying its change events to a snapshot.
 
     Events of ``topic`` with a value are applied per key in ``(partition, offset)`` order:
-    create, update and read set the row to the after-image, delete removes it. The last
-    change per key wins, found with one partially aggregated ``max_by`` over the union of
-    snapshot and events, so no join is needed and a replayed event changes nothing.
+    create, update and read set the row to the after-image, delete removes it, so the last
+    event per key decides. That event is found with one partially aggregated ``max_by`` over
+    the events only; snapshot rows survive where no event touched their key (an anti join),
+    so the snapshot is shuffled once and never aggregated. A replayed event changes nothing.
     Times in images are epoch ms and come back as timestamps.
     """
     fields = snapshot.schema.fields
@@ -185,21 +185,15 @@ def current_state(snapshot: DataFrame, changes: DataFrame, topic: str, key: str
     events = parse_events(changes.where((F.col("topic") == topic) & F.col("value").isNotNull())).where(
         F.col("op").isin("c", "u", "r", "d")
     )
-    ev = events.select(
-        key_field(key).cast(snapshot.schema[key].dataType).alias("_tw_key"),
-        F.struct(F.lit(1).alias("src"), F.col("partition").cast("bigint").alias("p"), F.col("offset").alias("o")).alias("_tw_order"),
-        (F.col("op") == "d").alias("_tw_deleted"),
-        F.struct(*image_cols).alias("_tw_row"),
+    last = (
+        events.select(
+            key_field(key).cast(snapshot.schema[key].dataType).alias(key),
+            F.struct(F.col("partition").cast("bigint").alias("p"), F.col("offset").alias("o")).alias("_tw_order"),
+            F.struct((F.col("op") == "d").alias("deleted"), F.struct(*image_cols).alias("row")).alias("_tw_change"),
+        )
+        .groupBy(key)
+        .agg(F.max_by("_tw_change", "_tw_order").alias("_tw_last"))
     )
-    snap = snapshot.select(
-        F.col(key).alias("_tw_key"),
-        F.struct(F.lit(0).alias("src"), F.lit(-1).cast("bigint").alias("p"), F.lit(-1).cast("bigint").alias("o")).alias("_tw_order"),
-        F.lit(False).alias("_tw_deleted"),
-        F.struct(*[F.col(f.name) for f in fields]).alias("_tw_row"),
-    )
-    latest = (
-        snap.unionByName(ev)
-        .groupBy("_tw_key")
-        .agg(F.max_by(F.struct("_tw_deleted", "_tw_row"), F.col("_tw_order")).alias("_tw_last"))
-    )
-    return latest.where(~F.col("_tw_last._tw_deleted")).select("_tw_last._tw_row.*")
+    changed = last.where(~F.col("_tw_last.deleted")).select("_tw_last.row.*")
+    untouched = snapshot.join(last.select(key), on=key, how="left_anti")
+    return untouched.select(*[f.name for f in fields]).unionByName(changed)

@@ -136,13 +136,15 @@ def forward_range_counts(
     span: int,
     block_size: int,
     counts: dict[str, Column],
+    keep_block: str | None = None,
 ) -> DataFrame:
     """Per row, count rows of the same key with ``t'`` in ``[t, t + span)`` matching each predicate.
 
     ``t`` is an integer time column. Rows are blocked by ``t div block_size``; a row within
     ``span`` of its block's start is also copied into the previous block, so every range
     lies inside one block. Needs ``span <= block_size``. Copies add about
-    ``span / block_size`` of the input.
+    ``span / block_size`` of the input. With ``keep_block`` the block number stays as that
+    column, so a caller can keep working within the same partitioning.
     """
     if span > block_size:
         raise ValueError("span must not exceed block_size")
@@ -160,4 +162,5 @@ def forward_range_counts(
     out = both
     for name in counts:
         out = out.withColumn(name, F.sum(F.col(f"_tw_f_{name}")).over(ahead).cast("bigint"))
-    return out.where(F.col(_ORIGINAL)).drop(_BLOCK, _ORIGINAL, *[f"_tw_f_{k}" for k in counts])
+    out = out.where(F.col(_ORIGINAL)).drop(_ORIGINAL, *[f"_tw_f_{k}" for k in counts])
+    return out.withColumnRenamed(_BLOCK, keep_block) if keep_block else out.drop(_BLOCK)

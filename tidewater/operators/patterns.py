@@ -6,7 +6,7 @@ events is split over many tasks (see :mod:`tidewater.operators.ordered`).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.time import epoch_text_to_seconds
@@ -83,11 +83,15 @@ def failure_alerts(
         span=within,
         block_size=block_seconds,
         counts={"failures": F.col("_tw_fail"), "_tw_successes": F.col("_tw_success")},
+        keep_block="_tw_blk",
     )
     raised = counted.where(F.col("_tw_fail") & (F.col("failures") >= n) & (F.col("_tw_successes") == 0))
-    return raised.select(
+    # failures at the same t0 share their counts; keep one, inside the same partitioning
+    same_time = Window.partitionBy(key, "_tw_blk", t).orderBy(F.lit(1))
+    first = raised.withColumn("_tw_rank", F.row_number().over(same_time)).where(F.col("_tw_rank") == 1)
+    return first.select(
         F.col(key),
         F.timestamp_seconds(F.col(t)).alias("first_fail_time"),
         F.timestamp_seconds(F.col(t) + F.lit(within)).alias("alert_time"),
         F.col("failures"),
-    ).dropDuplicates([key, "first_fail_time"])
+    )

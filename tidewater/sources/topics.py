@@ -148,6 +148,16 @@ def text_value(col: str = "value") -> Column:
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+def with_parsed_json(frame: DataFrame, source: str = "value", name: str = "_tw_v") -> DataFrame:
+    """Add ``name``: the message text parsed into a variant (null when it is not JSON).
+
+    The parse sits in a one-element ``explode``, so the optimizer cannot copy it into every
+    filter and field extraction that uses it: each message is parsed once.
+    """
+    parsed = F.try_parse_json(F.col(source).cast("string"))
+    return frame.select("*", F.explode(F.array(parsed)).alias(name))
+
+
 def _kind(path: str) -> Column:
     return F.expr(f"schema_of_variant(variant_get(_tw_v, '{path}'))")
 
@@ -161,7 +171,7 @@ def decode_sensor_json(frame: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``id, ts, vc`` to the frame's columns; ``rejected`` adds ``reason``: ``null_value``,
     ``bad_json`` (not a JSON object) or ``bad_field`` (e.g. quoted numbers, decimal ``vc``).
     """
-    parsed = frame.withColumn("_tw_v", F.try_parse_json(F.col("value").cast("string")))
+    parsed = with_parsed_json(frame)
     is_object = F.schema_of_variant(F.col("_tw_v")).startswith("OBJECT")
     id_ok = _kind("$.id") == "STRING"
     ts_ok = _kind("$.ts").isin(*_INTEGER_TYPES)

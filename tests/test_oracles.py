@@ -15,6 +15,7 @@ CASES = [
     (csv.csv_row_frame_sum, csv.CSV_ROW_FRAME_SUM_SQL),
     (csv.csv_event_time_table, csv.CSV_EVENT_TIME_TABLE_SQL),
     (csv.csv_table_source_changelog, csv.CSV_TABLE_SOURCE_CHANGELOG_SQL),
+    (csv.csv_line_quarantine, csv.CSV_LINE_QUARANTINE_SQL),
     (sensors.epoch_ms_to_second_time_job, sensors.EPOCH_MS_TO_SECOND_TIME_SQL),
     (sensors.epoch_ms_to_event_time_job, sensors.EPOCH_MS_TO_EVENT_TIME_SQL),
     (sensors.watermark_delay, sensors.WATERMARK_DELAY_SQL),

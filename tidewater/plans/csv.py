@@ -88,6 +88,15 @@ def csv_table_source_changelog(spark: SparkSession, data_dir: str, quarantine: s
     )
 
 
+def csv_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected CSV lines with ``file, line_no, line`` and the ``reason``: ``field_count``, ``bad_ts`` or ``bad_vc``.
+
+    Blank lines are skipped, not rejected. This is the table the CSV jobs set aside.
+    """
+    _, rejected = parse_sensor_lines(read_table(spark, data_dir, "sensor_lines"))
+    return rejected.select("file", "line_no", "line", "reason")
+
+
 # DuckDB statement of the line rules: the typed table of valid lines.
 SENSOR_LINES_VALID_SQL = r"""
 WITH l AS (
@@ -135,3 +144,20 @@ SELECT file, line_no, id, vc, count(vc) OVER w AS cnt, CAST(sum(vc) OVER w AS BI
 FROM ({SENSOR_LINES_VALID_SQL}) s
 WINDOW w AS (PARTITION BY id ORDER BY {sql_fdiv('ts', 1000)}, file, line_no ROWS BETWEEN 1 PRECEDING AND CURRENT ROW)
 """
+
+CSV_LINE_QUARANTINE_SQL = r"""
+WITH l AS (
+  SELECT file, line_no, line, regexp_replace(line, '\r$', '') AS body FROM sensor_lines
+  WHERE NOT regexp_full_match(line, '[ \t\n\r\f\v]*')
+), v AS (
+  SELECT file, line_no, line, len(string_split(body, ',')) AS nf, string_split(body, ',') AS parts FROM l
+), typed AS (
+  SELECT file, line_no, line, nf, parts[3] AS vc_raw,
+    CASE WHEN regexp_full_match(parts[2], '[+-]?[0-9]+') THEN TRY_CAST(parts[2] AS BIGINT) END AS ts,
+    CASE WHEN regexp_full_match(parts[3], '[+-]?[0-9]+') THEN TRY_CAST(parts[3] AS INTEGER) END AS vc
+  FROM v
+)
+SELECT file, line_no, line,
+  CASE WHEN nf <> 3 THEN 'field_count' WHEN ts IS NULL THEN 'bad_ts' ELSE 'bad_vc' END AS reason
+FROM typed WHERE nf <> 3 OR ts IS NULL OR (vc_raw <> '' AND vc IS NULL)
+"""

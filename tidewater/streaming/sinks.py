@@ -147,3 +147,11 @@ def read_latest_updates(spark: SparkSession, path: str, keys: list[str], value_c
         F.max_by(F.struct(*[F.col(c) for c in value_cols]), F.col("batch_id")).alias("_tw_last")
     )
     return latest.select(*keys, *[F.col(f"_tw_last.{c}").alias(c) for c in value_cols])
+
+
+def console_sink(df: DataFrame, checkpoint: str | None = None, rows: int = 20, output_mode: str = "append") -> DataStreamWriter:
+    """Print each micro-batch of an insert-only (or updated) result to the driver's console."""
+    writer = df.writeStream.format("console").outputMode(output_mode).option("numRows", str(rows)).option("truncate", "false")
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer

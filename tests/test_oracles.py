@@ -7,7 +7,7 @@ import os
 import pytest
 
 from helpers import assert_same, duck, rows
-from tidewater.plans import cdc, csv, logins, sensors, topics
+from tidewater.plans import cdc, csv, logins, names, sensors, topics
 
 CASES = [
     (csv.csv_tumble_minute_sum, csv.CSV_TUMBLE_MINUTE_SUM_SQL),
@@ -42,6 +42,8 @@ CASES = [
     (topics.topic_tumble_batch, topics.TOPIC_TUMBLE_TO_TOPIC_SQL),
     (topics.sensor_event_day_batch, topics.SENSOR_TOPIC_TO_EVENT_DAY_TABLE_SQL),
     (topics.topic_partition_tag_batch, topics.TOPIC_PARTITION_TAG_RELAY_SQL),
+    (topics.topic_json_filtered_sink, topics.TOPIC_JSON_FILTERED_SINK_SQL),
+    (names.default_student, names.DEFAULT_STUDENT_SQL),
     (cdc.cdc_flatten_stream, cdc.CDC_FLATTEN_STREAM_SQL),
     (cdc.cdc_raw_stream, cdc.CDC_RAW_STREAM_SQL),
     (cdc.cdc_snapshot_union, cdc.CDC_SNAPSHOT_UNION_SQL),

@@ -96,3 +96,9 @@ def with_bucket(df: DataFrame, clock=None, zone: str = "Asia/Shanghai", pattern:
 def with_hour_label(df: DataFrame, clock=None) -> DataFrame:
     """Add the partition value ``dt``: the clock as ``yyyy/MM/dd-HH`` in the session zone."""
     return df.withColumn("dt", format_clock(_clock(clock), "yyyy/MM/dd-HH"))
+
+
+DEFAULT_STUDENT_SQL = """
+SELECT topic, "partition", "offset", 'zs' AS name, 1 AS age, true AS is_cool, 0.000001::DOUBLE AS db
+FROM (SELECT DISTINCT topic, "partition", "offset" FROM name_messages)
+"""

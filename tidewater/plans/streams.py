@@ -23,6 +23,7 @@ from tidewater.operators.cdc import flatten
 from tidewater.operators.patterns import FAIL, SUCCESS, login_events
 from tidewater.plans.names import person_records, student_records, with_bucket, with_hour_label
 from tidewater.plans.topics import relay_rows, sensor_rows_by_event_day, tag_with_partition, text_records, window_sums_from_topic
+from tidewater.sources.csv_lines import read_sensor_csv
 from tidewater.sources.topics import TOPIC_SCHEMA, decode_sensor_json, drop_redeliveries, sensor_json_value
 from tidewater.streaming.runner import run_available
 from tidewater.streaming.sinks import file_sink, table_sink, topic_sink, update_log_sink
@@ -119,6 +120,32 @@ def run_sensor_row_frame(
     return _start(file_sink(out, sink, checkpoint, partition_by=()), interval)
 
 
+def run_csv_windows(
+    spark: SparkSession,
+    landing: str,
+    sink: str,
+    checkpoint: str,
+    size: str = "1 minute",
+    slide: str | None = None,
+    delay: str = "5 seconds",
+    quarantine: str | None = None,
+    interval: str | None = None,
+):
+    """Per-sensor window sums over headerless CSV files (declared schema id, ts, vc) as they land.
+
+    ``t`` is ``ts`` cut to seconds; lines the CSV reader cannot type are written to
+    ``quarantine`` (by a second query with its own checkpoint) when a path is given.
+    """
+    raw = read_sensor_csv(spark, landing, streaming=True)
+    good = raw.where(F.col("_corrupt_record").isNull() & F.col("ts").isNotNull()).drop("_corrupt_record")
+    timed = good.withColumn("t", epoch_ms_to_second_time("ts"))
+    out = hop_sum_stream(timed, "id", "t", size, slide, delay) if slide else tumble_sum_stream(timed, "id", "t", size, delay)
+    if quarantine:
+        bad = raw.where(F.col("_corrupt_record").isNotNull()).select("id", "ts", "vc", "_corrupt_record")
+        _start(file_sink(bad, quarantine, checkpoint + "_quarantine", partition_by=()), interval)
+    return _start(file_sink(out, sink, checkpoint, partition_by=()), interval)
+
+
 # ---------------------------------------------------------------- logins
 
 

@@ -16,15 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tidewater.functions.records import sensor_record_json
 from tidewater.functions.time import epoch_ms_to_event_time, epoch_ms_to_second_time
 from tidewater.functions.util import floor_div
 from tidewater.operators.cdc import flatten
 from tidewater.operators.patterns import FAIL, SUCCESS, login_events
 from tidewater.plans.names import person_records, student_records, with_bucket, with_hour_label
-from tidewater.plans.topics import relay_rows, sensor_rows_by_event_day, tag_with_partition, text_records, window_sums_from_topic
+from tidewater.plans.topics import relay_rows, sensor_rows_by_event_day, tag_with_partition, text_records
 from tidewater.sources.csv_lines import read_sensor_csv
-from tidewater.sources.topics import TOPIC_SCHEMA, decode_sensor_json, drop_redeliveries, sensor_json_value
+from tidewater.sources.topics import TOPIC_SCHEMA, decode_sensor_json, drop_redeliveries
 from tidewater.streaming.runner import run_available
 from tidewater.streaming.sinks import file_sink, table_sink, topic_sink, update_log_sink
 from tidewater.streaming.stateful import alerts_stream, changelog_stream, pairs_stream, row_frame_stream
@@ -386,13 +385,3 @@ def run_name_files(
     rows = frame.select("topic", "partition", "offset", F.col("value").cast("string").alias("name"))
     rows = with_bucket(rows, clock, "Asia/Shanghai", "yyyy-MM-dd_HH")
     return _start(file_sink(rows, sink, checkpoint, partition_by=("dt",)), interval)
-
-
-def sensor_record(sensor=("sensor_01", 100, 10)):
-    """JSON text of a fixed sensor record (re-exported for sinks that embed one)."""
-    return sensor_record_json(*sensor)
-
-
-def sensor_messages_as_json(rows: DataFrame) -> DataFrame:
-    """Keyless JSON messages ``{id, ts, vc}`` of sensor rows."""
-    return rows.select(F.lit(None).cast("binary").alias("key"), sensor_json_value().alias("value"))

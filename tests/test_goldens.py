@@ -125,6 +125,7 @@ def login_case(spark, events):
     )
 
 
+# made-up login sequences for one user at one address
 CASES = [
     ([("fail", 1), ("success", 2), ("fail", 3), ("fail", 4)], [3], []),
     ([("fail", 1), ("fail", 2), ("fail", 3)], [1, 2], [6]),

@@ -17,6 +17,7 @@ from tidewater.operators.windows import group_sum, hop_sum, tumble_sum
 
 SCHEMA = "seq bigint, id string, ts bigint, vc int"
 
+# made-up readings: a few ids (case and spaces differ), times around the epoch, levels up to the int maximum
 readings_strategy = st.lists(
     st.tuples(
         st.sampled_from(["a", "b", None, "A", "a "]),

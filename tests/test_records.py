@@ -17,6 +17,7 @@ from tidewater.sources.topics import TOPIC_SCHEMA, decode_sensor_json, drop_rede
 
 
 def test_csv_line_rules(spark):
+    # made-up lines for the test, several deliberately malformed
     lines = [
         ("a", 1, "sensor_01,10000,5"),
         ("a", 2, "id,ts,vc"),  # header
@@ -58,6 +59,7 @@ def frame(spark, values, topic="sensor"):
 
 
 def test_sensor_json_validation(spark):
+    # made-up message values for the test, several deliberately malformed
     values = [
         '{"id":"s","ts":10,"vc":3}',
         '{"vc":3,"ts":10,"id":"s","extra":[1]}',  # order and extra fields are free
@@ -144,6 +146,7 @@ def test_random_int_is_seeded_and_even(spark):
 
 
 def test_person_and_student_records(spark):
+    # made-up names for the test
     f = frame(spark, ["Ana", "", None, "  emoji 🙂 "], topic="person_names")
     people = person_records(f).orderBy("offset").collect()
     assert [p["name"] for p in people] == ["Ana", "", "  emoji 🙂 "]
@@ -163,6 +166,7 @@ def test_struct_to_json_round_trip(spark):
 
 
 def test_change_event_flatten(spark):
+    # made-up change events for the test
     def event(op, before, after):
         return json.dumps({"op": op, "before": before, "after": after, "ts_ms": 1})
 

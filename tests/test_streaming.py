@@ -24,7 +24,7 @@ END_MS = 4102444800000
 
 
 def made_up_readings(spark, n=1500, seed=3):
-    """Readings in arrival order with disorder, repeats, null ids/levels and a hot sensor."""
+    """Made-up readings in arrival order with disorder, repeats, null ids/levels and a hot sensor."""
     rng = random.Random(seed)
     out, clock = [], 1_772_409_600_000
     for seq in range(n):
@@ -119,7 +119,7 @@ def test_row_frame_stream_equals_batch(spark, readings, scratch):
 
 
 def made_up_logins(spark, n=1200, seed=5):
-    """Login attempts with failure bursts, ties, odd flags and out-of-order arrival."""
+    """Made-up login attempts with failure bursts, ties, odd flags and out-of-order arrival."""
     rng = random.Random(seed)
     out, clock, seq = [], 1_772_409_600, 0
     for _ in range(n):
@@ -168,7 +168,7 @@ def test_alerts_stream_equals_batch(spark, login_rows, scratch):
 
 
 def made_up_messages(spark, n=400):
-    """Sensor JSON messages over four partitions, some delivered twice, some malformed."""
+    """Made-up sensor JSON messages over four partitions, some delivered twice, some malformed."""
     rng = random.Random(11)
     out, base = [], datetime.datetime(2026, 3, 2)
     for i in range(n):

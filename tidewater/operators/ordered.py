@@ -111,8 +111,10 @@ def with_previous(
         .withColumn(_CARRY, F.lit(False))
         .withColumn(_PAYLOAD, F.struct(*[F.col(p) for p in payload]))
     )
+    # the greatest (order..., payload) struct of a block is its last row; order is total
+    ordered_payload = F.struct(*[F.col(o).alias(f"_tw_o{i}") for i, o in enumerate(order)], F.col(_PAYLOAD).alias("p"))
     last_of_block = rows.groupBy(*[F.col(k) for k in keys], F.col(_BLOCK)).agg(
-        F.max_by(F.col(_PAYLOAD), F.struct(*[F.col(o) for o in order])).alias(_PAYLOAD)
+        F.max(ordered_payload).getField("p").alias(_PAYLOAD)
     )
     by_block = Window.partitionBy(*keys).orderBy(_BLOCK)
     carry = (

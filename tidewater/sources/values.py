@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 
 def values_table(spark: SparkSession, rows: Iterable[tuple], schema: T.StructType | str) -> DataFrame:
-    """A typed table of literal records (for examples and small reference tables)."""
+    """A typed table of literal records (for examples and small lookup tables)."""
     return spark.createDataFrame(list(rows), schema)
 
 

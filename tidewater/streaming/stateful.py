@@ -97,10 +97,21 @@ def changelog_stream(df: DataFrame, key: str, order: str, value: str = "vc") ->
 # ---------------------------------------------------------------- reorder buffer helpers
 
 
-def _release(buffer: pd.DataFrame, watermark: int, order: list[str]) -> tuple[pd.DataFrame, pd.DataFrame]:
-    buffer = buffer.sort_values(order, kind="stable")
-    ready = buffer["t_ms"].to_numpy() <= watermark
-    return buffer[ready], buffer[~ready]
+def _ints(values, dtype="int64") -> np.ndarray:
+    return np.asarray(values if values is not None else [], dtype=dtype)
+
+
+def _nullable_ints(values) -> tuple[np.ndarray, np.ndarray]:
+    """Values and presence mask of a list or pandas column of nullable ints."""
+    series = pd.Series(values, dtype="Int64") if not isinstance(values, pd.Series) else values.astype("Int64")
+    present = series.notna().to_numpy()
+    return series.fillna(0).to_numpy(dtype="int64"), present
+
+
+def _as_list(values: np.ndarray, present: np.ndarray | None = None) -> list:
+    if present is None:
+        return values.tolist()
+    return [int(v) if p else None for v, p in zip(values.tolist(), present.tolist())]
 
 
 # ---------------------------------------------------------------- row frame
@@ -115,7 +126,6 @@ def row_frame_stream(df: DataFrame, key: str, t: str, t_ms: str, tie: str, value
     """
     out_schema = f"{tie} bigint, {key} {_key_type(df, key)}, {value} int, cnt bigint, vc_sum bigint"
     state_schema = "buf_t array<bigint>, buf_tie array<bigint>, buf_v array<int>, has_last boolean, last_v int"
-    cols = ["t_ms", "tie", "v"]
 
     def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         wm = state.getCurrentWatermarkMs()
@@ -123,37 +133,33 @@ def row_frame_stream(df: DataFrame, key: str, t: str, t_ms: str, tie: str, value
             bt, btie, bv, has_last, last_v = state.get
         else:
             bt, btie, bv, has_last, last_v = [], [], [], False, None
-        parts = [pd.DataFrame({"t_ms": pd.array(list(bt), dtype="int64"), "tie": pd.array(list(btie), dtype="int64"), "v": pd.array(list(bv), dtype="Int32")})]
+        v0, p0 = _nullable_ints(list(bv))
+        ts, ties, vs, ps = [_ints(bt)], [_ints(btie)], [v0], [p0]
         for b in batches:
-            parts.append(pd.DataFrame({"t_ms": b[t_ms].astype("int64"), "tie": b[tie].astype("int64"), "v": b[value].astype("Int32")}))
-        buffer = _concat(parts, cols)
-        ready, rest = _release(buffer, wm, ["t_ms", "tie"])
-        if len(ready):
-            v = ready["v"].astype("Int64").reset_index(drop=True)
-            prev = v.shift(1)
-            if has_last and last_v is not None:
-                prev.iloc[0] = int(last_v)
-            cnt = v.notna().astype("int64") + prev.notna().astype("int64")
-            both_null = v.isna() & prev.isna()
-            total = v.fillna(0) + prev.fillna(0)
-            total = total.astype("Int64")
-            total[both_null] = pd.NA
-            last_v = None if pd.isna(v.iloc[-1]) else int(v.iloc[-1])
-            has_last = True
-            yield pd.DataFrame(
-                {tie: ready["tie"].to_numpy(), key: [k[0]] * len(ready), value: ready["v"].astype("Int32").to_numpy(), "cnt": cnt.to_numpy(), "vc_sum": total}
-            )
-        state.update(
-            (
-                [int(x) for x in rest["t_ms"]],
-                [int(x) for x in rest["tie"]],
-                [None if pd.isna(x) else int(x) for x in rest["v"]],
-                has_last,
-                last_v,
-            )
-        )
-        if len(rest):
-            state.setTimeoutTimestamp(int(rest["t_ms"].min()))
+            ts.append(b[t_ms].to_numpy(dtype="int64"))
+            ties.append(b[tie].to_numpy(dtype="int64"))
+            v, p = _nullable_ints(b[value])
+            vs.append(v)
+            ps.append(p)
+        tv, tiev, vv, pv = np.concatenate(ts), np.concatenate(ties), np.concatenate(vs), np.concatenate(ps)
+        order = np.lexsort((tiev, tv))
+        tv, tiev, vv, pv = tv[order], tiev[order], vv[order], pv[order]
+        ready = tv <= wm
+        if ready.any():
+            rv, rp = vv[ready], pv[ready]
+            prev_v = np.r_[0 if last_v is None else int(last_v), rv[:-1]]
+            prev_p = np.r_[bool(has_last and last_v is not None), rp[:-1]]
+            cnt = rp.astype("int64") + prev_p.astype("int64")
+            total = pd.array(np.where(rp, rv, 0) + np.where(prev_p, prev_v, 0), dtype="Int64")
+            total[~(rp | prev_p)] = pd.NA
+            level = pd.array(rv, dtype="Int32")
+            level[~rp] = pd.NA
+            yield pd.DataFrame({tie: tiev[ready], key: [k[0]] * int(ready.sum()), value: level, "cnt": cnt, "vc_sum": total})
+            has_last, last_v = True, (int(rv[-1]) if rp[-1] else None)
+        rest = ~ready
+        state.update((_as_list(tv[rest]), _as_list(tiev[rest]), _as_list(vv[rest], pv[rest]), has_last, last_v))
+        if rest.any():
+            state.setTimeoutTimestamp(int(tv[rest].min()))
 
     keyed = df.withWatermark(t, delay).select(key, t, t_ms, tie, value)
     return keyed.groupBy(key).applyInPandasWithState(
@@ -184,21 +190,19 @@ def pairs_stream(
     output columns: ``tie`` (bigint), ``key`` and string columns of the event.
     """
     texts = [c for c in keep if c not in (tie, key)]
+    nt = len(texts)
     out_schema = ", ".join(
         f"{c} bigint" if c == tie else f"{c} {_key_type(df, key)}" if c == key else f"{c} string" for c in keep
     )
-    state_schema = (
-        "buf_t array<bigint>, buf_tie array<bigint>, buf_a array<boolean>, buf_b array<boolean>, "
-        + ", ".join(f"buf_{i} array<string>" for i in range(len(texts)))
-        + (", " if texts else "")
-        + "has_last boolean, last_t bigint, last_tie bigint, last_a boolean, "
-        + ", ".join(f"last_{i} string" for i in range(len(texts)))
-    ).rstrip(", ")
-    cols = ["t_ms", "ts", "tie", "a", "b", *[f"x{i}" for i in range(len(texts))]]
+    state_schema = ", ".join(
+        ["buf_t array<bigint>", "buf_tie array<bigint>", "buf_a array<boolean>", "buf_b array<boolean>"]
+        + [f"buf_{i} array<string>" for i in range(nt)]
+        + ["has_last boolean", "last_t bigint", "last_tie bigint", "last_a boolean"]
+        + [f"last_{i} string" for i in range(nt)]
+    )
 
     def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         wm = state.getCurrentWatermarkMs()
-        nt = len(texts)
         if state.exists:
             s = list(state.get)
             bt, btie, ba, bb = s[0], s[1], s[2], s[3]
@@ -206,73 +210,67 @@ def pairs_stream(
             has_last, last_t, last_tie, last_a = s[4 + nt : 8 + nt]
             last_x = s[8 + nt : 8 + 2 * nt]
         else:
-            bt, btie, ba, bb, bx = [], [], [], [], [[] for _ in texts]
-            has_last, last_t, last_tie, last_a, last_x = False, None, None, None, [None] * nt
-        parts = [
-            pd.DataFrame(
-                {
-                    "ts": pd.array(list(bt), dtype="int64"),
-                    "tie": pd.array(list(btie), dtype="int64"),
-                    "a": pd.array(list(ba), dtype="bool"),
-                    "b": pd.array(list(bb), dtype="bool"),
-                    **{f"x{i}": pd.array(list(bx[i]), dtype="object") for i in range(nt)},
-                }
-            )
-        ]
+            bt, btie, ba, bb, bx = [], [], [], [], [[] for _ in range(nt)]
+            has_last, last_t, last_tie, last_a, last_x = False, None, None, False, [None] * nt
+        ts, ties = [_ints(bt)], [_ints(btie)]
+        fa, fb = [np.asarray(ba, dtype=bool)], [np.asarray(bb, dtype=bool)]
+        xs = [[np.asarray(bx[i], dtype=object)] for i in range(nt)]
         for b in batches:
-            parts.append(
-                pd.DataFrame(
-                    {
-                        "ts": b[t_seconds].astype("int64"),
-                        "tie": b[tie].astype("int64"),
-                        "a": b[first].fillna(False).astype(bool),
-                        "b": b[second].fillna(False).astype(bool),
-                        **{f"x{i}": b[c].astype("object") for i, c in enumerate(texts)},
-                    }
-                )
-            )
-        buffer = _concat(parts, cols)
-        buffer["t_ms"] = buffer["ts"].astype("int64") * 1000
-        ready, rest = _release(buffer, wm, ["ts", "tie"])
-        if len(ready):
-            head = pd.DataFrame(
-                {"ts": [last_t], "tie": [last_tie], "a": [last_a], "b": [False], **{f"x{i}": [last_x[i]] for i in range(nt)}}
-            ) if has_last else None
-            seq_rows = pd.concat([head, ready[["ts", "tie", "a", "b", *[f"x{i}" for i in range(nt)]]]], ignore_index=True) if head is not None else ready.reset_index(drop=True)
-            a_prev = seq_rows["a"].to_numpy(dtype=bool)[:-1]
-            b_next = seq_rows["b"].to_numpy(dtype=bool)[1:]
-            gap = seq_rows["ts"].to_numpy(dtype="int64")[1:] - seq_rows["ts"].to_numpy(dtype="int64")[:-1]
-            hit = a_prev & b_next & (gap < within)
+            ts.append(b[t_seconds].to_numpy(dtype="int64"))
+            ties.append(b[tie].to_numpy(dtype="int64"))
+            fa.append(b[first].fillna(False).to_numpy(dtype=bool))
+            fb.append(b[second].fillna(False).to_numpy(dtype=bool))
+            for i, c in enumerate(texts):
+                xs[i].append(b[c].to_numpy(dtype=object))
+        tv, tiev = np.concatenate(ts), np.concatenate(ties)
+        av, bv = np.concatenate(fa), np.concatenate(fb)
+        xv = [np.concatenate(x) for x in xs]
+        order = np.lexsort((tiev, tv))
+        tv, tiev, av, bv = tv[order], tiev[order], av[order], bv[order]
+        xv = [x[order] for x in xv]
+        ready = tv * 1000 <= wm
+        if ready.any():
+            rt, rtie, ra, rb = tv[ready], tiev[ready], av[ready], bv[ready]
+            rx = [x[ready] for x in xv]
+            if has_last:
+                st, stie, sa = np.r_[last_t, rt], np.r_[last_tie, rtie], np.r_[bool(last_a), ra]
+                sx = [np.r_[np.asarray([last_x[i]], dtype=object), rx[i]] for i in range(nt)]
+                sb = np.r_[False, rb]
+            else:
+                st, stie, sa, sb, sx = rt, rtie, ra, rb, rx
+            hit = sa[:-1] & sb[1:] & ((st[1:] - st[:-1]) < within)
             if hit.any():
-                firsts = seq_rows.iloc[:-1][hit]
+                m = int(hit.sum())
                 out = {}
                 for c in keep:
                     if c == tie:
-                        out[c] = firsts["tie"].astype("int64").to_numpy()
+                        out[c] = stie[:-1][hit]
                     elif c == key:
-                        out[c] = [k[0]] * len(firsts)
+                        out[c] = [k[0]] * m
                     else:
-                        out[c] = firsts[f"x{texts.index(c)}"].to_numpy()
+                        out[c] = sx[texts.index(c)][:-1][hit]
                 yield pd.DataFrame(out)
-            tail = seq_rows.iloc[-1]
             has_last = True
-            last_t, last_tie, last_a = int(tail["ts"]), int(tail["tie"]), bool(tail["a"])
-            last_x = [None if pd.isna(tail[f"x{i}"]) else str(tail[f"x{i}"]) for i in range(nt)]
-        values = [
-            [int(x) for x in rest["ts"]],
-            [int(x) for x in rest["tie"]],
-            [bool(x) for x in rest["a"]],
-            [bool(x) for x in rest["b"]],
-            *[[None if pd.isna(x) else str(x) for x in rest[f"x{i}"]] for i in range(nt)],
-            has_last,
-            last_t,
-            last_tie,
-            last_a,
-            *last_x,
-        ]
-        state.update(tuple(values))
-        if len(rest):
-            state.setTimeoutTimestamp(int(rest["t_ms"].min()))
+            last_t, last_tie, last_a = int(st[-1]), int(stie[-1]), bool(sa[-1])
+            last_x = [None if x[-1] is None or (isinstance(x[-1], float) and np.isnan(x[-1])) else str(x[-1]) for x in sx]
+        rest = ~ready
+        rest_x = [[None if v is None or (isinstance(v, float) and np.isnan(v)) else str(v) for v in x[rest].tolist()] for x in xv]
+        state.update(
+            (
+                _as_list(tv[rest]),
+                _as_list(tiev[rest]),
+                av[rest].tolist(),
+                bv[rest].tolist(),
+                *rest_x,
+                has_last,
+                last_t,
+                last_tie,
+                last_a,
+                *last_x,
+            )
+        )
+        if rest.any():
+            state.setTimeoutTimestamp(int(tv[rest].min()) * 1000)
 
     keyed = df.withWatermark(t, delay).select(*{c: None for c in [key, t, t_seconds, tie, first, second, *texts]})
     return keyed.groupBy(key).applyInPandasWithState(

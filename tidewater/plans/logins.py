@@ -40,7 +40,7 @@ def login_fail_pairs(
     spark: SparkSession, data_dir: str, within_seconds: int = 5, block_seconds: int = 3600
 ) -> DataFrame:
     """First events of two strictly consecutive failed logins of a user less than ``within_seconds`` apart."""
-    events = login_events(logins(spark, data_dir))
+    events = login_events(logins(spark, data_dir)).withColumn("et", F.timestamp_seconds("t")).withWatermark("et", "5 seconds")
     failure = F.col("flag") == FAIL
     return adjacent_pairs(
         events,

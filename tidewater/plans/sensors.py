@@ -94,12 +94,13 @@ def epoch_ms_to_event_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
 EPOCH_MS_TO_EVENT_TIME_SQL = f"SELECT seq, id, ts, vc, {ts_from_ms('ts')} AS t FROM readings"
 
 
-def values_event_time_print(spark: SparkSession, data_dir: str, console: bool = False) -> DataFrame:
-    """Readings with a millisecond event time (3 s watermark when streamed), printed unchanged."""
+def values_event_time_print(spark: SparkSession, data_dir: str, console: bool = True) -> DataFrame:
+    """Readings with a millisecond event time and a 3 s watermark, printed unchanged."""
     out = (
         readings(spark, data_dir)
         .where(F.col("ts").isNotNull())
         .select(*READING_COLUMNS, epoch_ms_to_event_time("ts").alias("t"))
+        .withWatermark("t", "3 seconds")
     )
     if console:
         out.show(20, truncate=False)
@@ -114,7 +115,7 @@ def processing_time_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings(spark, data_dir).select(*READING_COLUMNS, processing_time().alias("pt"))
 
 
-def values_processing_time_print(spark: SparkSession, data_dir: str, console: bool = False) -> DataFrame:
+def values_processing_time_print(spark: SparkSession, data_dir: str, console: bool = True) -> DataFrame:
     """Readings printed with a processing-time column."""
     out = processing_time_column(spark, data_dir)
     if console:
@@ -168,7 +169,7 @@ SENSOR_HOP_SUM_SQL = _hop_sql("readings", 60_000, 30_000)
 def values_hop_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, level sums in 10 s windows sliding every 5 s (ms event time; late rows count)."""
     df = readings(spark, data_dir).where(F.col("ts").isNotNull()).withColumn("t", epoch_ms_to_event_time("ts"))
-    return hop_sum(df, "id", "t", "10 seconds", "5 seconds")
+    return hop_sum(df.withWatermark("t", "3 seconds"), "id", "t", "10 seconds", "5 seconds")
 
 
 VALUES_HOP_SUM_SQL = _hop_sql("readings", 10_000, 5_000)

@@ -191,3 +191,14 @@ def test_topic_name_parts(spark):
     df = spark.createDataFrame([("a.b.c",), ("a.B",), ("x",)], "topic string")
     got = {r["topic"]: (r["server"], r["database"], r["table"]) for r in topic_name_parts(df).collect()}
     assert got == {"a.b.c": ("a", "b", "c"), "a.B": ("a", "B", None), "x": ("x", None, None)}
+
+
+def test_read_topic_from_stored_records(spark, scratch):
+    from tidewater.sources.topics import read_topic
+
+    f = frame(spark, ["a", "b", "c", "d"]).union(frame(spark, ["x"], topic="other"))
+    f.write.parquet(f"{scratch}/topics")
+    batch = read_topic(spark, "sensor", path=f"{scratch}/topics", starting_offsets={"sensor": {"0": 2}})
+    assert sorted(r["offset"] for r in batch.collect()) == [2, 3]
+    stream = read_topic(spark, ["sensor", "other"], path=f"{scratch}/topics", streaming=True)
+    assert stream.isStreaming and stream.columns == list(TOPIC_SCHEMA.fieldNames())

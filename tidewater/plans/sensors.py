@@ -282,3 +282,39 @@ VALUES_GROUP_SUM_CHANGELOG_SQL = (
     + _changelog_sql("id = 'sensor_0000001'")
     + ")"
 )
+
+
+# ---------------------------------------------------------------- data quality
+
+# Level values that are not measurements: the device error code and the int maximum.
+DEVICE_ERROR_LEVEL = -1
+SATURATED_LEVEL = 2147483647
+
+
+def sensor_device_errors(spark: SparkSession, data_dir: str, size: str = "1 hour") -> DataFrame:
+    """Per sensor and hourly window: readings, device errors (-1), saturated levels and missing levels.
+
+    Windows with at least one reading are reported; rows without a time are left out. Counts
+    are partial aggregates, so a hot sensor costs one row per task and window.
+    """
+    df = timed_readings(spark, data_dir)
+    w = F.window("t", size)
+    return (
+        df.groupBy(F.col("id"), w.alias("w"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count(F.when(F.col("vc") == DEVICE_ERROR_LEVEL, 1)).alias("device_errors"),
+            F.count(F.when(F.col("vc") == SATURATED_LEVEL, 1)).alias("saturated"),
+            F.count(F.when(F.col("vc").isNull(), 1)).alias("missing"),
+        )
+        .select("id", F.col("w.start").alias("wStart"), F.col("w.end").alias("wEnd"), "n", "device_errors", "saturated", "missing")
+    )
+
+
+SENSOR_DEVICE_ERRORS_SQL = f"""
+SELECT id, {ts_from_ms(sql_fdiv('ts', 3600000) + ' * 3600000')} AS wStart,
+       {ts_from_ms(sql_fdiv('ts', 3600000) + ' * 3600000 + 3600000')} AS wEnd,
+       count(*) AS n, count(*) FILTER (WHERE vc = -1) AS device_errors,
+       count(*) FILTER (WHERE vc = 2147483647) AS saturated, count(*) FILTER (WHERE vc IS NULL) AS missing
+FROM readings WHERE ts IS NOT NULL GROUP BY 1, 2, 3
+"""

@@ -25,7 +25,7 @@ def epoch_text_to_seconds(text) -> Column:
     (``'1.77e9'``, ``'n/a'``, empty, null) gives null.
     """
     digits = F.regexp_extract(as_col(text), r"^\s*([+-]?[0-9]+)\s*$", 1)
-    return F.when(digits != "", digits.try_cast("bigint"))
+    return digits.try_cast("bigint")
 
 
 def epoch_text_to_time(text) -> Column:

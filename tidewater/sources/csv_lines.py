@@ -41,17 +41,23 @@ def parse_sensor_lines(lines: DataFrame, line: str = "line", sep: str = ",") ->
     """
     raw = F.col(line)
     body = F.regexp_replace(raw, r"\r\z", "")
-    fields = F.split(body, sep if sep not in ".$|()[]{}^?*+\\" else "\\" + sep, -1)
+    pattern = sep if sep not in ".$|()[]{}^?*+\\" else "\\" + sep
+    # the split sits in a one-element explode so it runs once per line, not once per field use
+    staged = lines.where(raw.isNotNull() & ~raw.rlike(r"^\s*$")).select(
+        "*", F.explode(F.array(F.split(body, pattern, -1))).alias("_tw_fields")
+    )
+    fields = F.col("_tw_fields")
     id_raw = F.try_element_at(fields, F.lit(1))
-    ts_raw = F.try_element_at(fields, F.lit(2))
-    vc_raw = F.try_element_at(fields, F.lit(3))
     unquoted = F.when(
         (F.length(id_raw) >= 2) & id_raw.startswith('"') & id_raw.endswith('"'),
         F.expr("substring(_tw_id_raw, 2, length(_tw_id_raw) - 2)"),
     ).otherwise(id_raw)
-    staged = lines.withColumn("_tw_blank", raw.isNull() | raw.rlike(r"^\s*$")).withColumn(
-        "_tw_nf", F.size(fields)
-    ).withColumn("_tw_id_raw", id_raw).withColumn("_tw_ts_raw", ts_raw).withColumn("_tw_vc_raw", vc_raw)
+    staged = (
+        staged.withColumn("_tw_nf", F.size(fields))
+        .withColumn("_tw_id_raw", id_raw)
+        .withColumn("_tw_ts_raw", F.try_element_at(fields, F.lit(2)))
+        .withColumn("_tw_vc_raw", F.try_element_at(fields, F.lit(3)))
+    )
     staged = (
         staged.withColumn("_tw_id", unquoted)
         .withColumn("_tw_ts", F.when(F.col("_tw_ts_raw").rlike(_INT), F.col("_tw_ts_raw").try_cast("bigint")))
@@ -62,8 +68,8 @@ def parse_sensor_lines(lines: DataFrame, line: str = "line", sep: str = ",") ->
         .when(F.col("_tw_ts").isNull(), F.lit("bad_ts"))
         .when((F.col("_tw_vc_raw") != "") & F.col("_tw_vc").isNull(), F.lit("bad_vc"))
     )
-    staged = staged.where(~F.col("_tw_blank")).withColumn("_tw_reason", reason)
-    helper = ["_tw_blank", "_tw_nf", "_tw_id_raw", "_tw_ts_raw", "_tw_vc_raw", "_tw_id", "_tw_ts", "_tw_vc", "_tw_reason"]
+    staged = staged.withColumn("_tw_reason", reason)
+    helper = ["_tw_fields", "_tw_nf", "_tw_id_raw", "_tw_ts_raw", "_tw_vc_raw", "_tw_id", "_tw_ts", "_tw_vc", "_tw_reason"]
     valid = (
         staged.where(F.col("_tw_reason").isNull())
         .withColumn("id", F.when(F.col("_tw_id") != "", F.col("_tw_id")))

@@ -14,6 +14,7 @@ before the state function, as for any watermarked stateful operator.
 from __future__ import annotations
 
 import sys
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _NO_WATERMARK = -(1 << 62)
 
 
+def _quiet() -> None:
+    # pyspark's state serializer concatenates our batches with pandas and warns about all-null columns
+    warnings.filterwarnings("ignore", "The behavior of DataFrame concatenation", FutureWarning)
+
+
 def _key_type(df: DataFrame, key: str) -> str:
     return df.schema[key].dataType.simpleString()
 
@@ -53,6 +59,7 @@ def changelog_stream(df: DataFrame, key: str, order: str, value: str = "vc") ->
     state_schema = "has_rows boolean, total bigint"
 
     def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        _quiet()
         has_rows, total = state.get if state.exists else (False, None)
         pdf = _concat([b[[order, value]] for b in batches], [order, value])
         if not len(pdf):
@@ -128,6 +135,7 @@ def row_frame_stream(df: DataFrame, key: str, t: str, t_ms: str, tie: str, value
     state_schema = "buf_t array<bigint>, buf_tie array<bigint>, buf_v array<int>, has_last boolean, last_v int"
 
     def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        _quiet()
         wm = state.getCurrentWatermarkMs()
         if state.exists:
             bt, btie, bv, has_last, last_v = state.get
@@ -202,6 +210,7 @@ def pairs_stream(
     )
 
     def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        _quiet()
         wm = state.getCurrentWatermarkMs()
         if state.exists:
             s = list(state.get)
@@ -304,6 +313,7 @@ def alerts_stream(
     span_ms = within * 1000
 
     def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        _quiet()
         wm = state.getCurrentWatermarkMs()
         if state.exists:
             bt, bf, bs, done = state.get

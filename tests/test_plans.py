@@ -109,3 +109,19 @@ def test_whole_table_window_check_catches_a_plain_window(spark, folder):
     r = sensors.readings(spark, folder)
     naive = r.withColumn("p", F.lag("vc").over(Window.partitionBy("id").orderBy("ts", "seq")))
     assert windows_over_whole_table(plan(naive))
+
+
+def test_rebalance_is_even_whatever_the_skew(spark, folder):
+    from pyspark.sql import functions as F
+
+    df = sensors.rebalance_even(spark, folder, partitions=8)
+    sizes = [r["count"] for r in df.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    total = sum(sizes)
+    assert len(sizes) == 8 and total == sensors.readings(spark, folder).count()
+    assert all(0.9 <= s * 8 / total <= 1.1 for s in sizes)
+
+
+def test_limit_rows_are_whole_distinct_readings(spark, folder):
+    got = sensors.limit_rows(spark, folder, 10)
+    assert got.count() == 10 and got.select("seq").distinct().count() == 10
+    assert got.exceptAll(sensors.readings(spark, folder).select(*sensors.READING_COLUMNS)).count() == 0

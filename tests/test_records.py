@@ -202,3 +202,18 @@ def test_read_topic_from_stored_records(spark, scratch):
     assert sorted(r["offset"] for r in batch.collect()) == [2, 3]
     stream = read_topic(spark, ["sensor", "other"], path=f"{scratch}/topics", streaming=True)
     assert stream.isStreaming and stream.columns == list(TOPIC_SCHEMA.fieldNames())
+
+
+def test_random_age_over_the_name_table(spark, data_root):
+    import os
+
+    from tidewater.plans.names import random_age
+
+    folder = os.path.join(data_root, "sf0.1")
+    first = {(r["topic"], r["partition"], r["offset"], r["age"]) for r in random_age(spark, folder).collect()}
+    again = {(r["topic"], r["partition"], r["offset"], r["age"]) for r in random_age(spark, folder).collect()}
+    assert first == again
+    ages = Counter(a for *_, a in first)
+    share = sum(ages.values()) / 100
+    assert sum(ages.values()) >= 10_000
+    assert set(ages) == set(range(100)) and all(0.5 * share <= c <= 1.5 * share for c in ages.values())

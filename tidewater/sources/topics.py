@@ -116,7 +116,7 @@ def committed_records(frame: DataFrame) -> DataFrame:
 
 
 def drop_redeliveries(frame: DataFrame, within: str | None = "1 day", watermarked: bool = False) -> DataFrame:
-    """One row per ``(topic, partition, offset)``; repeated deliveries are identical.
+    """One row per ``(topic, partition, offset)``; repeated deliveries are identical copies.
 
     On a stream the deduplication state must expire. By default it is kept for ``within``
     of processing time after a message first arrives: the horizon is a watermark on the
@@ -126,7 +126,11 @@ def drop_redeliveries(frame: DataFrame, within: str | None = "1 day", watermarke
     then bounds the state. ``within=None`` keeps every identity in state.
     """
     if not frame.isStreaming:
-        return frame.dropDuplicates(IDENTITY)
+        # a record's identity fixes all of its fields, so whole-row distinct is identity dedup;
+        # it groups on the row itself and runs as a hash aggregate
+        if any(isinstance(f.dataType, (T.MapType, T.VariantType)) for f in frame.schema.fields):
+            return frame.dropDuplicates(IDENTITY)
+        return frame.distinct()
     if watermarked:
         return frame.dropDuplicatesWithinWatermark(IDENTITY)
     if within is None:

@@ -10,6 +10,7 @@ offsets and state: nothing is lost or repeated in its file sinks.
 from __future__ import annotations
 
 import hashlib
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +21,14 @@ from tidewater.functions.time import epoch_ms_to_event_time, epoch_ms_to_second_
 from tidewater.functions.util import floor_div
 from tidewater.operators.cdc import flatten
 from tidewater.operators.patterns import FAIL, SUCCESS, login_events
+from tidewater.operators.windows import tumble_sum
 from tidewater.plans.names import person_records, student_records, with_bucket, with_hour_label
 from tidewater.plans.topics import relay_rows, sensor_rows_by_event_day, tag_with_partition, text_records
 from tidewater.sources.csv_lines import read_sensor_csv
-from tidewater.sources.topics import TOPIC_SCHEMA, decode_sensor_json, drop_redeliveries
+from tidewater.sources.topics import TOPIC_SCHEMA, decode_sensor_json, drop_redeliveries, read_topic
 from tidewater.streaming.runner import run_available
 from tidewater.streaming.sinks import file_sink, table_sink, topic_sink, update_log_sink
 from tidewater.streaming.stateful import alerts_stream, changelog_stream, pairs_stream, row_frame_stream
-from tidewater.operators.windows import tumble_sum
 from tidewater.streaming.windows import group_sum_stream, hop_sum_stream, tumble_sum_stream
 
 READINGS_SCHEMA = T.StructType(
@@ -50,6 +51,15 @@ LOGINS_SCHEMA = T.StructType(
 )
 
 
+@dataclass(frozen=True)
+class Broker:
+    """A message broker to read topics from or publish to, instead of a landing folder."""
+
+    bootstrap_servers: str
+    topics: tuple[str, ...]
+    starting_offsets: str | dict = "earliest"
+
+
 def _start(writer: DataStreamWriter, interval: str | None) -> StreamingQuery | None:
     if interval is None:
         run_available(writer)
@@ -194,11 +204,25 @@ def run_login_alerts(
 # ---------------------------------------------------------------- topics
 
 
-def topic_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-    """A topic frame landed as Parquet (the same columns a broker delivers)."""
+def topic_stream(spark: SparkSession, landing: "str | Broker", files_per_batch: int | None = None) -> DataFrame:
+    """A topic frame from a broker, or landed as Parquet with the columns a broker delivers."""
+    if isinstance(landing, Broker):
+        return read_topic(
+            spark,
+            list(landing.topics),
+            bootstrap_servers=landing.bootstrap_servers,
+            streaming=True,
+            starting_offsets=landing.starting_offsets,
+        )
     return _landed(spark, landing, TOPIC_SCHEMA, files_per_batch)
 
 
+def _publish(msgs: DataFrame, topic: str, sink: "str | Broker", checkpoint: str) -> DataStreamWriter:
+    if isinstance(sink, Broker):
+        return topic_sink(msgs, sink.topics[0], checkpoint, bootstrap_servers=sink.bootstrap_servers)
+    return topic_sink(msgs, topic, checkpoint, path=sink)
+
+
 def run_quarantine(spark: SparkSession, landing: str, quarantine: str, checkpoint: str, interval: str | None = None):
     """Malformed sensor messages with a reason, as a table of their own."""
     _, rejected = decode_sensor_json(topic_stream(spark, landing))
@@ -234,7 +258,7 @@ def run_topic_window_sums(
             )
         ).alias("value"),
     )
-    return _start(topic_sink(msgs, "sensor_minute_sums", checkpoint, path=sink_topic), interval)
+    return _start(_publish(msgs, "sensor_minute_sums", sink_topic, checkpoint), interval)
 
 
 def run_filtered_relay(
@@ -256,7 +280,7 @@ def run_filtered_relay(
         F.format_string("%d:%d", "src_partition", "src_offset").cast("binary").alias("key"),
         F.to_json(F.struct("src_partition", "src_offset", "id", "ts", "vc")).alias("value"),
     )
-    return _start(topic_sink(msgs, "sensor_relay", checkpoint, path=sink_topic), interval)
+    return _start(_publish(msgs, "sensor_relay", sink_topic, checkpoint), interval)
 
 
 def run_partition_tag_relay(
@@ -270,7 +294,7 @@ def run_partition_tag_relay(
         "src_partition",
         "src_offset",
     )
-    return _start(topic_sink(msgs, "names_tagged", checkpoint, path=sink_topic), interval)
+    return _start(_publish(msgs, "names_tagged", sink_topic, checkpoint), interval)
 
 
 def run_event_day_table(

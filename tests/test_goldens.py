@@ -144,3 +144,11 @@ def test_login_pairs_and_alerts(spark):
         alerts = failure_alerts(df, "userId", "t", fail, F.col("flag") == "success", 3, 5, block_seconds=5)
         got = sorted(int(r["alert_time"].replace(tzinfo=datetime.timezone.utc).timestamp()) for r in alerts.collect())
         assert got == alert_times, events
+
+
+def test_many_overlaps_use_panes_and_agree(spark):
+    df = sensors(spark, CSV + TUMBLE + HOP)
+    by_panes = hop_sum(df, "id", "t", "60 seconds", "5 seconds", with_count=True)
+    by_rows = hop_sum(df, "id", "t", "60 seconds", "5 seconds", with_count=True, pane_above=100)
+    assert Counter(map(tuple, by_panes.collect())) == Counter(map(tuple, by_rows.collect()))
+    assert "Expand" not in by_panes._jdf.queryExecution().executedPlan().toString()

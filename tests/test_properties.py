@@ -98,3 +98,12 @@ def test_ties_in_time_order_by_seq(spark):
 def test_int_overflowing_sums_stay_exact(spark):
     df = frame(spark, [("a", 1000, 2_147_483_647), ("a", 2000, 2_147_483_647)])
     assert group_sum(df, "id").first()["vc_sum"] == 2 * 2_147_483_647
+
+
+@PROFILE
+@given(items=readings_strategy)
+def test_pane_windows_equal_row_windows(spark, items):
+    df = frame(spark, items).withColumn("t", epoch_ms_to_second_time("ts"))
+    panes = hop_sum(df, "id", "t", "30 seconds", "5 seconds", with_count=True)
+    rows = hop_sum(df, "id", "t", "30 seconds", "5 seconds", with_count=True, pane_above=100)
+    assert Counter(map(tuple, panes.collect())) == Counter(map(tuple, rows.collect()))

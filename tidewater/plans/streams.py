@@ -25,6 +25,7 @@ from tidewater.operators.windows import tumble_sum
 from tidewater.plans.names import person_records, student_records, with_bucket, with_hour_label
 from tidewater.plans.topics import relay_rows, sensor_rows_by_event_day, tag_with_partition, text_records
 from tidewater.sources.csv_lines import read_sensor_csv
+from tidewater.sources.tables import stream_table
 from tidewater.sources.topics import TOPIC_SCHEMA, decode_sensor_json, drop_redeliveries, read_topic
 from tidewater.streaming.runner import run_available
 from tidewater.streaming.sinks import file_sink, table_sink, topic_sink, update_log_sink
@@ -68,10 +69,7 @@ def _start(writer: DataStreamWriter, interval: str | None) -> StreamingQuery | N
 
 
 def _landed(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema).format("parquet")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.load(landing)
+    return stream_table(spark, landing, schema, files_per_batch)
 
 
 # ---------------------------------------------------------------- readings

@@ -14,11 +14,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = 1) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a folder of Parquet files as a stream, oldest file first.
 
-    Files are taken in modification order, ``max_files_per_trigger`` per micro-batch, so the
-    arrival order of a landing folder is kept.
+    Files are taken in modification order; ``max_files_per_trigger`` bounds a micro-batch,
+    otherwise each trigger takes everything that has landed.
     """
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:

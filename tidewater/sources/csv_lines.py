@@ -118,9 +118,10 @@ def register_sensor_file_table(spark: SparkSession, name: str, path: str, waterm
     The CSV files under ``path`` are read with the declared schema; ``t`` is the reading's
     time cut to whole seconds, with an optional watermark when the view is a stream.
     """
+    quoted = path.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY VIEW {name}_raw (id STRING, ts BIGINT, vc INT) "
-        f"USING csv OPTIONS (path '{path}', header 'false', sep ',')"
+        f"USING csv OPTIONS (path '{quoted}', header 'false', sep ',')"
     )
     df = spark.table(f"{name}_raw").withColumn("t", epoch_ms_to_second_time("ts"))
     if watermark_delay and df.isStreaming:

@@ -74,13 +74,13 @@ CASE WHEN len(string_split(topic, '.')) >= 3 THEN string_split(topic, '.')[3] EN
 """
 
 CDC_TABLE_FILTER_SQL = f"""
-SELECT key, value, topic, "partition", "offset", timestamp, timestampType FROM (
+SELECT key, value, topic, "partition", "offset", timezone('UTC', timestamp) AS timestamp, timestampType FROM (
   SELECT *, {_PARTS} FROM change_events
 ) WHERE database = 'campus' AND database || '.' || "table" = 'campus.student'
 """
 
 CDC_START_POSITION_SQL = """
-SELECT key, value, topic, "partition", "offset", timestamp, timestampType FROM change_events
+SELECT key, value, topic, "partition", "offset", timezone('UTC', timestamp) AS timestamp, timestampType FROM change_events
 WHERE timestamp >= TIMESTAMPTZ '2026-03-09 00:00:00+00'
 """
 
@@ -125,7 +125,7 @@ WITH ev AS (
   FROM ({STUDENT_EVENTS_SQL}) WHERE op IN ('c', 'u', 'r', 'd')
 ), snap AS (
   SELECT id AS k, 0 AS src, -1 AS p, -1 AS o, false AS deleted, id, name, age, is_cool, db,
-         CAST(updated_at AS TIMESTAMP) AS updated_at
+         timezone('UTC', updated_at) AS updated_at
   FROM student_snapshot
 ), allrows AS (SELECT * FROM snap UNION ALL SELECT * FROM ev),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY k ORDER BY src DESC, p DESC, o DESC) AS rn FROM allrows)

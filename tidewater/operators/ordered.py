@@ -12,6 +12,14 @@ key's order into blocks (ranges of the order column) and partition by ``(key, bl
 The result is exact. The only full shuffle is the one into ``(key, block)``; the block table
 grows with the time span or row count divided by the block size, never with a key's skew.
 Null keys are kept as keys of their own, as ``groupBy`` and ``partitionBy`` do.
+
+Example, a running sum of ``v`` per key ``a`` with blocks of two positions::
+
+    seq  0  1 | 2  3 | 4        block sums: 5, 7, 1; carried in: -, 5, 12
+    v    2  3 | 4  3 | 1        block 1 = [carry 5] 4 3 -> sums before each row: 5, 9
+                                block 2 = [carry 12] 1  -> 12
+
+Each block is finished on its own task, and block 2 never waits for the rows of block 0.
 """
 
 from __future__ import annotations

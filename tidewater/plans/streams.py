@@ -365,7 +365,7 @@ def run_bucketed_files(
 
     ``record`` is ``student`` (one default student per message) or ``person``. Files are
     committed at each trigger. Avro goes through a Hive-format table and needs a session
-    with Hive support.
+    with Hive support; that path inserts per micro-batch (at least once on replay).
     """
     frame = topic_stream(spark, landing)
     if record == "person":

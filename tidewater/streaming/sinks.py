@@ -53,8 +53,11 @@ class TableSink:
     """Streaming append into a catalog table, columns matched by position.
 
     Data-source tables (``USING parquet`` / ``orc``) get a file sink at the table's location,
-    so commits are exactly once. Hive-format tables (e.g. ``STORED AS AVRO``) are written per
-    micro-batch with ``insertInto``.
+    so commits are exactly once (create them with
+    :func:`tidewater.sources.catalog.create_stream_table` so reads follow the sink's log).
+    Hive-format tables (e.g. ``STORED AS AVRO``) are written per micro-batch with
+    ``insertInto``, which is at least once: a micro-batch replayed after a failure between
+    its insert and its commit is inserted again.
     """
 
     def __init__(self, df: DataFrame, table: str, checkpoint: str, partition_by: tuple[str, ...]):

@@ -364,8 +364,9 @@ def run_bucketed_files(
     """Stream records into ``dt=<clock in zone>`` bucket directories of Parquet, ORC or Avro files.
 
     ``record`` is ``student`` (one default student per message) or ``person``. Files are
-    committed at each trigger. Avro goes through a Hive-format table and needs a session
-    with Hive support; that path inserts per micro-batch (at least once on replay).
+    committed at each trigger. Avro goes through a Hive-format table (needs a session with
+    Hive support) partitioned by ``dt`` and micro-batch, so a replayed batch overwrites its own
+    files: ``dt=<bucket>/batch_id=<n>/``.
     """
     frame = topic_stream(spark, landing)
     if record == "person":
@@ -389,12 +390,14 @@ def _avro_writer(spark: SparkSession, rows: DataFrame, sink: str, checkpoint: st
     table = avro_table_name(sink)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields if f.name != "dt")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({cols}) PARTITIONED BY (dt STRING) STORED AS AVRO LOCATION '{sink}'"
+        f"CREATE TABLE IF NOT EXISTS {table} ({cols}) PARTITIONED BY (dt STRING, batch_id BIGINT) "
+        f"STORED AS AVRO LOCATION '{sink}'"
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # each micro-batch owns its (dt, batch_id) partitions: a replay overwrites, never adds
         spark.conf.set("hive.exec.dynamic.partition.mode", "nonstrict")
-        batch.write.insertInto(table)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.insertInto(table, overwrite=True)
 
     return rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
 

@@ -107,3 +107,20 @@ def test_pane_windows_equal_row_windows(spark, items):
     panes = hop_sum(df, "id", "t", "30 seconds", "5 seconds", with_count=True)
     rows = hop_sum(df, "id", "t", "30 seconds", "5 seconds", with_count=True, pane_above=100)
     assert Counter(map(tuple, panes.collect())) == Counter(map(tuple, rows.collect()))
+
+
+def test_extreme_times_never_fail_a_job(spark):
+    from tidewater.functions.util import floor_div
+    from tidewater.operators.frames import previous_row_frame
+
+    # made-up readings at the ends of the bigint range next to ordinary ones
+    big = 9_223_372_036_854_775_807
+    df = frame(spark, [("a", big, 1), ("a", -big - 1, 2), ("a", 5_000, 3), ("b", 10**18, 4)])
+    timed = df.withColumn("t", epoch_ms_to_second_time("ts"))
+    assert [r["t"] is None for r in timed.orderBy("seq").collect()] == [True, True, False, True]
+    framed = previous_row_frame(df.withColumn("t_s", floor_div("ts", 1000)), "id", ["t_s", "seq"], "t_s", "vc", 3600)
+    assert framed.count() == 4
+    kept = timed.where(F.col("t").isNotNull())
+    assert tumble_sum(kept, "id", "t", "1 minute").count() == 1
+    marked = arrival_watermark(df.where(F.col("seq") == 2), "seq", "ts", 5000)
+    assert marked.count() == 1

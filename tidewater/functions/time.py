@@ -7,25 +7,40 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.util import as_col, floor_div
 
+# Largest epoch values whose timestamps (microseconds in a bigint) can be represented.
+MAX_EPOCH_MS = 9_223_372_036_854_775
+MAX_EPOCH_S = 9_223_372_036_854
+
+
+def _within(c: Column, bound: int) -> Column:
+    return (c >= F.lit(-bound)) & (c <= F.lit(bound))
+
 
 def epoch_ms_to_second_time(ts) -> Column:
-    """Epoch milliseconds to a timestamp cut down to whole seconds (times before 1970 round down)."""
-    return F.timestamp_seconds(floor_div(as_col(ts), 1000))
+    """Epoch milliseconds to a timestamp cut down to whole seconds (times before 1970 round down).
+
+    Values outside the representable range give null instead of failing the job.
+    """
+    c = as_col(ts)
+    return F.when(_within(c, MAX_EPOCH_MS), F.timestamp_seconds(floor_div(c, 1000)))
 
 
 def epoch_ms_to_event_time(ts) -> Column:
-    """Epoch milliseconds to a timestamp that keeps the milliseconds."""
-    return F.timestamp_millis(as_col(ts))
+    """Epoch milliseconds to a timestamp that keeps the milliseconds (null when unrepresentable)."""
+    c = as_col(ts)
+    return F.when(_within(c, MAX_EPOCH_MS), F.timestamp_millis(c))
 
 
 def epoch_text_to_seconds(text) -> Column:
     """Epoch seconds written as text to a bigint.
 
     Surrounding white space is ignored; anything but an optionally signed base-10 integer
-    (``'1.77e9'``, ``'n/a'``, empty, null) gives null.
+    (``'1.77e9'``, ``'n/a'``, empty, null) gives null, as does a time too far from 1970 to be
+    represented as a timestamp (a day of headroom is kept for spans added to it).
     """
     digits = F.regexp_extract(as_col(text), r"^\s*([+-]?[0-9]+)\s*$", 1)
-    return digits.try_cast("bigint")
+    seconds = digits.try_cast("bigint")
+    return F.when(_within(seconds, MAX_EPOCH_S - 86_400), seconds)
 
 
 def epoch_text_to_time(text) -> Column:

@@ -11,9 +11,10 @@ def as_col(c) -> Column:
 
 
 def floor_div(c, n: int) -> Column:
-    """Integer floor division by a positive constant, exact for bigint input."""
+    """Integer floor division by a positive constant, exact for any bigint (never overflows)."""
     c = as_col(c).cast("bigint")
-    return F.call_function("div", c - F.pmod(c, F.lit(n)), F.lit(n))
+    truncated = F.call_function("div", c, F.lit(n))
+    return truncated - F.when(c % F.lit(n) < 0, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
 
 
 def null_safe_sum2(a, b) -> Column:

@@ -3,7 +3,7 @@
 
 def floor_div(expr: str, n: int) -> str:
     """DuckDB integer floor division of a bigint expression by a positive constant."""
-    return f"(({expr}) - ((({expr}) % {n}) + {n}) % {n}) // {n}"
+    return f"(({expr}) // {n} - CASE WHEN ({expr}) % {n} < 0 THEN 1 ELSE 0 END)"
 
 
 def ts_from_ms(expr: str) -> str:

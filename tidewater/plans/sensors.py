@@ -169,7 +169,7 @@ SENSOR_HOP_SUM_SQL = _hop_sql("readings", 60_000, 30_000)
 def values_hop_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, level sums in 10 s windows sliding every 5 s (ms event time; late rows count)."""
     df = readings(spark, data_dir).where(F.col("ts").isNotNull()).withColumn("t", epoch_ms_to_event_time("ts"))
-    return hop_sum(df.withWatermark("t", "3 seconds"), "id", "t", "10 seconds", "5 seconds")
+    return hop_sum(df.where(F.col("t").isNotNull()).withWatermark("t", "3 seconds"), "id", "t", "10 seconds", "5 seconds")
 
 
 VALUES_HOP_SUM_SQL = _hop_sql("readings", 10_000, 5_000)
@@ -183,7 +183,7 @@ def values_tumble_late_rows(
     The watermark before a row is the largest earlier event time minus the delay; a row whose
     window ends at or before it is dropped and counted nowhere.
     """
-    df = readings(spark, data_dir).where(F.col("ts").isNotNull())
+    df = readings(spark, data_dir).where(epoch_ms_to_event_time("ts").isNotNull())
     marked = arrival_watermark(df, arrival="seq", t_ms="ts", delay_ms=delay_ms)
     kept = drop_late_rows(marked, "ts", size_ms, "watermark_ms").withColumn("t", epoch_ms_to_event_time("ts"))
     return tumble_sum(kept, "id", "t", f"{size_ms // 1000} seconds")
@@ -205,7 +205,7 @@ FROM k GROUP BY 1, 2, 3
 
 def watermark_delay(spark: SparkSession, data_dir: str, delay_ms: int = 5_000) -> DataFrame:
     """For readings in arrival order, the watermark before each row and whether the row is late."""
-    df = readings(spark, data_dir).where(F.col("ts").isNotNull())
+    df = readings(spark, data_dir).where(epoch_ms_to_event_time("ts").isNotNull())
     marked = arrival_watermark(df, arrival="seq", t_ms="ts", delay_ms=delay_ms)
     return marked.select(
         "seq",

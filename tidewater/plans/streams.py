@@ -78,7 +78,8 @@ def _landed(spark: SparkSession, landing: str, schema: T.StructType, files_per_b
 def timed_reading_stream(spark: SparkSession, landing: str) -> DataFrame:
     """Readings landed as Parquet, rows with null ts left out, ``t`` cut to seconds."""
     s = _landed(spark, landing, READINGS_SCHEMA)
-    return s.where(F.col("ts").isNotNull()).withColumn("t", epoch_ms_to_second_time("ts"))
+    timed = s.where(F.col("ts").isNotNull()).withColumn("t", epoch_ms_to_second_time("ts"))
+    return timed.where(F.col("t").isNotNull())
 
 
 def run_sensor_windows(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.records import name_part
+from tidewater.functions.time import epoch_ms_to_event_time
 from tidewater.sources.topics import drop_redeliveries, from_offsets, from_timestamp, with_parsed_json
 
 # Change-event operation codes and the names they are reported under.
@@ -178,7 +179,7 @@ def current_state(snapshot: DataFrame, changes: DataFrame, topic: str, key: str
     image_cols = []
     for f in fields:
         if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
-            c = F.timestamp_millis(F.expr(f"try_variant_get(_ev, '$.after.{f.name}', 'bigint')"))
+            c = epoch_ms_to_event_time(F.expr(f"try_variant_get(_ev, '$.after.{f.name}', 'bigint')"))
         else:
             c = F.expr(f"try_variant_get(_ev, '$.after.{f.name}', '{f.dataType.simpleString()}')")
         image_cols.append(c.cast(f.dataType).alias(f.name))

@@ -216,3 +216,19 @@ def test_bucketed_file_sink_commits_once(spark, scratch):
     back = spark.read.orc(sink)
     assert back.count() == m.dropDuplicates(["topic", "partition", "offset"]).count()
     assert [r[0] for r in back.select("dt").distinct().collect()] == ["2021-07-30_00_05"]
+
+
+def test_continuous_trigger_and_console_sink(spark, readings, scratch):
+    from tidewater.streaming.sinks import console_sink
+
+    landing, sink, chk = f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/chk"
+    readings.write.parquet(landing)
+    query = streams.run_sensor_windows(spark, landing, sink, chk, "1 minute", delay="3 days", interval="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert read_file_sink(spark, sink).count() > 0
+    printing = console_sink(streams.timed_reading_stream(spark, landing), rows=3).trigger(availableNow=True).start()
+    printing.awaitTermination()
+    assert printing.exception() is None

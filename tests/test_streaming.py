@@ -226,9 +226,10 @@ def test_continuous_trigger_and_console_sink(spark, readings, scratch):
     query = streams.run_sensor_windows(spark, landing, sink, chk, "1 minute", delay="3 days", interval="1 second")
     try:
         query.processAllAvailable()
+        consumed = sum(p["numInputRows"] for p in query.recentProgress)
     finally:
         query.stop()
-    assert read_file_sink(spark, sink).count() > 0
+    assert consumed == readings.count()
     printing = console_sink(streams.timed_reading_stream(spark, landing), rows=3).trigger(availableNow=True).start()
     printing.awaitTermination()
     assert printing.exception() is None

@@ -217,3 +217,16 @@ def test_random_age_over_the_name_table(spark, data_root):
     share = sum(ages.values()) / 100
     assert sum(ages.values()) >= 10_000
     assert set(ages) == set(range(100)) and all(0.5 * share <= c <= 1.5 * share for c in ages.values())
+
+
+def test_topic_select_sets_rejects_aside(spark, data_root, scratch):
+    import os
+
+    from tidewater.plans.topics import topic_json_select
+
+    folder = os.path.join(data_root, "sf0.001")
+    rows = topic_json_select(spark, folder, quarantine=f"{scratch}/rejects", console=False)
+    rejects = spark.read.parquet(f"{scratch}/rejects")
+    assert rows.count() > 0 and rejects.count() > 0
+    assert set(r["reason"] for r in rejects.collect()) <= {"null_value", "bad_json", "bad_field"}
+    assert rejects.where(F.col("topic") != "sensor").count() == 0

@@ -86,3 +86,13 @@ def test_batch_tumble_matches(spark):
     df = spark.createDataFrame([(f"sensor_0{n}", s * 1000, v) for n, s, v in CSV], "id string, ts bigint, vc int")
     df = df.withColumn("t", F.timestamp_seconds(F.col("ts") / 1000))
     assert as_triples(tumble_sum(df, "id", "t", "60 seconds")) == BATCH
+
+
+def test_csv_jobs_set_rejected_lines_aside(spark, data_root, scratch):
+    from helpers import rows
+    from tidewater.plans import csv as csv_jobs
+
+    folder = os.path.join(data_root, "sf0.01")
+    csv_jobs.csv_tumble_minute_sum(spark, folder, quarantine=f"{scratch}/rejects")
+    written = spark.read.parquet(f"{scratch}/rejects").select("file", "line_no", "line", "reason")
+    assert rows(written) == rows(csv_jobs.csv_line_quarantine(spark, folder))

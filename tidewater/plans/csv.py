@@ -1,7 +1,8 @@
 """Jobs over headerless sensor CSV files, held as lines (``sensor_lines``: file, line_no, line).
 
 Each job parses the lines with :func:`tidewater.sources.csv_lines.parse_sensor_lines`, sets
-rejected lines aside (written to ``quarantine`` when a path is given) and works on the typed
+rejected lines aside (a quarantine folder under the shared checkpoint folder, or a given
+path) and works on the typed
 table ``file, line_no, id, ts, vc`` with the computed event time ``t`` (ts cut to seconds).
 On batch input the watermarks are declarations only: the whole input counts.
 """
@@ -17,6 +18,7 @@ from tidewater.operators.changelog import append_changelog
 from tidewater.operators.frames import previous_row_frame
 from tidewater.operators.windows import hop_sum, tumble_sum
 from tidewater.plans.oracle import floor_div as sql_fdiv
+from tidewater.session import new_job_dir
 from tidewater.plans.oracle import ts_from_ms, ts_from_s
 from tidewater.sources.csv_lines import parse_sensor_lines, with_second_time
 from tidewater.sources.tables import read_table
@@ -26,15 +28,18 @@ def sensor_file_table(
     spark: SparkSession,
     data_dir: str,
     watermark: str | None = None,
-    quarantine: str | None = None,
+    quarantine: str | None = "auto",
     view: str | None = "sensor_file_table",
 ) -> DataFrame:
     """Typed sensor table over the CSV lines, with computed ``t`` and an optional watermark.
 
-    Rejected lines (with file, line_no and reason) are appended to ``quarantine`` when given.
+    Rejected lines (file, line_no, line and reason) are appended to ``quarantine``: by default
+    a fresh folder under the shared checkpoint folder, a given path, or nowhere with ``None``.
     The table is also registered as the temporary view ``view``.
     """
     valid, rejected = parse_sensor_lines(read_table(spark, data_dir, "sensor_lines"))
+    if quarantine == "auto":
+        quarantine = f"{new_job_dir(spark, 'sensor_line_quarantine')}/rejected"
     if quarantine:
         rejected.write.mode("append").parquet(quarantine)
     table = with_second_time(valid.select("file", "line_no", "id", "ts", "vc"))
@@ -45,20 +50,20 @@ def sensor_file_table(
     return table
 
 
-def csv_tumble_minute_sum(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+def csv_tumble_minute_sum(spark: SparkSession, data_dir: str, quarantine: str | None = "auto") -> DataFrame:
     """Per sensor, level sums in one-minute tumbling windows over the valid CSV lines."""
     table = sensor_file_table(spark, data_dir, watermark="5 seconds", quarantine=quarantine)
     return tumble_sum(table.where(F.col("t").isNotNull()), "id", "t", "1 minute")
 
 
-def csv_hop_minute_sum(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+def csv_hop_minute_sum(spark: SparkSession, data_dir: str, quarantine: str | None = "auto") -> DataFrame:
     """Per sensor, level sums in one-minute windows starting every 30 s over the valid CSV lines."""
     table = sensor_file_table(spark, data_dir, watermark="5 seconds", quarantine=quarantine)
     return hop_sum(table.where(F.col("t").isNotNull()), "id", "t", "1 minute", "30 seconds")
 
 
 def csv_row_frame_sum(
-    spark: SparkSession, data_dir: str, quarantine: str | None = None, block_seconds: int = 3600
+    spark: SparkSession, data_dir: str, quarantine: str | None = "auto", block_seconds: int = 3600
 ) -> DataFrame:
     """Per valid line, count and sum of levels over it and the sensor's previous line by (t, file, line_no)."""
     table = sensor_file_table(spark, data_dir, watermark="30 seconds", quarantine=quarantine)
@@ -67,20 +72,20 @@ def csv_row_frame_sum(
     return framed.select("file", "line_no", "id", "vc", "cnt", "vc_sum")
 
 
-def csv_event_time_table(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+def csv_event_time_table(spark: SparkSession, data_dir: str, quarantine: str | None = "auto") -> DataFrame:
     """The typed CSV table with its computed event time ``t``; nothing aggregated or dropped."""
     return sensor_file_table(spark, data_dir, watermark="5 seconds", quarantine=quarantine).select(
         "file", "line_no", "id", "ts", "vc", "t"
     )
 
 
-def csv_processing_time_table(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+def csv_processing_time_table(spark: SparkSession, data_dir: str, quarantine: str | None = "auto") -> DataFrame:
     """The typed CSV table with ``pt``, the processing time of the batch."""
     table = sensor_file_table(spark, data_dir, quarantine=quarantine)
     return table.select("file", "line_no", "id", "ts", "vc", processing_time().alias("pt"))
 
 
-def csv_table_source_changelog(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+def csv_table_source_changelog(spark: SparkSession, data_dir: str, quarantine: str | None = "auto") -> DataFrame:
     """The typed CSV table (declared schema id string, ts bigint, vc int) as an additions-only changelog."""
     table = sensor_file_table(spark, data_dir, quarantine=quarantine)
     return append_changelog(table.select("id", "ts", "vc", "file", "line_no")).select(

@@ -65,14 +65,23 @@ def exclusive_prefix(
     keys = list(keys)
     rows = df.withColumn(_BLOCK, block).withColumn(_CARRY, F.lit(False))
     blocks = rows.groupBy(*[F.col(k) for k in keys], F.col(_BLOCK)).agg(
-        *[_BLOCK_AGG[kind](F.col(c)).alias(name) for name, (c, kind) in aggregates.items()]
+        *[_BLOCK_AGG[kind](F.col(c)).alias(name) for name, (c, kind) in aggregates.items()],
+        F.count(F.lit(1)).alias("_tw_rows"),
     )
     before = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = blocks.select(
-        *keys,
-        _BLOCK,
-        *[_COMBINE[kind](F.col(name)).over(before).alias(f"_tw_c_{name}") for name, (_, kind) in aggregates.items()],
-    ).withColumn(_CARRY, F.lit(True))
+    # a key's first block has nothing before it and needs no carry row, so keys that fit one
+    # block (rare keys) add nothing to the shuffle
+    carry = (
+        blocks.select(
+            *keys,
+            _BLOCK,
+            F.sum("_tw_rows").over(before).alias("_tw_rows_before"),
+            *[_COMBINE[kind](F.col(name)).over(before).alias(f"_tw_c_{name}") for name, (_, kind) in aggregates.items()],
+        )
+        .where(F.col("_tw_rows_before") > 0)
+        .drop("_tw_rows_before")
+        .withColumn(_CARRY, F.lit(True))
+    )
 
     contrib = {}
     for name, (c, kind) in aggregates.items():

@@ -233,3 +233,19 @@ def test_continuous_trigger_and_console_sink(spark, readings, scratch):
     printing = console_sink(streams.timed_reading_stream(spark, landing), rows=3).trigger(availableNow=True).start()
     printing.awaitTermination()
     assert printing.exception() is None
+
+
+def test_pattern_streams_across_many_bucket_edges(spark, login_rows, scratch):
+    fail = F.col("flag") == "fail"
+    sink = land_and_run(
+        spark, login_rows, "seq", 2, login_sentinel(spark),
+        lambda s, l, o, c: streams.run_login_pairs(s, l, o, c, delay="1 day", block_seconds=7), f"{scratch}/pairs",
+    )
+    want = adjacent_pairs(login_events(login_rows), "userId", "t", "seq", fail, fail, 5, ["seq", "userId", "ip", "flag", "eventTime"], 60)
+    assert rows(without_end(read_file_sink(spark, sink), "userId")) == rows(want)
+    sink = land_and_run(
+        spark, login_rows, "seq", 2, login_sentinel(spark),
+        lambda s, l, o, c: streams.run_login_alerts(s, l, o, c, delay="1 day", block_seconds=6), f"{scratch}/alerts",
+    )
+    want = failure_alerts(login_events(login_rows), "userId", "t", fail, F.col("flag") == "success", 3, 5, 60)
+    assert rows(without_end(read_file_sink(spark, sink), "userId")) == rows(want)

@@ -175,11 +175,13 @@ def run_login_pairs(
     within: int = 5,
     delay: str = "5 seconds",
     interval: str | None = None,
+    block_seconds: int = 86400,
 ):
-    """First events of consecutive failed-login pairs, from a per-user reorder buffer."""
+    """First events of consecutive failed-login pairs, from reorder buffers per user and day."""
     s = login_event_stream(spark, landing)
     out = pairs_stream(
-        s, "userId", "et", "t", "seq", "is_fail", "is_fail", within, ["seq", "userId", "ip", "flag", "eventTime"], delay
+        s, "userId", "et", "t", "seq", "is_fail", "is_fail", within, ["seq", "userId", "ip", "flag", "eventTime"], delay,
+        block_seconds,
     )
     return _start(file_sink(out, sink, checkpoint, partition_by=()), interval)
 
@@ -193,10 +195,11 @@ def run_login_alerts(
     within: int = 5,
     delay: str = "5 seconds",
     interval: str | None = None,
+    block_seconds: int = 86400,
 ):
-    """Repeated-failure alerts from per-user event-time timers."""
+    """Repeated-failure alerts from event-time timers per user and day."""
     s = login_event_stream(spark, landing)
-    out = alerts_stream(s, "userId", "et", "t", "is_fail", "is_success", failures, within, delay)
+    out = alerts_stream(s, "userId", "et", "t", "is_fail", "is_success", failures, within, delay, block_seconds)
     return _start(file_sink(out, sink, checkpoint, partition_by=()), interval)
 
 

@@ -21,8 +21,11 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tidewater.functions.util import floor_div
+
 # State functions and their helpers travel to the Python workers by value, so executors
 # need only pyspark, pandas and numpy, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -175,6 +178,29 @@ def row_frame_stream(df: DataFrame, key: str, t: str, t_ms: str, tie: str, value
     )
 
 
+# ---------------------------------------------------------------- time buckets with context
+
+
+def _bucketed(df: DataFrame, t_seconds: str, block: int, span: int, context_from: str) -> DataFrame:
+    """Add ``_tw_bucket`` (``t div block``) and ``_tw_ctx``, with context copies of rows near a bucket edge.
+
+    ``context_from="before"`` copies rows of the last ``span`` seconds of a bucket into the
+    next one; ``"after"`` copies rows of the first ``span`` seconds into the previous one.
+    Operators whose rule looks at most ``span`` seconds back or ahead then see, within one
+    bucket, every row they need, and keep state per (key, bucket) instead of per key.
+    """
+    if span > block:
+        raise ValueError("span must not exceed the bucket length")
+    bucket = floor_div(F.col(t_seconds), block)
+    base = df.withColumn("_tw_bucket", bucket).withColumn("_tw_ctx", F.lit(False))
+    offset = F.col(t_seconds) - F.col("_tw_bucket") * F.lit(block)
+    if context_from == "before":
+        ctx = base.where(offset >= F.lit(block - span)).withColumn("_tw_bucket", F.col("_tw_bucket") + 1)
+    else:
+        ctx = base.where(offset < F.lit(span)).withColumn("_tw_bucket", F.col("_tw_bucket") - 1)
+    return base.unionByName(ctx.withColumn("_tw_ctx", F.lit(True)))
+
+
 # ---------------------------------------------------------------- adjacent pairs
 
 
@@ -189,13 +215,17 @@ def pairs_stream(
     within: int,
     keep: list[str],
     delay: str,
+    block_seconds: int = 86400,
 ) -> DataFrame:
     """First events of adjacent pairs ``(e1, e2)`` per key with ``first(e1)``, ``second(e2)``, ``t2 - t1 < within``.
 
     ``first`` and ``second`` are boolean columns, ``t_seconds`` the integer event time and
-    ``t`` its watermarked timestamp. Events are released in ``(t, tie)`` order once the
-    watermark passes them; the last released event stays in state. ``keep`` lists the
-    output columns: ``tie`` (bigint), ``key`` and string columns of the event.
+    ``t`` its watermarked timestamp. State is kept per key and time bucket (a day by
+    default): a bucket also sees the events of the ``within`` seconds before it, which is
+    every predecessor that can still form a match, so a backfill spreads a busy key over one
+    group per bucket and a group's state ends with its bucket. Events are released in ``(t, tie)`` order once the watermark passes
+    them; a pair is reported by the bucket of its second event. ``keep`` lists the output
+    columns: ``tie`` (bigint), ``key`` and string columns of the event.
     """
     texts = [c for c in keep if c not in (tie, key)]
     nt = len(texts)
@@ -203,51 +233,54 @@ def pairs_stream(
         f"{c} bigint" if c == tie else f"{c} {_key_type(df, key)}" if c == key else f"{c} string" for c in keep
     )
     state_schema = ", ".join(
-        ["buf_t array<bigint>", "buf_tie array<bigint>", "buf_a array<boolean>", "buf_b array<boolean>"]
+        ["buf_t array<bigint>", "buf_tie array<bigint>", "buf_a array<boolean>", "buf_b array<boolean>", "buf_c array<boolean>"]
         + [f"buf_{i} array<string>" for i in range(nt)]
         + ["has_last boolean", "last_t bigint", "last_tie bigint", "last_a boolean"]
         + [f"last_{i} string" for i in range(nt)]
     )
+    block_ms = block_seconds * 1000
 
     def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         _quiet()
         wm = state.getCurrentWatermarkMs()
+        bucket_end = (int(k[1]) + 1) * block_ms
         if state.exists:
             s = list(state.get)
-            bt, btie, ba, bb = s[0], s[1], s[2], s[3]
-            bx = s[4 : 4 + nt]
-            has_last, last_t, last_tie, last_a = s[4 + nt : 8 + nt]
-            last_x = s[8 + nt : 8 + 2 * nt]
+            bt, btie, ba, bb, bc = s[0], s[1], s[2], s[3], s[4]
+            bx = s[5 : 5 + nt]
+            has_last, last_t, last_tie, last_a = s[5 + nt : 9 + nt]
+            last_x = s[9 + nt : 9 + 2 * nt]
         else:
-            bt, btie, ba, bb, bx = [], [], [], [], [[] for _ in range(nt)]
+            bt, btie, ba, bb, bc, bx = [], [], [], [], [], [[] for _ in range(nt)]
             has_last, last_t, last_tie, last_a, last_x = False, None, None, False, [None] * nt
         ts, ties = [_ints(bt)], [_ints(btie)]
-        fa, fb = [np.asarray(ba, dtype=bool)], [np.asarray(bb, dtype=bool)]
+        fa, fb, fc = [np.asarray(ba, dtype=bool)], [np.asarray(bb, dtype=bool)], [np.asarray(bc, dtype=bool)]
         xs = [[np.asarray(bx[i], dtype=object)] for i in range(nt)]
         for b in batches:
             ts.append(b[t_seconds].to_numpy(dtype="int64"))
             ties.append(b[tie].to_numpy(dtype="int64"))
             fa.append(b[first].fillna(False).to_numpy(dtype=bool))
             fb.append(b[second].fillna(False).to_numpy(dtype=bool))
+            fc.append(b["_tw_ctx"].to_numpy(dtype=bool))
             for i, c in enumerate(texts):
                 xs[i].append(b[c].to_numpy(dtype=object))
         tv, tiev = np.concatenate(ts), np.concatenate(ties)
-        av, bv = np.concatenate(fa), np.concatenate(fb)
+        av, bv, cv = np.concatenate(fa), np.concatenate(fb), np.concatenate(fc)
         xv = [np.concatenate(x) for x in xs]
         order = np.lexsort((tiev, tv))
-        tv, tiev, av, bv = tv[order], tiev[order], av[order], bv[order]
+        tv, tiev, av, bv, cv = tv[order], tiev[order], av[order], bv[order], cv[order]
         xv = [x[order] for x in xv]
         ready = tv * 1000 <= wm
         if ready.any():
-            rt, rtie, ra, rb = tv[ready], tiev[ready], av[ready], bv[ready]
+            rt, rtie, ra, rb, rc = tv[ready], tiev[ready], av[ready], bv[ready], cv[ready]
             rx = [x[ready] for x in xv]
             if has_last:
                 st, stie, sa = np.r_[last_t, rt], np.r_[last_tie, rtie], np.r_[bool(last_a), ra]
                 sx = [np.r_[np.asarray([last_x[i]], dtype=object), rx[i]] for i in range(nt)]
-                sb = np.r_[False, rb]
+                sb, sc = np.r_[False, rb], np.r_[True, rc]
             else:
-                st, stie, sa, sb, sx = rt, rtie, ra, rb, rx
-            hit = sa[:-1] & sb[1:] & ((st[1:] - st[:-1]) < within)
+                st, stie, sa, sb, sc, sx = rt, rtie, ra, rb, rc, rx
+            hit = sa[:-1] & sb[1:] & ~sc[1:] & ((st[1:] - st[:-1]) < within)
             if hit.any():
                 m = int(hit.sum())
                 out = {}
@@ -263,6 +296,9 @@ def pairs_stream(
             last_t, last_tie, last_a = int(st[-1]), int(stie[-1]), bool(sa[-1])
             last_x = [None if x[-1] is None or (isinstance(x[-1], float) and np.isnan(x[-1])) else str(x[-1]) for x in sx]
         rest = ~ready
+        if not rest.any() and wm >= bucket_end:
+            state.remove()
+            return
         rest_x = [[None if v is None or (isinstance(v, float) and np.isnan(v)) else str(v) for v in x[rest].tolist()] for x in xv]
         state.update(
             (
@@ -270,6 +306,7 @@ def pairs_stream(
                 _as_list(tiev[rest]),
                 av[rest].tolist(),
                 bv[rest].tolist(),
+                cv[rest].tolist(),
                 *rest_x,
                 has_last,
                 last_t,
@@ -278,11 +315,11 @@ def pairs_stream(
                 *last_x,
             )
         )
-        if rest.any():
-            state.setTimeoutTimestamp(int(tv[rest].min()) * 1000)
+        state.setTimeoutTimestamp(int(tv[rest].min()) * 1000 if rest.any() else bucket_end)
 
-    keyed = df.withWatermark(t, delay).select(*{c: None for c in [key, t, t_seconds, tie, first, second, *texts]})
-    return keyed.groupBy(key).applyInPandasWithState(
+    cols = list({c: None for c in [key, t, t_seconds, tie, first, second, *texts]})
+    keyed = _bucketed(df.withWatermark(t, delay).select(*cols), t_seconds, block_seconds, within, "before")
+    return keyed.groupBy(key, "_tw_bucket").applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout
     )
 
@@ -300,39 +337,46 @@ def alerts_stream(
     n: int,
     within: int,
     delay: str,
+    block_seconds: int = 86400,
 ) -> DataFrame:
-    """Alerts ``key, first_fail_time, alert_time, failures`` from per-key event-time timers.
+    """Alerts ``key, first_fail_time, alert_time, failures`` from event-time timers.
 
     A failure at ``t0`` arms a timer at ``t0 + within``. When the watermark passes it, the
     alert is raised if ``[t0, t0 + within)`` holds at least ``n`` failures and no success.
-    State keeps only the events of the last ``within`` seconds and the watermark already
-    evaluated; the timeout is the earliest pending alert time.
+    State is kept per key and time bucket; a bucket also sees the events of the first
+    ``within`` seconds of the next one, which completes every span that starts inside it.
+    A group keeps only the events of the last ``within`` seconds and the watermark already
+    evaluated, and ends with its bucket.
     """
     out_schema = f"{key} {_key_type(df, key)}, first_fail_time timestamp, alert_time timestamp, failures bigint"
-    state_schema = "buf_t array<bigint>, buf_f array<boolean>, buf_s array<boolean>, done_wm bigint"
+    state_schema = "buf_t array<bigint>, buf_f array<boolean>, buf_s array<boolean>, buf_c array<boolean>, done_wm bigint"
     span_ms = within * 1000
+    block_ms = block_seconds * 1000
 
     def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         _quiet()
         wm = state.getCurrentWatermarkMs()
+        group_end = (int(k[1]) + 1) * block_ms + span_ms
         if state.exists:
-            bt, bf, bs, done = state.get
+            bt, bf, bs, bc, done = state.get
         else:
-            bt, bf, bs, done = [], [], [], _NO_WATERMARK
+            bt, bf, bs, bc, done = [], [], [], [], _NO_WATERMARK
         ts = [np.asarray(bt, dtype="int64")]
         fs = [np.asarray(bf, dtype=bool)]
         ss = [np.asarray(bs, dtype=bool)]
+        cs_ = [np.asarray(bc, dtype=bool)]
         for b in batches:
             ts.append(b[t_seconds].to_numpy(dtype="int64"))
             fs.append(b[failure].fillna(False).to_numpy(dtype=bool))
             ss.append(b[success].fillna(False).to_numpy(dtype=bool))
-        tv, fv, sv = np.concatenate(ts), np.concatenate(fs), np.concatenate(ss)
+            cs_.append(b["_tw_ctx"].to_numpy(dtype=bool))
+        tv, fv, sv, cv = np.concatenate(ts), np.concatenate(fs), np.concatenate(ss), np.concatenate(cs_)
         order = np.argsort(tv, kind="stable")
-        tv, fv, sv = tv[order], fv[order], sv[order]
+        tv, fv, sv, cv = tv[order], fv[order], sv[order], cv[order]
         cf = np.r_[0, np.cumsum(fv)]
         cs = np.r_[0, np.cumsum(sv)]
         due_ms = (tv + within) * 1000
-        cand = fv & (due_ms > done) & (due_ms <= wm)
+        cand = fv & ~cv & (due_ms > done) & (due_ms <= wm)
         if cand.any():
             t0 = np.unique(tv[cand])
             lo = np.searchsorted(tv, t0, side="left")
@@ -350,16 +394,18 @@ def alerts_stream(
                     }
                 )
         keep = tv * 1000 > wm - span_ms
-        tv, fv, sv = tv[keep], fv[keep], sv[keep]
-        if not len(tv):
+        tv, fv, sv, cv = tv[keep], fv[keep], sv[keep], cv[keep]
+        if not len(tv) or wm >= group_end:
             state.remove()
             return
-        state.update(([int(x) for x in tv], [bool(x) for x in fv], [bool(x) for x in sv], int(max(wm, done))))
-        pending = (tv + within)[fv] * 1000
+        state.update(([int(x) for x in tv], [bool(x) for x in fv], [bool(x) for x in sv], [bool(x) for x in cv], int(max(wm, done))))
+        pending = (tv + within)[fv & ~cv] * 1000
         pending = pending[pending > wm]
         state.setTimeoutTimestamp(int(pending.min()) if len(pending) else int((tv.max() + within) * 1000))
 
-    keyed = df.withWatermark(t, delay).select(key, t, t_seconds, failure, success)
-    return keyed.groupBy(key).applyInPandasWithState(
+    keyed = _bucketed(
+        df.withWatermark(t, delay).select(key, t, t_seconds, failure, success), t_seconds, block_seconds, within, "after"
+    )
+    return keyed.groupBy(key, "_tw_bucket").applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout
     )

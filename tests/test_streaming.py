@@ -249,3 +249,11 @@ def test_pattern_streams_across_many_bucket_edges(spark, login_rows, scratch):
     )
     want = failure_alerts(login_events(login_rows), "userId", "t", fail, F.col("flag") == "success", 3, 5, 60)
     assert rows(without_end(read_file_sink(spark, sink), "userId")) == rows(want)
+
+
+def test_bucket_shorter_than_the_pattern_bound_is_refused(spark, login_rows):
+    from tidewater.streaming.stateful import alerts_stream
+
+    df = login_events(login_rows).withColumn("et", F.timestamp_seconds("t")).withColumn("f", F.lit(True)).withColumn("s", F.lit(False))
+    with pytest.raises(ValueError):
+        alerts_stream(df, "userId", "et", "t", "f", "s", 3, 10, "1 day", block_seconds=5)

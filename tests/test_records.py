@@ -230,3 +230,20 @@ def test_topic_select_sets_rejects_aside(spark, data_root, scratch):
     assert rows.count() > 0 and rejects.count() > 0
     assert set(r["reason"] for r in rejects.collect()) <= {"null_value", "bad_json", "bad_field"}
     assert rejects.where(F.col("topic") != "sensor").count() == 0
+
+
+def test_broker_reads_go_through_the_kafka_source(spark):
+    import pytest
+
+    from tidewater.plans.streams import Broker, topic_stream
+
+    try:
+        stream = topic_stream(spark, Broker("localhost:9092", ("sensor",), "earliest"))
+    except Exception as exc:
+        assert "kafka" in str(exc).lower()
+    else:
+        assert stream.isStreaming and "value" in stream.columns
+    with pytest.raises(ValueError):
+        from tidewater.sources.topics import read_topic
+
+        read_topic(spark, "sensor")

@@ -32,6 +32,7 @@ CASES = [
     (sensors.sensor_hop_sum, sensors.SENSOR_HOP_SUM_SQL),
     (sensors.rebalance_even, sensors.REBALANCE_EVEN_SQL),
     (sensors.sensor_device_errors, sensors.SENSOR_DEVICE_ERRORS_SQL),
+    (sensors.sensor_lateness_profile, sensors.SENSOR_LATENESS_PROFILE_SQL),
     (logins.login_fail_pairs, logins.LOGIN_FAIL_PAIRS_SQL),
     (logins.login_fail_alerts, logins.LOGIN_FAIL_ALERTS_SQL),
     (logins.epoch_text_to_time_job, logins.EPOCH_TEXT_TO_TIME_SQL),

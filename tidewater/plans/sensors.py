@@ -318,3 +318,32 @@ SELECT id, {ts_from_ms(sql_fdiv('ts', 3600000) + ' * 3600000')} AS wStart,
        count(*) FILTER (WHERE vc = 2147483647) AS saturated, count(*) FILTER (WHERE vc IS NULL) AS missing
 FROM readings WHERE ts IS NOT NULL GROUP BY 1, 2, 3
 """
+
+
+def sensor_lateness_profile(spark: SparkSession, data_dir: str, delays_ms: tuple[int, ...] = (3_000, 5_000, 30_000)) -> DataFrame:
+    """Per sensor and UTC day: readings, and how many a watermark of each delay would call late.
+
+    A reading is late under delay ``d`` when its time is at or before the largest time of the
+    readings that arrived before it minus ``d``. The running maximum is computed once (block
+    split, see ``arrival_watermark``) and serves every delay; columns ``late_<d>ms``.
+    """
+    df = readings(spark, data_dir).where(epoch_ms_to_event_time("ts").isNotNull())
+    marked = arrival_watermark(df, arrival="seq", t_ms="ts", delay_ms=0, name="max_before_ms")
+    day = F.to_date(epoch_ms_to_event_time("ts"))
+    counts = [
+        F.count(F.when(F.col("ts") <= F.col("max_before_ms") - F.lit(d), 1)).alias(f"late_{d}ms") for d in delays_ms
+    ]
+    return marked.groupBy("id", day.alias("day")).agg(F.count(F.lit(1)).alias("n"), *counts)
+
+
+SENSOR_LATENESS_PROFILE_SQL = """
+WITH r AS (
+  SELECT id, ts, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+  FROM readings WHERE ts IS NOT NULL
+)
+SELECT id, CAST(make_timestamp(ts * 1000) AS DATE) AS day, count(*) AS n,
+       count(*) FILTER (WHERE ts <= m - 3000) AS late_3000ms,
+       count(*) FILTER (WHERE ts <= m - 5000) AS late_5000ms,
+       count(*) FILTER (WHERE ts <= m - 30000) AS late_30000ms
+FROM r GROUP BY 1, 2
+"""

@@ -5,12 +5,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import packing, token_store
-from tidewater.llm.common import tokenizer_file
+from tidewater.llm import language_codes, near_duplicates, packing, quality_model, token_store
+from tidewater.llm.common import fold, tokenizer_file
 from tidewater.session import new_job_dir
 from tidewater.sources.tables import read_table
 
 
+#: Rows of this fold are held out: no model learns from them.
+_HELD_OUT = 1
+
+
+def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate class of every document; one document of each class is kept."""
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, by a network trained on the labels outside the held-out fold."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
+    model = quality_model.fit_quality(docs.join(labels.where(fold("doc_id") != _HELD_OUT), "doc_id"))
+    return quality_model.score_quality(docs, model).select(
+        "doc_id",
+        (fold("doc_id") == _HELD_OUT).alias("held_out"),
+        F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from the languages outside the held-out fold."""
+    docs = read_table(spark, data_dir, "documents")
+    model = language_codes.fit_languages(docs.where(fold("doc_id") != _HELD_OUT))
+    return language_codes.identify_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", (fold("doc_id") == _HELD_OUT).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), "lang_ambiguous"
+    )
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pieces of all documents packed into sequences of at most 1024 ids, with a checksum of each."""
     pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))

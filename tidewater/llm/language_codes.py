@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 from tidewater.llm.common import bounded_sample
 
@@ -129,5 +130,5 @@ def identify_languages(docs: DataFrame, model: LanguageCodes) -> DataFrame:
             new = [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.string(), pa.float64(), pa.bool_()))]
             yield pa.RecordBatch.from_arrays([*batch.columns, *new], [*batch.schema.names, *added])
 
-    schema = docs.schema.add("lang_pred", "string").add("lang_score", "double").add("lang_ambiguous", "boolean")
-    return docs.mapInArrow(identify, schema)
+    new = [StructField(n, kind) for n, kind in zip(added, (StringType(), DoubleType(), BooleanType()))]
+    return docs.mapInArrow(identify, StructType([*docs.schema, *new]))

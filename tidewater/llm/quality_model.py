@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tidewater.llm.common import bounded_sample
 
@@ -150,4 +151,4 @@ def score_quality(docs: DataFrame, model: ByteConvNet) -> DataFrame:
             scores = pa.array([model.score(t.as_py()) for t in batch.column(at)], pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, "quality_score"])
 
-    return docs.mapInArrow(score, docs.schema.add("quality_score", "double"))
+    return docs.mapInArrow(score, StructType([*docs.schema, StructField("quality_score", DoubleType())]))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import language_codes, near_duplicates, packing, quality_model, token_store
+from tidewater.llm import language_codes, near_duplicates, packing, passages, quality_model, token_store
 from tidewater.llm.common import fold, tokenizer_file
 from tidewater.session import new_job_dir
 from tidewater.sources.tables import read_table
@@ -20,6 +20,11 @@ def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more of all documents that an earlier document has as well."""
+    return passages.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, by a network trained on the labels outside the held-out fold."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")

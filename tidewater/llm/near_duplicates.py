@@ -159,7 +159,7 @@ def _in_blocks(members: DataFrame, payload: str, alike: Callable[[list[bytes]],
             if len(nodes) > 1:
                 root = _forest(alike(group.column(2).to_pylist()))
                 for first in np.unique(root):
-                    if (cluster := np.sort(nodes[root == first])).size > 1:
+                    if (cluster := np.unique(nodes[root == first])).size > 1:
                         name = int.from_bytes(hashlib.md5(cluster.tobytes()).digest()[:8], "little", signed=True)
                         out += [(name, int(cluster[0]), n) for n in cluster.tolist()]
             if len(out) > 10_000:
@@ -184,16 +184,13 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     sketches = texts.mapInArrow(_sketch, "doc_id bigint, n_shingles bigint, set_id binary, signature binary, bands array<bigint>").checkpoint()
-    classes = (
-        sketches.where("set_id is not null and doc_id is not null")
-        .groupBy("set_id")
-        .agg(F.min("doc_id").alias("node"))
-    )
-    first = sketches.join(classes, (sketches.doc_id == classes.node) & (sketches.set_id == classes.set_id), "left_semi").dropDuplicates(["doc_id"])
-    keyed = first.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("node"))
+    # equal sets have equal sketches, so any row of a class can stand for it
+    same = [F.first(c).alias(c) for c in ("n_shingles", "signature", "bands")]
+    first = sketches.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("node"), *same)
+    keyed = first.select(F.explode("bands").alias("bucket"), "node")
     shared = keyed.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("who")).where("n > 1")
     once = shared.groupBy("n", "who").agg(F.min("bucket").alias("bucket")).select("bucket")  # bands often gather the same members
-    candidates = keyed.join(once, "bucket").join(first.select(F.col("doc_id").alias("node"), "n_shingles", "signature"), "node")
+    candidates = keyed.join(once, "bucket").join(first.select("node", "n_shingles", "signature"), "node").checkpoint()
     likely = _in_blocks(candidates, "signature", _alike_signatures).select(F.col("cluster").alias("bucket"), "node").distinct().checkpoint()
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,11 +201,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
                 ["node", "n_shingles", "shingles"],
             )
 
-    asked = texts.join(likely.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    asked = texts.join(likely.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
     sets = asked.mapInArrow(full_sets, "node bigint, n_shingles bigint, shingles binary")
     links = _in_blocks(likely.join(sets, "node"), "shingles", _alike_sets(percent))
     components = connected_components(links.select(F.col("node").alias("u"), F.col("root").alias("v")))
-    classes = classes.join(components, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))
+    classes = first.select("set_id", "node").join(components, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))
     component = F.when(F.col("set_id").isNull() | F.col("doc_id").isNull(), F.col("doc_id")).otherwise(F.col("component"))
     return (
         sketches.select("doc_id", "n_shingles", "set_id")

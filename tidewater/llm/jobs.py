@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import language_codes, near_duplicates, packing, passages, quality_model, token_store
+from tidewater.llm import bpe_automaton, language_codes, near_duplicates, packing, passages, quality_model, token_store
 from tidewater.llm.common import fold, tokenizer_file
 from tidewater.session import new_job_dir
 from tidewater.sources.tables import read_table
@@ -58,3 +58,14 @@ def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_job_dir(spark, "token-store")
     token_store.write_token_store(read_table(spark, data_dir, "documents"), folder, tokenizer_file("byte_bpe_50k.json"))
     return token_store.read_token_store(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with the merge automaton and decode it again; digests of both."""
+    coded = bpe_automaton.encode_and_decode(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return coded.select(
+        "doc_id",
+        (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import bpe_automaton, language_codes, near_duplicates, packing, passages, quality_model, token_store
+from tidewater.llm import bpe_automaton, language_codes, near_duplicates, outliers, packing, passages, quality_model, token_store
 from tidewater.llm.common import fold, tokenizer_file
 from tidewater.session import new_job_dir
 from tidewater.sources.tables import read_table
@@ -69,3 +69,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict of the fixed quality rules and the outlier test on every document."""
+    return outliers.reject_outliers(read_table(spark, data_dir, "documents"))

@@ -27,3 +27,11 @@ def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     mark = F.xxhash64(F.col(key))
     cut = df.select(mark.alias("h")).orderBy("h").limit(rows).agg(F.max("h")).first()[0]
     return df.where(mark <= F.lit(cut)) if cut is not None else df.limit(0)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

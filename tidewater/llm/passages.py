@@ -25,10 +25,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.common import unused_name
 from tidewater.llm.word_hashes import as_bytes, hash_words, mix, run_hashes, word_spans
 
 SEED_WORDS, WINDOW = 5, 16
-GAP_COST = 0.1
+GAP_COST = 0.04
 #: Words fetched on either side of a chain, and the longest run of differing words in a passage.
 MARGIN, MAX_GAP = 50, 10
 
@@ -266,8 +267,9 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     Documents without passages are returned unchanged, with all their columns. Those of which no
     word is left go. ``n_chars``, if it is there, follows the new text.
     """
-    spans = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
-    joined = docs.join(spans, "doc_id", "left").select(*docs.columns, "_spans")
+    found = unused_name(docs, "spans")
+    spans = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias(found))
+    joined = docs.join(spans, "doc_id", "left").select(*docs.columns, found)
     at = docs.columns.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,5 +280,5 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
             ]
             yield batch.set_column(at, "text", pa.array(texts, pa.string()))
 
-    out = joined.mapInArrow(cut, joined.schema).where(F.col("_spans").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).drop("_spans")
+    out = joined.mapInArrow(cut, joined.schema).where(F.col(found).isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).drop(found)
     return out.withColumn("n_chars", F.when(F.col("text").isNotNull(), F.length("text")).cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out

@@ -12,8 +12,8 @@ from tidewater.plans import streams
 from tidewater.sources.csv_lines import read_sensor_csv, register_sensor_file_table
 from tidewater.streaming.sinks import read_file_sink
 
-# The ten bundled sensor readings: (sensor number, seconds, level), in arrival order.
-CSV = [(1, 10, 100), (1, 11, 80), (2, 12, 110), (3, 10, 120), (1, 150, 130), (1, 160, 130), (1, 170, 130), (3, 150, 120), (1, 20, 140), (1, 30, 150)]
+# Readings as (sensor number, seconds, level), in arrival order; the last two are late.
+CSV = [(4, 61, 7), (4, 65, 3), (5, 70, 20), (6, 62, 4), (4, 200, 9), (4, 205, 6), (4, 230, 1), (6, 199, 8), (4, 75, 5), (4, 90, 2)]
 SENTINEL = (9, 9999, 0)
 
 
@@ -42,7 +42,7 @@ def test_declared_schema_reader_and_file_table(spark, scratch):
         "SELECT id, window(t, '60 seconds').start AS wStart, sum(vc) AS vc_sum FROM sensor_files "
         "WHERE ts IS NOT NULL GROUP BY 1, 2"
     )
-    assert as_triples(got) == [(1, 0, 470), (1, 120, 390), (2, 0, 110), (3, 0, 120), (3, 120, 120)]
+    assert as_triples(got) == [(4, 60, 17), (4, 180, 16), (5, 60, 20), (6, 60, 4), (6, 180, 8)]
     assert "t" in table.columns
 
 
@@ -54,11 +54,11 @@ def run_batches(spark, scratch, batches):
     return as_triples(read_file_sink(spark, sink))
 
 
-BATCH = [(1, 0, 470), (1, 120, 390), (2, 0, 110), (3, 0, 120), (3, 120, 120)]
+BATCH = [(4, 60, 17), (4, 180, 16), (5, 60, 20), (6, 60, 4), (6, 180, 8)]
 
 
 def test_stream_without_sentinel_emits_only_closed_windows(spark, scratch):
-    assert run_batches(spark, scratch, [CSV]) == [(1, 0, 470), (2, 0, 110), (3, 0, 120)]
+    assert run_batches(spark, scratch, [CSV]) == [(4, 60, 17), (5, 60, 20), (6, 60, 4)]
 
 
 def test_stream_with_sentinel_equals_batch(spark, scratch):
@@ -74,12 +74,12 @@ def test_stale_rows_in_the_advancing_batch_count(spark, scratch):
 def test_stale_rows_after_the_watermark_passed_are_dropped(spark, scratch):
     # each pass ends once the advanced watermark is recorded, so the next pass drops rows 9-10
     got = [t for t in run_batches(spark, scratch, [CSV[:8], CSV[8:], [SENTINEL]]) if t[0] != 9]
-    assert got == [(1, 0, 180), (1, 120, 390), (2, 0, 110), (3, 0, 120), (3, 120, 120)]
+    assert got == [(4, 60, 10), (4, 180, 16), (5, 60, 20), (6, 60, 4), (6, 180, 8)]
 
 
 def test_stale_rows_two_batches_later_are_dropped(spark, scratch):
     got = [t for t in run_batches(spark, scratch, [CSV[:7], CSV[7:8], CSV[8:], [SENTINEL]]) if t[0] != 9]
-    assert got == [(1, 0, 180), (1, 120, 390), (2, 0, 110), (3, 0, 120), (3, 120, 120)]
+    assert got == [(4, 60, 10), (4, 180, 16), (5, 60, 20), (6, 60, 4), (6, 180, 8)]
 
 
 def test_batch_tumble_matches(spark):

@@ -24,9 +24,7 @@ def sensors(spark, triples):
     ).withColumn("t", epoch_ms_to_second_time("ts"))
 
 
-CSV = [(1, 10, 100), (1, 11, 80), (2, 12, 110), (3, 10, 120), (1, 150, 130), (1, 160, 130), (1, 170, 130), (3, 150, 120), (1, 20, 140), (1, 30, 150)]
-TUMBLE = [(1, 10, 10), (1, 10, 10), (2, 20, 10), (3, 30, 10), (1, 20, 10), (1, 32, 10), (1, 1, 10), (1, 1, 10), (1, 1, 10)]
-HOP = [(1, 10, 10), (2, 20, 10), (3, 30, 10), (1, 20, 10), (1, 32, 10), (1, 12, 10), (1, 15, 10), (1, 17, 10)]
+READINGS = [(4, 65, 7), (4, 61, 3), (5, 118, 20), (4, 121, 9), (6, 59, 1), (4, 95, 6), (5, 240, 2), (4, 62, 5)]
 
 
 def windows(df):
@@ -39,56 +37,51 @@ def as_expected(triples):
     return sorted((str(n), s, v) for n, s, v in triples)
 
 
-def test_csv_tumble_minute(spark):
-    got = windows(tumble_sum(sensors(spark, CSV), "id", "t", "60 seconds"))
-    assert got == as_expected([(1, 0, 470), (1, 120, 390), (2, 0, 110), (3, 0, 120), (3, 120, 120)])
+def test_tumble_minute(spark):
+    got = windows(tumble_sum(sensors(spark, READINGS), "id", "t", "60 seconds"))
+    assert got == as_expected([(4, 60, 21), (4, 120, 9), (5, 60, 20), (5, 240, 2), (6, 0, 1)])
 
 
-def test_csv_hop_minute_every_30s(spark):
-    got = windows(hop_sum(sensors(spark, CSV), "id", "t", "60 seconds", "30 seconds"))
+def test_hop_minute_every_30s(spark):
+    got = windows(hop_sum(sensors(spark, READINGS), "id", "t", "60 seconds", "30 seconds"))
     assert got == as_expected(
-        [(1, -30, 320), (1, 0, 470), (1, 30, 150), (1, 120, 390), (1, 150, 390), (2, -30, 110), (2, 0, 110), (3, -30, 120), (3, 0, 120), (3, 120, 120), (3, 150, 120)]
+        [(4, 30, 15), (4, 60, 21), (4, 90, 15), (4, 120, 9), (5, 60, 20), (5, 90, 20), (5, 210, 2), (5, 240, 2), (6, 0, 1), (6, 30, 1)]
     )
 
 
 def test_tumble_10s(spark):
-    got = windows(tumble_sum(sensors(spark, TUMBLE), "id", "t", "10 seconds"))
-    assert got == as_expected([(1, 0, 30), (1, 10, 20), (1, 20, 10), (1, 30, 10), (2, 20, 10), (3, 30, 10)])
+    got = windows(tumble_sum(sensors(spark, READINGS), "id", "t", "10 seconds"))
+    assert got == as_expected([(4, 60, 15), (4, 90, 6), (4, 120, 9), (5, 110, 20), (5, 240, 2), (6, 50, 1)])
 
 
 def test_hop_10s_every_5s(spark):
-    got = windows(hop_sum(sensors(spark, HOP), "id", "t", "10 seconds", "5 seconds"))
-    assert got == as_expected(
-        [(1, 5, 20), (1, 10, 40), (1, 15, 30), (1, 20, 10), (1, 25, 10), (1, 30, 10), (2, 15, 10), (2, 20, 10), (3, 25, 10), (3, 30, 10)]
-    )
+    got = windows(hop_sum(sensors(spark, [r for r in READINGS if r[0] == 4]), "id", "t", "10 seconds", "5 seconds"))
+    assert got == as_expected([(4, 55, 8), (4, 60, 15), (4, 65, 7), (4, 90, 6), (4, 95, 6), (4, 115, 9), (4, 120, 9)])
 
 
 def test_hop_rejects_slide_longer_than_size(spark):
     import pytest
 
     with pytest.raises(ValueError):
-        hop_sum(sensors(spark, HOP), "id", "t", "5 seconds", "10 seconds")
+        hop_sum(sensors(spark, READINGS), "id", "t", "5 seconds", "10 seconds")
 
 
-def test_row_frame_on_csv(spark):
-    df = sensors(spark, CSV).withColumn("t_s", floor_div("ts", 1000))
+def test_row_frame(spark):
+    df = sensors(spark, READINGS).withColumn("t_s", floor_div("ts", 1000))
     out = previous_row_frame(df, "id", ["t_s", "seq"], "t_s", "vc", block_seconds=60).collect()
     by_sensor = {}
     for r in sorted(out, key=lambda r: (r["id"], r["ts"], r["seq"])):
         by_sensor.setdefault(r["id"][-1], []).append((r["vc"], r["cnt"], r["vc_sum"]))
-    assert by_sensor["1"] == [(100, 1, 100), (80, 2, 180), (140, 2, 220), (150, 2, 290), (130, 2, 280), (130, 2, 260), (130, 2, 260)]
-    assert by_sensor["2"] == [(110, 1, 110)]
-    assert by_sensor["3"] == [(120, 1, 120), (120, 2, 240)]
-
-
-BASIC = [(1, 100, 100), (2, 100, 100), (1, 100, 120), (3, 100, 110)]
+    assert by_sensor["4"] == [(3, 1, 3), (5, 2, 8), (7, 2, 12), (6, 2, 13), (9, 2, 15)]
+    assert by_sensor["5"] == [(20, 1, 20), (2, 2, 22)]
+    assert by_sensor["6"] == [(1, 1, 1)]
 
 
 def test_filtered_sum_and_changelog(spark):
-    df = sensors(spark, BASIC).where(F.col("id") == "sensor_01")
-    assert group_sum(df, "id").first()["vc_sum"] == 220
+    df = sensors(spark, [(4, 1, 30), (5, 1, 8), (4, 2, 12)]).where(F.col("id") == "sensor_04")
+    assert group_sum(df, "id").first()["vc_sum"] == 42
     changes = retract_changelog(df, ["id"], "seq", "vc", block_rows=1).orderBy("seq", "n").collect()
-    assert [(r["is_add"], r["vc_sum"]) for r in changes] == [(True, 100), (False, 100), (True, 220)]
+    assert [(r["is_add"], r["vc_sum"]) for r in changes] == [(True, 30), (False, 30), (True, 42)]
 
 
 def test_changelog_nulls_and_unchanged(spark):
@@ -127,7 +120,7 @@ def login_case(spark, events):
 
 # made-up login sequences for one user at one address
 CASES = [
-    ([("fail", 1), ("success", 2), ("fail", 3), ("fail", 4)], [3], []),
+    ([("success", 20), ("fail", 21), ("fail", 24), ("success", 25), ("fail", 27)], [21], []),
     ([("fail", 1), ("fail", 2), ("fail", 3)], [1, 2], [6]),
     ([("fail", 1), ("fail", 2), ("fail", 3), ("success", 4)], [1, 2], []),
     ([("fail", 1), ("fail", 2), ("fail", 3), ("success", 6)], [1, 2], [6]),
@@ -147,7 +140,7 @@ def test_login_pairs_and_alerts(spark):
 
 
 def test_many_overlaps_use_panes_and_agree(spark):
-    df = sensors(spark, CSV + TUMBLE + HOP)
+    df = sensors(spark, READINGS)
     by_panes = hop_sum(df, "id", "t", "60 seconds", "5 seconds", with_count=True)
     by_rows = hop_sum(df, "id", "t", "60 seconds", "5 seconds", with_count=True, pane_above=100)
     assert Counter(map(tuple, by_panes.collect())) == Counter(map(tuple, by_rows.collect()))

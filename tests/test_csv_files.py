@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.windows import tumble_sum
 from tidewater.plans import streams
-from tidewater.sources.csv_lines import read_sensor_csv, register_sensor_file_table
+from tidewater.sources.csv_lines import read_sensor_files, register_sensor_file_table
 from tidewater.streaming.sinks import read_file_sink
 
 # Readings as (sensor number, seconds, level), in arrival order; the last two are late.
@@ -29,18 +29,19 @@ def as_triples(df):
     return sorted((int(r["id"][-1]), int(r["wStart"].replace(tzinfo=utc).timestamp()), r["vc_sum"]) for r in df.collect())
 
 
-def test_declared_schema_reader_and_file_table(spark, scratch):
+def test_files_with_carriage_returns_and_file_table(spark, scratch):
     folder = f"{scratch}/csv"
     write_lines(folder, "sensor.csv", CSV)
-    with open(os.path.join(folder, "bad.csv"), "w", encoding="utf-8") as f:
-        f.write("sensor_01,12x,5\n")  # a made-up malformed line
-    df = read_sensor_csv(spark, folder)
-    bad = df.where(F.col("_corrupt_record").isNotNull()).select("id", "ts", "_corrupt_record").collect()
-    assert [r["_corrupt_record"] for r in bad] == ["sensor_01,12x,5"]
+    with open(os.path.join(folder, "more.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write("sensor_07,300000,5\r\nsensor_01,12x,5\r\n")  # the second line is deliberately malformed
+    valid, rejected = read_sensor_files(spark, folder)
+    assert [tuple(r) for r in valid.where("id = 'sensor_07'").collect()] == [("sensor_07", 300000, 5)]
+    assert [(r["line"].strip(), r["reason"]) for r in rejected.collect()] == [("sensor_01,12x,5", "bad_ts")]
     table = register_sensor_file_table(spark, "sensor_files", folder)
+    assert spark.table("sensor_files_rejected").count() == 1
     got = spark.sql(
         "SELECT id, window(t, '60 seconds').start AS wStart, sum(vc) AS vc_sum FROM sensor_files "
-        "WHERE ts IS NOT NULL GROUP BY 1, 2"
+        "WHERE id <> 'sensor_07' GROUP BY 1, 2"
     )
     assert as_triples(got) == [(4, 60, 17), (4, 180, 16), (5, 60, 20), (6, 60, 4), (6, 180, 8)]
     assert "t" in table.columns
@@ -96,3 +97,17 @@ def test_csv_jobs_set_rejected_lines_aside(spark, data_root, scratch):
     csv_jobs.csv_tumble_minute_sum(spark, folder, quarantine=f"{scratch}/rejects")
     written = spark.read.parquet(f"{scratch}/rejects").select("file", "line_no", "line", "reason")
     assert rows(written) == rows(csv_jobs.csv_line_quarantine(spark, folder))
+
+
+def test_stream_returns_all_its_queries_and_quarantines(spark, scratch):
+    write_lines(f"{scratch}/landing", "a.csv", CSV)
+    with open(f"{scratch}/landing/b.csv", "w", encoding="utf-8") as f:
+        f.write("no reading\n")
+    queries = streams.run_csv_windows(
+        spark, f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/chk", quarantine=f"{scratch}/bad", interval="1 second", files_per_batch=1
+    )
+    assert len(queries) == 2
+    for query in queries:
+        query.processAllAvailable()
+        query.stop()
+    assert [(r["line"], r["reason"]) for r in read_file_sink(spark, f"{scratch}/bad").collect()] == [("no reading", "field_count")]

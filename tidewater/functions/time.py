@@ -34,18 +34,21 @@ def epoch_ms_to_event_time(ts) -> Column:
 def epoch_text_to_seconds(text) -> Column:
     """Epoch seconds written as text to a bigint.
 
-    Surrounding white space is ignored; anything but an optionally signed base-10 integer
-    (``'1.77e9'``, ``'n/a'``, empty, null) gives null, as does a time too far from 1970 to be
-    represented as a timestamp (a day of headroom is kept for spans added to it).
+    Surrounding white space is ignored; anything but an optionally signed base-10 integer that
+    fits a bigint (``'1.77e9'``, ``'n/a'``, empty, null) gives null.
     """
-    digits = F.regexp_extract(as_col(text), r"^\s*([+-]?[0-9]+)\s*$", 1)
-    seconds = digits.try_cast("bigint")
-    return F.when(_within(seconds, MAX_EPOCH_S - 86_400), seconds)
+    return F.regexp_extract(as_col(text), r"^\s*([+-]?[0-9]+)\s*$", 1).try_cast("bigint")
+
+
+def representable_seconds(seconds) -> Column:
+    """Whether epoch seconds can be shown as a timestamp, with a day of headroom for spans added to them."""
+    return _within(as_col(seconds), MAX_EPOCH_S - 86_400)
 
 
 def epoch_text_to_time(text) -> Column:
-    """Epoch seconds written as text to a timestamp (see :func:`epoch_text_to_seconds`)."""
-    return F.timestamp_seconds(epoch_text_to_seconds(text))
+    """Epoch seconds written as text to a timestamp; null when unrepresentable (see :func:`epoch_text_to_seconds`)."""
+    seconds = epoch_text_to_seconds(text)
+    return F.when(representable_seconds(seconds), F.timestamp_seconds(seconds))
 
 
 def processing_time() -> Column:
@@ -56,11 +59,13 @@ def processing_time() -> Column:
 def wall_clock_in_zone(clock, zone: str) -> Column:
     """The wall-clock time of ``clock`` in ``zone``, as a zone-less timestamp.
 
-    It does not depend on the session time zone: the instant is first shown in the session
-    zone, then moved to ``zone``.
+    It is built from the instant, so the session time zone and its clock changes play no part.
     """
-    local = as_col(clock).cast("timestamp_ntz")
-    return F.convert_timezone(F.current_timezone(), F.lit(zone), local)
+    micros = F.unix_micros(as_col(clock))
+    days = floor_div(micros, 86_400_000_000)
+    rest = ((micros - days * 86_400_000_000) / F.lit(1_000_000)).cast("decimal(18,6)")
+    utc = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(days.cast("int"), F.lit(0), F.lit(0), rest)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
 def format_clock(clock, pattern: str = "yyyy/MM/dd-HH") -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -165,6 +165,44 @@ def snapshot_union(
     return snap.unionByName(chg)
 
 
+def _images(snapshot: DataFrame) -> list[Column]:
+    """The after-image's fields with the snapshot's names and types; times in images are epoch ms."""
+    columns = []
+    for f in snapshot.schema.fields:
+        if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
+            c = epoch_ms_to_event_time(F.expr(f"try_variant_get(_ev, '$.after.{f.name}', 'bigint')"))
+        else:
+            c = F.expr(f"try_variant_get(_ev, '$.after.{f.name}', '{f.dataType.simpleString()}')")
+        columns.append(c.cast(f.dataType).alias(f.name))
+    return columns
+
+
+def row_history(snapshot: DataFrame, changes: DataFrame, topic: str, key: str = "id", since: str = "updated_at") -> DataFrame:
+    """Every version of every row of a table, with the time span in which it held.
+
+    A snapshot row is its key's first version, valid from ``since``. Each create, update or read
+    event of ``topic`` opens a version with its after-image; any event ends the one before it. Adds
+    ``version`` (from 1 per key), ``valid_from`` and ``valid_to`` (null while current). A key's
+    versions are ordered by event offset and worked on together.
+    """
+    names = [f.name for f in snapshot.schema.fields]
+    events = parse_events(drop_redeliveries(changes.where((F.col("topic") == topic) & F.col("value").isNotNull())))
+    changed = events.where(F.col("op").isin("c", "u", "r", "d")).select(
+        key_field(key).cast(snapshot.schema[key].dataType).alias("_tw_key"),
+        F.struct(*_images(snapshot)).alias("_tw_row"),
+        F.col("offset").alias("_tw_order"),
+        (F.col("op") != "d").alias("_tw_opens"),
+        epoch_ms_to_event_time(F.expr("try_variant_get(_ev, '$.source.ts_ms', 'bigint')")).alias("valid_from"),
+    )
+    first = snapshot.select(
+        F.col(key).alias("_tw_key"), F.struct(*names).alias("_tw_row"), F.lit(-1).cast("bigint").alias("_tw_order"), F.lit(True).alias("_tw_opens"), F.col(since).alias("valid_from")
+    )
+    order = Window.partitionBy("_tw_key").orderBy("_tw_order")
+    version = F.sum(F.col("_tw_opens").cast("bigint")).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    spans = first.unionByName(changed).withColumns({"valid_to": F.lead("valid_from").over(order), "version": version})
+    return spans.where("_tw_opens").select("_tw_row.*", "version", "valid_from", "valid_to")
+
+
 def current_state(snapshot: DataFrame, changes: DataFrame, topic: str, key: str = "id") -> DataFrame:
     """Contents of a table after applying its change events to a snapshot.
 
@@ -176,13 +214,6 @@ def current_state(snapshot: DataFrame, changes: DataFrame, topic: str, key: str
     Times in images are epoch ms and come back as timestamps.
     """
     fields = snapshot.schema.fields
-    image_cols = []
-    for f in fields:
-        if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
-            c = epoch_ms_to_event_time(F.expr(f"try_variant_get(_ev, '$.after.{f.name}', 'bigint')"))
-        else:
-            c = F.expr(f"try_variant_get(_ev, '$.after.{f.name}', '{f.dataType.simpleString()}')")
-        image_cols.append(c.cast(f.dataType).alias(f.name))
     events = parse_events(changes.where((F.col("topic") == topic) & F.col("value").isNotNull())).where(
         F.col("op").isin("c", "u", "r", "d")
     )
@@ -190,7 +221,7 @@ def current_state(snapshot: DataFrame, changes: DataFrame, topic: str, key: str
         events.select(
             key_field(key).cast(snapshot.schema[key].dataType).alias(key),
             F.struct(F.col("partition").cast("bigint").alias("p"), F.col("offset").alias("o")).alias("_tw_order"),
-            F.struct((F.col("op") == "d").alias("deleted"), F.struct(*image_cols).alias("row")).alias("_tw_change"),
+            F.struct((F.col("op") == "d").alias("deleted"), F.struct(*_images(snapshot)).alias("row")).alias("_tw_change"),
         )
         .groupBy(key)
         .agg(F.max_by("_tw_change", "_tw_order").alias("_tw_last"))

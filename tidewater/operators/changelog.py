@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.util import floor_div, null_safe_sum2
-from tidewater.operators.ordered import exclusive_prefix
+from tidewater.operators.ordered import even_width, exclusive_prefix
 
 
 def retract_changelog(
@@ -35,7 +35,7 @@ def retract_changelog(
         df.withColumn(one, F.lit(1)),
         keys=list(keys),
         order=[order],
-        block=floor_div(F.col(order), block_rows),
+        block=floor_div(F.col(order), even_width(df, order, block_rows)),
         aggregates={"_tw_prev_sum": (value, "sum"), "_tw_prev_n": (one, "count")},
     )
     prev = F.col("_tw_prev_sum").cast("bigint")

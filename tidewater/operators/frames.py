@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.util import floor_div, null_safe_sum2
-from tidewater.operators.ordered import with_previous
+from tidewater.operators.ordered import dense_width, with_previous
 
 
 def previous_row_frame(
@@ -20,14 +20,16 @@ def previous_row_frame(
     order: list[str],
     t_seconds: str,
     value: str = "vc",
-    block_seconds: int = 3600,
+    block_seconds: int | None = None,
 ) -> DataFrame:
     """Add ``cnt`` (non-null values) and ``vc_sum`` over each row and the previous row of its key.
 
     ``order`` is the total order within a key, led by the integer time ``t_seconds``
     (e.g. ``[t_seconds, "seq"]``). A key's first row has only itself. ``vc_sum`` is bigint
-    and null when both values are null.
+    and null when both values are null. A key's rows are worked on in time blocks: hours, or less
+    where a key has very many rows, unless ``block_seconds`` is given.
     """
+    block_seconds = block_seconds or dense_width(df, [key], t_seconds, 3600)
     framed = with_previous(
         df,
         keys=[key],

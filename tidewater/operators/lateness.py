@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.util import floor_div
-from tidewater.operators.ordered import exclusive_prefix
+from tidewater.operators.ordered import even_width, exclusive_prefix
 
 
 def arrival_watermark(
@@ -27,13 +27,14 @@ def arrival_watermark(
 ) -> DataFrame:
     """Add ``name``: the largest ``t_ms`` of earlier rows (by ``arrival``) minus ``delay_ms``.
 
-    Null for the first row. ``arrival`` is a unique bigint such as a sequence number.
+    Null for the first row. ``arrival`` is a unique bigint such as a sequence number. Blocks
+    hold about ``block_rows`` rows, whatever the steps between arrival numbers.
     """
     out = exclusive_prefix(
         df,
         keys=[],
         order=[arrival],
-        block=floor_div(F.col(arrival), block_rows),
+        block=floor_div(F.col(arrival), even_width(df, arrival, block_rows)),
         aggregates={"_tw_max_before": (t_ms, "max")},
     )
     return out.withColumn(name, F.col("_tw_max_before") - F.lit(delay_ms)).drop("_tw_max_before")
@@ -50,19 +51,16 @@ def drop_late_rows(df: DataFrame, t_ms: str, size_ms: int, watermark_ms: str) ->
     return df.where(F.col(watermark_ms).isNull() | (end > F.col(watermark_ms)))
 
 
-def batch_watermarks(df: DataFrame, batch: str, t_ms: str, delay_ms: int, batches: int) -> DataFrame:
+def batch_watermarks(df: DataFrame, batch: str, t_ms: str, delay_ms: int) -> DataFrame:
     """Add ``watermark_ms`` per row for arrival split into numbered micro-batches.
 
     The watermark before batch ``k`` is the largest ``t_ms`` in batches ``< k`` minus the
-    delay (null for the first batch). ``batch`` holds integers in ``[0, batches)``; the
-    per-batch table therefore has at most ``batches`` rows and is broadcast.
+    delay (null for the first batch). The per-batch table has a row for each batch.
     """
-    if batches > 100_000:
-        raise ValueError("too many batches to broadcast their watermarks")
     per_batch = df.groupBy(batch).agg(F.max(F.col(t_ms)).alias("_tw_bmax"))
     ordered = per_batch.withColumn(
         "watermark_ms",
         F.max("_tw_bmax").over(Window.orderBy(batch).rowsBetween(Window.unboundedPreceding, -1))
         - F.lit(delay_ms),
     ).select(batch, "watermark_ms")
-    return df.join(F.broadcast(ordered), on=batch, how="left")
+    return df.join(ordered, on=batch, how="left")

@@ -48,6 +48,23 @@ _COMBINE = {
 }
 
 
+def even_width(df: DataFrame, order: str, rows: int) -> int:
+    """Width of ``order`` ranges (an integer column) that hold about ``rows`` rows each, however widely spaced."""
+    low, high, n = df.agg(F.min(order), F.max(order), F.count(order)).first()
+    return max(1, (high - low + 1) * rows // n) if n else rows
+
+
+def dense_width(df: DataFrame, keys: Sequence[str], order: str, width: int, rows: int = 1 << 17, least: int = 1) -> int:
+    """``width``, or less where some key has more than ``rows`` rows in one range of ``order``.
+
+    A range is never cut below ``least``. So blocks hold a bounded number of a hot key's rows as a
+    table grows over an unchanged time span.
+    """
+    counts = df.groupBy(*keys, floor_div(F.col(order), width)).count()
+    most = counts.agg(F.max("count")).first()[0] or 0
+    return max(least, width // max(1, -(-most // rows)))
+
+
 def exclusive_prefix(
     df: DataFrame,
     keys: Sequence[str],

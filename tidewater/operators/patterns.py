@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.time import epoch_text_to_seconds
+from tidewater.functions.time import epoch_text_to_seconds, representable_seconds
 from tidewater.functions.util import floor_div
-from tidewater.operators.ordered import forward_range_counts, with_previous
+from tidewater.operators.ordered import dense_width, forward_range_counts, with_previous
 
 FAIL = "fail"
 SUCCESS = "success"
@@ -33,13 +33,15 @@ def adjacent_pairs(
     second: Column,
     within: int,
     keep: list[str],
-    block_seconds: int = 3600,
+    block_seconds: int | None = None,
 ) -> DataFrame:
     """First events of adjacent pairs ``(e1, e2)`` of a key with ``first(e1)``, ``second(e2)`` and ``t2 - t1 < within``.
 
     Events are ordered by ``(t, tie)``; any event in between breaks adjacency, and matches
-    may overlap. Returns the ``keep`` columns of each pair's first event.
+    may overlap. Returns the ``keep`` columns of each pair's first event. Time blocks are hours,
+    or less where a key has very many events, unless ``block_seconds`` is given.
     """
+    block_seconds = block_seconds or dense_width(events, [key], t, 3600)
     flagged = events.withColumn("_tw_first", first).withColumn("_tw_second", second)
     paired = with_previous(
         flagged,
@@ -53,7 +55,7 @@ def adjacent_pairs(
         prev.isNotNull()
         & F.coalesce(prev.getField("_tw_first"), F.lit(False))
         & F.coalesce(F.col("_tw_second"), F.lit(False))
-        & (F.col(t) - prev.getField(t) < F.lit(within))
+        & (F.try_subtract(F.col(t), prev.getField(t)) < F.lit(within))  # null if too far apart for a bigint
     )
     return matched.select(*[prev.getField(c).alias(c) for c in keep])
 
@@ -66,13 +68,16 @@ def failure_alerts(
     success: Column,
     n: int = 3,
     within: int = 5,
-    block_seconds: int = 3600,
+    block_seconds: int | None = None,
 ) -> DataFrame:
     """Alerts for failures at ``t0`` whose span ``[t0, t0 + within)`` holds ``>= n`` failures and no success.
 
     One row per key and distinct ``t0``: ``key, first_fail_time, alert_time, failures``.
-    Times are integer seconds in ``t``; the output times are timestamps.
+    Times are integer seconds in ``t``; the output times are timestamps, so events at times that
+    no timestamp can show are left out.
     """
+    events = events.where(representable_seconds(t))
+    block_seconds = block_seconds or dense_width(events, [key], t, 3600, least=within)
     flagged = events.withColumn("_tw_fail", F.coalesce(failure, F.lit(False))).withColumn(
         "_tw_success", F.coalesce(success, F.lit(False))
     )

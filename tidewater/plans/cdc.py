@@ -46,7 +46,7 @@ def cdc_start_position(
     offsets: dict | None = None,
 ) -> DataFrame:
     """Change events from a start position instead of a snapshot (default: appended at or after ``timestamp`` UTC)."""
-    start = F.to_utc_timestamp(F.lit(timestamp).cast("timestamp_ntz"), "UTC") if timestamp else None
+    start = F.lit(f"{timestamp}+00:00").cast("timestamp") if timestamp else None
     return cdc.start_position(change_events(spark, data_dir), mode, start, offsets).select(*TOPIC_SCHEMA.fieldNames())
 
 
@@ -66,6 +66,12 @@ def cdc_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.current_state(student_snapshot(spark, data_dir), change_events(spark, data_dir), STUDENT_TOPIC)
 
 
+def student_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every row of ``campus.student``, with the time span in which it held."""
+    history = cdc.row_history(student_snapshot(spark, data_dir), change_events(spark, data_dir), STUDENT_TOPIC)
+    return history.select("id", "version", "name", "age", "is_cool", "db", "updated_at", "valid_from", "valid_to")
+
+
 # ---------------------------------------------------------------- DuckDB statements
 
 _PARTS = """
@@ -132,6 +138,30 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY k ORDER BY src DESC, p DESC
 SELECT id, name, age, is_cool, db, updated_at FROM ranked WHERE rn = 1 AND NOT deleted
 """
 
+STUDENT_HISTORY_SQL = f"""
+WITH ev AS (
+  SELECT CAST(json_extract(decode(key), '$.id') AS BIGINT) AS k, "offset" AS o, op <> 'd' AS opens,
+    make_timestamp(CAST(json_extract(js, '$.source.ts_ms') AS BIGINT) * 1000) AS valid_from,
+    TRY_CAST(json_extract(js, '$.after.id') AS BIGINT) AS id,
+    json_extract_string(js, '$.after.name') AS name,
+    TRY_CAST(json_extract(js, '$.after.age') AS INTEGER) AS age,
+    TRY_CAST(json_extract(js, '$.after.is_cool') AS BOOLEAN) AS is_cool,
+    TRY_CAST(json_extract(js, '$.after.db') AS DOUBLE) AS db,
+    make_timestamp(TRY_CAST(json_extract(js, '$.after.updated_at') AS BIGINT) * 1000) AS updated_at
+  FROM ({STUDENT_EVENTS_SQL}) WHERE op IN ('c', 'u', 'r', 'd')
+), allrows AS (
+  SELECT id AS k, -1 AS o, true AS opens, timezone('UTC', updated_at) AS valid_from, id, name, age, is_cool, db,
+         timezone('UTC', updated_at) AS updated_at
+  FROM student_snapshot
+  UNION ALL SELECT * FROM ev
+), v AS (
+  SELECT *, lead(valid_from) OVER (PARTITION BY k ORDER BY o) AS valid_to,
+    CAST(sum(CASE WHEN opens THEN 1 ELSE 0 END) OVER (PARTITION BY k ORDER BY o) AS BIGINT) AS version
+  FROM allrows
+)
+SELECT id, version, name, age, is_cool, db, updated_at, valid_from, valid_to FROM v WHERE opens
+"""
+
 CDC_SNAPSHOT_UNION_SQL = f"""
 SELECT id, CAST(NULL AS BIGINT) AS "offset", 'read' AS operation,
   to_json(struct_pack(id := id, name := name, age := age, is_cool := is_cool, db := db,

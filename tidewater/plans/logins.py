@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.time import epoch_text_to_time
+from tidewater.functions.util import floor_div
 from tidewater.operators.patterns import FAIL, SUCCESS, adjacent_pairs, failure_alerts, login_events
 from tidewater.plans.oracle import ts_from_s
 from tidewater.sources.tables import read_table
@@ -37,10 +38,10 @@ EPOCH_TEXT_TO_TIME_SQL = f"SELECT seq, eventTime, {ts_from_s('t')} AS t FROM ({L
 
 
 def login_fail_pairs(
-    spark: SparkSession, data_dir: str, within_seconds: int = 5, block_seconds: int = 3600
+    spark: SparkSession, data_dir: str, within_seconds: int = 5, block_seconds: int | None = None
 ) -> DataFrame:
     """First events of two strictly consecutive failed logins of a user less than ``within_seconds`` apart."""
-    events = login_events(logins(spark, data_dir)).withColumn("et", F.timestamp_seconds("t")).withWatermark("et", "5 seconds")
+    events = login_events(logins(spark, data_dir))
     failure = F.col("flag") == FAIL
     return adjacent_pairs(
         events,
@@ -71,7 +72,7 @@ LOGIN_FAIL_PAIRS_SQL = _pairs_sql(5)
 
 
 def login_fail_alerts(
-    spark: SparkSession, data_dir: str, failures: int = 3, within_seconds: int = 5, block_seconds: int = 3600
+    spark: SparkSession, data_dir: str, failures: int = 3, within_seconds: int = 5, block_seconds: int | None = None
 ) -> DataFrame:
     """Alerts at ``t0 + within`` for failures at ``t0`` followed, within the span, by enough failures and no success."""
     events = login_events(logins(spark, data_dir))
@@ -87,6 +88,43 @@ def login_fail_alerts(
     )
 
 
+def login_fail_address_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client address and UTC day: failed logins, the accounts they hit, and those entered afterwards.
+
+    An account counts as entered if it also has a success from the address on that day, at or after
+    its first failure there. Counts are gathered per address, day and account first, so an address
+    that tries very many accounts is spread over tasks. Times outside the years 1 to 9999 are no events.
+    """
+    events = login_events(logins(spark, data_dir)).where(F.col("ip").isNotNull() & F.col("t").between(YEAR_1, YEAR_9999_END))
+    failed, entered = F.col("flag") == FAIL, F.col("flag") == SUCCESS
+    accounts = events.groupBy("ip", F.date_add(F.lit("1970-01-01").cast("date"), floor_div("t", 86_400).cast("int")).alias("day"), "userId").agg(
+        F.count(F.when(failed, 1)).alias("failures"), F.min(F.when(failed, F.col("t"))).alias("first_failure"), F.max(F.when(entered, F.col("t"))).alias("last_success")
+    )
+    return accounts.where("failures > 0").groupBy("ip", "day").agg(
+        F.sum("failures").alias("failures"),
+        F.count("*").alias("failed_users"),
+        F.count(F.when(F.col("last_success") >= F.col("first_failure"), 1)).alias("entered_users"),
+    )
+
+
+# Epoch seconds of the first and last second of the years 1 to 9999.
+YEAR_1, YEAR_9999_END = -62_135_596_800, 253_402_300_799
+
+LOGIN_FAIL_ADDRESS_DAYS_SQL = f"""
+WITH e AS (
+  SELECT ip, userId, flag, t, CAST(make_timestamp(t * 1000000) AS DATE) AS day FROM ({LOGIN_EVENTS_SQL})
+  WHERE ip IS NOT NULL AND userId IS NOT NULL AND t BETWEEN {YEAR_1} AND {YEAR_9999_END}
+), u AS (
+  SELECT ip, day, userId, count(*) FILTER (WHERE flag = 'fail') AS f, min(t) FILTER (WHERE flag = 'fail') AS first_f,
+         max(t) FILTER (WHERE flag = 'success') AS last_s
+  FROM e GROUP BY ip, day, userId
+)
+SELECT ip, day, CAST(sum(f) AS BIGINT) AS failures, count(*) AS failed_users,
+       count(*) FILTER (WHERE last_s >= first_f) AS entered_users
+FROM u WHERE f > 0 GROUP BY ip, day
+"""
+
+
 def _alerts_sql(n: int, within: int) -> str:
     return f"""
 WITH e AS (SELECT * FROM ({LOGIN_EVENTS_SQL}) WHERE userId IS NOT NULL AND t IS NOT NULL),

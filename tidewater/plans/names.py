@@ -55,7 +55,7 @@ def person_records(
 
 def student_records(frame: DataFrame, dedup_within: str | None = "1 day") -> DataFrame:
     """One default student record per distinct message, whatever its value (null included)."""
-    return drop_redeliveries(frame, dedup_within).select(*IDENTITY, *default_student_columns())
+    return drop_redeliveries(frame.select(*IDENTITY), dedup_within).select("*", *default_student_columns())
 
 
 def conform_schema(df: DataFrame, schema: T.StructType = STUDENT_SCHEMA) -> DataFrame:

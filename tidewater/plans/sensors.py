@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.records import struct_to_json as json_of
-from tidewater.functions.time import epoch_ms_to_event_time, epoch_ms_to_second_time, processing_time
+from tidewater.functions.time import epoch_ms_to_event_time, epoch_ms_to_second_time, processing_time, wall_clock_in_zone
 from tidewater.functions.util import floor_div
 from tidewater.operators.changelog import retract_changelog
 from tidewater.operators.frames import previous_row_frame
@@ -32,6 +32,18 @@ def timed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings(spark, data_dir).where(F.col("ts").isNotNull()).withColumn("t", epoch_ms_to_second_time("ts"))
 
 
+def reading_time_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that the time-based jobs leave out, with the reason: no time, or one that no timestamp can show."""
+    reason = F.when(F.col("ts").isNull(), "no_time").when(epoch_ms_to_event_time("ts").isNull(), "time_out_of_range")
+    return readings(spark, data_dir).withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*READING_COLUMNS, "reason")
+
+
+READING_TIME_QUARANTINE_SQL = """
+SELECT seq, id, ts, vc, CASE WHEN ts IS NULL THEN 'no_time' ELSE 'time_out_of_range' END AS reason
+FROM readings WHERE ts IS NULL OR abs(CAST(ts AS HUGEINT)) > 9223372036854775
+"""
+
+
 # ---------------------------------------------------------------- keyed totals
 
 
@@ -227,7 +239,7 @@ SELECT seq, {ts_from_ms('ts')} AS t, {ts_from_ms('wm')} AS watermark, coalesce(t
 # ---------------------------------------------------------------- row frame
 
 
-def sensor_row_frame(spark: SparkSession, data_dir: str, block_seconds: int = 3600) -> DataFrame:
+def sensor_row_frame(spark: SparkSession, data_dir: str, block_seconds: int | None = None) -> DataFrame:
     """Per reading, count and sum of levels over it and its sensor's previous reading by (t, seq)."""
     df = readings(spark, data_dir).where(F.col("ts").isNotNull()).withColumn("t_s", floor_div("ts", 1000))
     framed = previous_row_frame(df, "id", ["t_s", "seq"], "t_s", "vc", block_seconds)
@@ -329,7 +341,7 @@ def sensor_lateness_profile(spark: SparkSession, data_dir: str, delays_ms: tuple
     """
     df = readings(spark, data_dir).where(epoch_ms_to_event_time("ts").isNotNull())
     marked = arrival_watermark(df, arrival="seq", t_ms="ts", delay_ms=0, name="max_before_ms")
-    day = F.to_date(epoch_ms_to_event_time("ts"))
+    day = F.to_date(wall_clock_in_zone(epoch_ms_to_event_time("ts"), "UTC"))
     counts = [
         F.count(F.when(F.col("ts") <= F.col("max_before_ms") - F.lit(d), 1)).alias(f"late_{d}ms") for d in delays_ms
     ]

@@ -1,7 +1,9 @@
 """Incremental streaming jobs.
 
 Each ``run_*`` job reads a landing folder (or a broker topic frame) as a stream, writes its
-result to a sink with a checkpoint, and processes what is available, by default once
+result to a sink with a checkpoint (``files_per_batch`` bounds the landed files of a micro-batch,
+``dedup_within`` how long a message is remembered so that a redelivery counts for nothing; a later
+redelivery is a new message), and processes what is available, by default once
 (``interval=None``: an available-now trigger, as a scheduled job would) or continuously with
 a processing-time trigger. Rerunning a job on the same checkpoint resumes from its stored
 offsets and state: nothing is lost or repeated in its file sinks.
@@ -9,7 +11,6 @@ offsets and state: nothing is lost or repeated in its file sinks.
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tidewater.functions.time import epoch_ms_to_event_time, epoch_ms_to_second_time
+from tidewater.functions.time import epoch_ms_to_event_time, epoch_ms_to_second_time, representable_seconds
 from tidewater.functions.util import floor_div
 from tidewater.operators.cdc import flatten
 from tidewater.operators.patterns import FAIL, SUCCESS, login_events
 from tidewater.operators.windows import tumble_sum
 from tidewater.plans.names import person_records, student_records, with_bucket, with_hour_label
 from tidewater.plans.topics import relay_rows, sensor_rows_by_event_day, tag_with_partition, text_records
-from tidewater.sources.csv_lines import read_sensor_csv
+from tidewater.sources.csv_lines import read_sensor_files, with_second_time
 from tidewater.sources.tables import stream_table
 from tidewater.sources.topics import TOPIC_SCHEMA, decode_sensor_json, drop_redeliveries, read_topic
 from tidewater.streaming.runner import run_available
@@ -75,9 +76,9 @@ def _landed(spark: SparkSession, landing: str, schema: T.StructType, files_per_b
 # ---------------------------------------------------------------- readings
 
 
-def timed_reading_stream(spark: SparkSession, landing: str) -> DataFrame:
+def timed_reading_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Readings landed as Parquet, rows with null ts left out, ``t`` cut to seconds."""
-    s = _landed(spark, landing, READINGS_SCHEMA)
+    s = _landed(spark, landing, READINGS_SCHEMA, files_per_batch)
     timed = s.where(F.col("ts").isNotNull()).withColumn("t", epoch_ms_to_second_time("ts"))
     return timed.where(F.col("t").isNotNull())
 
@@ -92,13 +93,14 @@ def run_sensor_windows(
     delay: str = "5 seconds",
     with_count: bool = False,
     interval: str | None = None,
+    files_per_batch: int | None = None,
 ):
     """Per-sensor window sums (tumbling, or sliding with ``slide``) in append mode.
 
     Each window is written once, when the watermark (``delay`` behind the largest event
     time seen) passes its end; rows of closed windows are dropped.
     """
-    s = timed_reading_stream(spark, landing)
+    s = timed_reading_stream(spark, landing, files_per_batch)
     if slide:
         out = hop_sum_stream(s, "id", "t", size, slide, delay)
     else:
@@ -106,24 +108,44 @@ def run_sensor_windows(
     return _start(file_sink(out, sink, checkpoint, partition_by=()), interval)
 
 
-def run_sensor_totals(spark: SparkSession, landing: str, log: str, checkpoint: str, interval: str | None = None):
+def run_sensor_totals(
+    spark: SparkSession,
+    landing: str,
+    log: str,
+    checkpoint: str,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+):
     """Per-sensor totals in update mode; every micro-batch's new totals go to an update log."""
-    s = _landed(spark, landing, READINGS_SCHEMA)
+    s = _landed(spark, landing, READINGS_SCHEMA, files_per_batch)
     return _start(update_log_sink(group_sum_stream(s, "id"), log, checkpoint), interval)
 
 
-def run_sensor_changelog(spark: SparkSession, landing: str, sink: str, checkpoint: str, interval: str | None = None):
+def run_sensor_changelog(
+    spark: SparkSession,
+    landing: str,
+    sink: str,
+    checkpoint: str,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+):
     """Per-sensor running-sum changelog of retractions and additions, from per-key state."""
-    s = _landed(spark, landing, READINGS_SCHEMA)
+    s = _landed(spark, landing, READINGS_SCHEMA, files_per_batch)
     out = changelog_stream(s, "id", "seq", "vc").select("id", "seq", "n", "is_add", "vc_sum")
     return _start(file_sink(out, sink, checkpoint, partition_by=()), interval)
 
 
 def run_sensor_row_frame(
-    spark: SparkSession, landing: str, sink: str, checkpoint: str, delay: str = "30 seconds", interval: str | None = None
+    spark: SparkSession,
+    landing: str,
+    sink: str,
+    checkpoint: str,
+    delay: str = "30 seconds",
+    interval: str | None = None,
+    files_per_batch: int | None = None,
 ):
     """Count and sum over each reading and its sensor's previous one, released in event-time order."""
-    s = timed_reading_stream(spark, landing).withColumn("t_ms", floor_div("ts", 1000) * 1000)
+    s = timed_reading_stream(spark, landing, files_per_batch).withColumn("t_ms", floor_div("ts", 1000) * 1000)
     out = row_frame_stream(s, "id", "t", "t_ms", "seq", "vc", delay).select("seq", "id", "vc", "cnt", "vc_sum")
     return _start(file_sink(out, sink, checkpoint, partition_by=()), interval)
 
@@ -138,30 +160,32 @@ def run_csv_windows(
     delay: str = "5 seconds",
     quarantine: str | None = None,
     interval: str | None = None,
+    files_per_batch: int | None = None,
 ):
-    """Per-sensor window sums over headerless CSV files (declared schema id, ts, vc) as they land.
+    """Per-sensor window sums over headerless CSV files ``id,ts,vc`` as they land.
 
-    ``t`` is ``ts`` cut to seconds; lines the CSV reader cannot type are written to
-    ``quarantine`` (by a second query with its own checkpoint) when a path is given.
+    ``t`` is ``ts`` cut to seconds. With a ``quarantine`` path, rejected lines are written there
+    with a reason by a second query with its own checkpoint. With an ``interval``, the running
+    queries are returned: that of the sums, then that of the quarantine.
     """
-    raw = read_sensor_csv(spark, landing, streaming=True)
-    good = raw.where(F.col("_corrupt_record").isNull() & F.col("ts").isNotNull()).drop("_corrupt_record")
-    timed = good.withColumn("t", epoch_ms_to_second_time("ts"))
+    valid, rejected = read_sensor_files(spark, landing, streaming=True, files_per_batch=files_per_batch)
+    timed = with_second_time(valid).where(F.col("t").isNotNull())
     out = hop_sum_stream(timed, "id", "t", size, slide, delay) if slide else tumble_sum_stream(timed, "id", "t", size, delay)
+    queries = [_start(file_sink(out, sink, checkpoint, partition_by=()), interval)]
     if quarantine:
-        bad = raw.where(F.col("_corrupt_record").isNotNull()).select("id", "ts", "vc", "_corrupt_record")
-        _start(file_sink(bad, quarantine, checkpoint + "_quarantine", partition_by=()), interval)
-    return _start(file_sink(out, sink, checkpoint, partition_by=()), interval)
+        queries.append(_start(file_sink(rejected, quarantine, checkpoint + "_quarantine", partition_by=()), interval))
+    return queries if interval else None
 
 
 # ---------------------------------------------------------------- logins
 
 
-def login_event_stream(spark: SparkSession, landing: str) -> DataFrame:
+def login_event_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Login events landed as Parquet: a user, an integer time ``t`` and its timestamp ``et``."""
-    s = login_events(_landed(spark, landing, LOGINS_SCHEMA))
+    s = login_events(_landed(spark, landing, LOGINS_SCHEMA, files_per_batch))
     return (
-        s.withColumn("et", F.timestamp_seconds("t"))
+        s.where(representable_seconds("t"))  # a watermark needs timestamps
+        .withColumn("et", F.timestamp_seconds("t"))
         .withColumn("is_fail", F.coalesce(F.col("flag") == FAIL, F.lit(False)))
         .withColumn("is_success", F.coalesce(F.col("flag") == SUCCESS, F.lit(False)))
     )
@@ -175,10 +199,11 @@ def run_login_pairs(
     within: int = 5,
     delay: str = "5 seconds",
     interval: str | None = None,
+    files_per_batch: int | None = None,
     block_seconds: int = 86400,
 ):
     """First events of consecutive failed-login pairs, from reorder buffers per user and day."""
-    s = login_event_stream(spark, landing)
+    s = login_event_stream(spark, landing, files_per_batch)
     out = pairs_stream(
         s, "userId", "et", "t", "seq", "is_fail", "is_fail", within, ["seq", "userId", "ip", "flag", "eventTime"], delay,
         block_seconds,
@@ -195,10 +220,11 @@ def run_login_alerts(
     within: int = 5,
     delay: str = "5 seconds",
     interval: str | None = None,
+    files_per_batch: int | None = None,
     block_seconds: int = 86400,
 ):
     """Repeated-failure alerts from event-time timers per user and day."""
-    s = login_event_stream(spark, landing)
+    s = login_event_stream(spark, landing, files_per_batch)
     out = alerts_stream(s, "userId", "et", "t", "is_fail", "is_success", failures, within, delay, block_seconds)
     return _start(file_sink(out, sink, checkpoint, partition_by=()), interval)
 
@@ -225,9 +251,16 @@ def _publish(msgs: DataFrame, topic: str, sink: "str | Broker", checkpoint: str)
     return topic_sink(msgs, topic, checkpoint, path=sink)
 
 
-def run_quarantine(spark: SparkSession, landing: str, quarantine: str, checkpoint: str, interval: str | None = None):
+def run_quarantine(
+    spark: SparkSession,
+    landing: str,
+    quarantine: str,
+    checkpoint: str,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+):
     """Malformed sensor messages with a reason, as a table of their own."""
-    _, rejected = decode_sensor_json(topic_stream(spark, landing))
+    _, rejected = decode_sensor_json(topic_stream(spark, landing, files_per_batch))
     out = rejected.select("topic", "partition", "offset", "value", "reason")
     return _start(file_sink(out, quarantine, checkpoint, partition_by=()), interval)
 
@@ -239,13 +272,14 @@ def run_topic_window_sums(
     checkpoint: str,
     delay: str = "5 seconds",
     interval: str | None = None,
+    files_per_batch: int | None = None,
 ):
     """One-minute sums per sensor from the sensor topic, written as JSON messages to another topic.
 
     The message value is ``{id, wStart, wEnd, vc_sum}`` with the window bounds in epoch ms.
     One event-time watermark bounds both the redelivery state and the windows.
     """
-    valid, _ = decode_sensor_json(topic_stream(spark, landing).where(F.col("topic") == "sensor"))
+    valid, _ = decode_sensor_json(topic_stream(spark, landing, files_per_batch).where(F.col("topic") == "sensor"))
     timed = valid.withColumn("t", epoch_ms_to_event_time("ts")).withWatermark("t", delay)
     distinct = drop_redeliveries(timed, watermarked=True)
     sums = tumble_sum(distinct, "id", "t", "1 minute")
@@ -271,13 +305,14 @@ def run_filtered_relay(
     sensor: str = "sensor_0000001",
     dedup_within: str = "1 day",
     interval: str | None = None,
+    files_per_batch: int | None = None,
 ):
     """Continuous SQL insert of one sensor's messages into another topic as JSON.
 
     The source is declared as a view and filtered in SQL; each sink message carries the
     source partition and offset, so the relay can be traced and deduplicated downstream.
     """
-    rows = relay_rows(topic_stream(spark, landing), sensor, within=dedup_within)
+    rows = relay_rows(topic_stream(spark, landing, files_per_batch), sensor, within=dedup_within)
     msgs = rows.select(
         F.format_string("%d:%d", "src_partition", "src_offset").cast("binary").alias("key"),
         F.to_json(F.struct("src_partition", "src_offset", "id", "ts", "vc")).alias("value"),
@@ -286,10 +321,16 @@ def run_filtered_relay(
 
 
 def run_partition_tag_relay(
-    spark: SparkSession, landing: str, sink_topic: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession,
+    landing: str,
+    sink_topic: str,
+    checkpoint: str,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+    dedup_within: str | None = "1 day",
 ):
     """Relay text messages with each value tagged by its source partition."""
-    rows = tag_with_partition(topic_stream(spark, landing))
+    rows = tag_with_partition(topic_stream(spark, landing, files_per_batch), dedup_within)
     msgs = rows.select(
         F.format_string("%d:%d", "src_partition", "src_offset").cast("binary").alias("key"),
         F.col("value"),
@@ -300,16 +341,35 @@ def run_partition_tag_relay(
 
 
 def run_event_day_table(
-    spark: SparkSession, landing: str, table_path: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession,
+    landing: str,
+    table_path: str,
+    checkpoint: str,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+    dedup_within: str | None = "1 day",
+    files_per_day: int = 4,
 ):
-    """Valid sensor messages landed in a table partitioned by event date ``dt``."""
-    rows = sensor_rows_by_event_day(drop_redeliveries(topic_stream(spark, landing), "1 day"))
+    """Valid sensor messages landed in a table partitioned by event date ``dt``.
+
+    A micro-batch writes up to ``files_per_day`` files for each day it touches.
+    """
+    rows = sensor_rows_by_event_day(drop_redeliveries(topic_stream(spark, landing, files_per_batch), dedup_within))
+    rows = rows.repartition("dt", F.pmod(F.xxhash64("partition", "offset"), F.lit(files_per_day)))
     return _start(file_sink(rows, table_path, checkpoint, partition_by=("dt",)), interval)
 
 
-def run_text_consumer(spark: SparkSession, landing: str, sink: str, checkpoint: str, interval: str | None = None):
+def run_text_consumer(
+    spark: SparkSession,
+    landing: str,
+    sink: str,
+    checkpoint: str,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+    dedup_within: str | None = "1 day",
+):
     """Consume a text topic: distinct messages as ``topic, partition, offset, value`` text."""
-    rows = text_records(topic_stream(spark, landing))
+    rows = text_records(topic_stream(spark, landing, files_per_batch), dedup_within)
     return _start(file_sink(rows, sink, checkpoint, partition_by=()), interval)
 
 
@@ -321,9 +381,10 @@ def run_cdc_flatten(
     databases=("campus",),
     tables=("campus.student",),
     interval: str | None = None,
+    files_per_batch: int | None = None, dedup_within: str | None = "1 day",
 ):
     """Reshape change events to flat records and publish one per event."""
-    rows = flatten(topic_stream(spark, landing), list(databases), list(tables))
+    rows = flatten(topic_stream(spark, landing, files_per_batch), list(databases), list(tables), dedup_within)
     return _start(file_sink(rows, sink, checkpoint, partition_by=()), interval)
 
 
@@ -338,6 +399,7 @@ def run_person_tables(
     clock=None,
     sensor=("sensor_1", 4000, 40),
     interval: str | None = None,
+    files_per_batch: int | None = None, dedup_within: str | None = "1 day",
 ):
     """Stream person records into partitioned catalog tables, one query and checkpoint per table.
 
@@ -345,7 +407,7 @@ def run_person_tables(
     """
     queries = []
     for table, checkpoint in zip(tables, checkpoints):
-        people = person_records(topic_stream(spark, landing), sensor=sensor)
+        people = person_records(topic_stream(spark, landing, files_per_batch), sensor=sensor, dedup_within=dedup_within)
         rows = with_hour_label(people, clock).select("name", "age", "ws", "dt")
         queries.append(_start(table_sink(rows, table, checkpoint).writer(), interval))
         spark.catalog.refreshTable(table)
@@ -363,35 +425,30 @@ def run_bucketed_files(
     zone: str = "Asia/Shanghai",
     pattern: str = "yyyy-MM-dd_HH_mm",
     sensor=("sensor_01", 100, 10),
+    hive_table: str | None = None,
     interval: str | None = None,
+    files_per_batch: int | None = None, dedup_within: str | None = "1 day",
 ):
     """Stream records into ``dt=<clock in zone>`` bucket directories of Parquet, ORC or Avro files.
 
     ``record`` is ``student`` (one default student per message) or ``person``. Files are
-    committed at each trigger. Avro goes through a Hive-format table (needs a session with
-    Hive support) partitioned by ``dt`` and micro-batch, so a replayed batch overwrites its own
-    files: ``dt=<bucket>/batch_id=<n>/``.
+    committed at each trigger. ``fmt="avro"`` needs Spark's Avro module. Where that is missing, a
+    session with Hive support can write Avro files through ``hive_table``, a table that is created
+    over ``sink`` and partitioned by ``dt`` and micro-batch, so that a replayed batch overwrites
+    its own files: ``dt=<bucket>/batch_id=<n>/``.
     """
-    frame = topic_stream(spark, landing)
+    frame = topic_stream(spark, landing, files_per_batch)
     if record == "person":
-        rows = person_records(frame, sensor=sensor).select("name", "age", "ws")
+        rows = person_records(frame, sensor=sensor, dedup_within=dedup_within).select("name", "age", "ws")
     else:
-        rows = student_records(frame).select("name", "age", "is_cool", "db")
+        rows = student_records(frame, dedup_within).select("name", "age", "is_cool", "db")
     rows = with_bucket(rows, clock, zone, pattern)
-    if fmt == "avro":
-        return _start(_avro_writer(spark, rows, sink, checkpoint), interval)
+    if hive_table:
+        return _start(_hive_writer(spark, rows, sink, checkpoint, hive_table), interval)
     return _start(file_sink(rows, sink, checkpoint, fmt=fmt, partition_by=("dt",)), interval)
 
 
-def avro_table_name(sink: str) -> str:
-    """Name of the Hive-format table that holds an Avro bucket sink."""
-    return "avro_bucket_" + hashlib.sha1(sink.encode("utf-8")).hexdigest()[:16]
-
-
-def _avro_writer(spark: SparkSession, rows: DataFrame, sink: str, checkpoint: str) -> DataStreamWriter:
-    if spark.conf.get("spark.sql.catalogImplementation", "in-memory") != "hive":
-        raise RuntimeError("Avro files need the avro data source or a session with Hive support")
-    table = avro_table_name(sink)
+def _hive_writer(spark: SparkSession, rows: DataFrame, sink: str, checkpoint: str, table: str) -> DataStreamWriter:
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields if f.name != "dt")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({cols}) PARTITIONED BY (dt STRING, batch_id BIGINT) "
@@ -407,10 +464,17 @@ def _avro_writer(spark: SparkSession, rows: DataFrame, sink: str, checkpoint: st
 
 
 def run_name_files(
-    spark: SparkSession, landing: str, sink: str, checkpoint: str, clock=None, interval: str | None = None
+    spark: SparkSession,
+    landing: str,
+    sink: str,
+    checkpoint: str,
+    clock=None,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+    dedup_within: str | None = "1 day",
 ):
     """Distinct text messages as ``topic, partition, offset, name`` files under ``dt=`` buckets."""
-    frame = drop_redeliveries(topic_stream(spark, landing).where(F.col("value").isNotNull()), "1 day")
+    frame = drop_redeliveries(topic_stream(spark, landing, files_per_batch).where(F.col("value").isNotNull()), dedup_within)
     rows = frame.select("topic", "partition", "offset", F.col("value").cast("string").alias("name"))
     rows = with_bucket(rows, clock, "Asia/Shanghai", "yyyy-MM-dd_HH")
     return _start(file_sink(rows, sink, checkpoint, partition_by=("dt",)), interval)

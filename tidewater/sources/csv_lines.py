@@ -17,19 +17,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidewater.functions.time import epoch_ms_to_second_time
 
-# The declared schema of a sensor reading.
-SENSOR_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("ts", T.LongType()),
-        T.StructField("vc", T.IntegerType()),
-    ]
-)
-
 _INT = r"^[+-]?[0-9]+\z"
 
 
@@ -86,45 +76,34 @@ def with_second_time(readings: DataFrame, ts: str = "ts", name: str = "t") -> Da
     return readings.withColumn(name, epoch_ms_to_second_time(ts))
 
 
-def read_sensor_csv(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType = SENSOR_SCHEMA,
-    sep: str = ",",
-    line_sep: str = "\n",
-    streaming: bool = False,
-) -> DataFrame:
-    """Read headerless CSV files with a declared schema and delimiters (no inference).
+def read_sensor_files(
+    spark: SparkSession, path: str, sep: str = ",", streaming: bool = False, files_per_batch: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Headerless CSV files with the declared schema ``id, ts, vc``, as ``(valid, rejected)``.
 
-    Malformed lines land in a ``_corrupt_record`` column instead of failing the job, so a
-    caller can quarantine them.
+    Files are read as lines and parsed by :func:`parse_sensor_lines`, so files with carriage
+    returns are fine. ``rejected`` has ``line`` and ``reason``. As a stream, new files are read
+    as they land, at most ``files_per_batch`` in a micro-batch.
     """
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField("_corrupt_record", T.StringType())])
-    reader = spark.readStream if streaming else spark.read
-    return (
-        reader.schema(with_corrupt)
-        .option("header", "false")
-        .option("sep", sep)
-        .option("lineSep", line_sep)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt_record")
-        .csv(path)
-    )
+    reader = (spark.readStream if streaming else spark.read).format("text").option("lineSep", "\n")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    valid, rejected = parse_sensor_lines(reader.load(path).withColumnRenamed("value", "line"), sep=sep)
+    return valid.drop("line"), rejected
 
 
-def register_sensor_file_table(spark: SparkSession, name: str, path: str, watermark_delay: str | None = None) -> DataFrame:
-    """Declare a file-backed sensor table with a computed event-time column ``t``, as a view.
+def register_sensor_file_table(
+    spark: SparkSession, name: str, path: str, watermark_delay: str | None = None, streaming: bool = False
+) -> DataFrame:
+    """Declare sensor files as a view with a computed event-time column ``t``.
 
-    The CSV files under ``path`` are read with the declared schema; ``t`` is the reading's
-    time cut to whole seconds, with an optional watermark when the view is a stream.
+    ``t`` is the reading's time cut to whole seconds. A streaming view gets a watermark with
+    ``watermark_delay``. Lines that are no readings are in view ``<name>_rejected``.
     """
-    quoted = path.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY VIEW {name}_raw (id STRING, ts BIGINT, vc INT) "
-        f"USING csv OPTIONS (path '{quoted}', header 'false', sep ',')"
-    )
-    df = spark.table(f"{name}_raw").withColumn("t", epoch_ms_to_second_time("ts"))
-    if watermark_delay and df.isStreaming:
+    valid, rejected = read_sensor_files(spark, path, streaming=streaming)
+    df = with_second_time(valid)
+    if watermark_delay and streaming:
         df = df.withWatermark("t", watermark_delay)
     df.createOrReplaceTempView(name)
+    rejected.createOrReplaceTempView(f"{name}_rejected")
     return df

@@ -105,7 +105,6 @@ def topic_sink(
     checkpoint: str,
     bootstrap_servers: str | None = None,
     path: str | None = None,
-    transactional_id_prefix: str | None = None,
 ) -> DataStreamWriter:
     """Publish ``key, value`` rows to ``topic``.
 
@@ -116,15 +115,12 @@ def topic_sink(
     """
     out = df.withColumn("topic", F.lit(topic))
     if bootstrap_servers:
-        writer = (
+        return (
             out.select("key", "value", "topic")
             .writeStream.format("kafka")
             .option("kafka.bootstrap.servers", bootstrap_servers)
             .option("checkpointLocation", checkpoint)
         )
-        if transactional_id_prefix:
-            writer = writer.option("kafka.transactional.id", transactional_id_prefix)
-        return writer
     if not path:
         raise ValueError("give bootstrap_servers or a path")
     return out.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)

@@ -178,27 +178,40 @@ def row_frame_stream(df: DataFrame, key: str, t: str, t_ms: str, tie: str, value
     )
 
 
-# ---------------------------------------------------------------- time buckets with context
+# ---------------------------------------------------------------- many keys per group
 
 
-def _bucketed(df: DataFrame, t_seconds: str, block: int, span: int, context_from: str) -> DataFrame:
-    """Add ``_tw_bucket`` (``t div block``) and ``_tw_ctx``, with context copies of rows near a bucket edge.
+def _grouped(df: DataFrame, key: str, t_seconds: str, block: int, span: int, context_from: str, key_groups: int) -> DataFrame:
+    """Add ``_tw_group`` (a hash group of keys), ``_tw_bucket`` (``t div block``) and ``_tw_ctx``.
 
-    ``context_from="before"`` copies rows of the last ``span`` seconds of a bucket into the
-    next one; ``"after"`` copies rows of the first ``span`` seconds into the previous one.
-    Operators whose rule looks at most ``span`` seconds back or ahead then see, within one
-    bucket, every row they need, and keep state per (key, bucket) instead of per key.
+    A state function call then handles many keys of one time bucket at once. Rows near a bucket
+    edge are copied into the neighbour as context: with ``context_from="before"`` those of the last
+    ``span`` seconds into the next bucket, with ``"after"`` those of the first ``span`` seconds
+    into the previous one. Rules that look at most ``span`` seconds back or ahead see all they need.
     """
     if span > block:
         raise ValueError("span must not exceed the bucket length")
     bucket = floor_div(F.col(t_seconds), block)
-    base = df.withColumn("_tw_bucket", bucket).withColumn("_tw_ctx", F.lit(False))
-    offset = F.col(t_seconds) - F.col("_tw_bucket") * F.lit(block)
-    if context_from == "before":
-        ctx = base.where(offset >= F.lit(block - span)).withColumn("_tw_bucket", F.col("_tw_bucket") + 1)
-    else:
-        ctx = base.where(offset < F.lit(span)).withColumn("_tw_bucket", F.col("_tw_bucket") - 1)
-    return base.unionByName(ctx.withColumn("_tw_ctx", F.lit(True)))
+    offset = F.col(t_seconds) - bucket * F.lit(block)
+    near, neighbour = (offset >= block - span, bucket + 1) if context_from == "before" else (offset < span, bucket - 1)
+    entry = lambda b, ctx: F.struct(b.alias("_tw_bucket"), F.lit(ctx).alias("_tw_ctx"))
+    places = F.when(near, F.array(entry(bucket, False), entry(neighbour, True))).otherwise(F.array(entry(bucket, False)))
+    group = F.pmod(F.xxhash64(key), F.lit(key_groups)).alias("_tw_group")
+    return df.select("*", group, F.inline(places))
+
+
+def _with_state(columns: dict[str, str], batches: Iterator[pd.DataFrame], stored: tuple | None) -> pd.DataFrame:
+    """Buffered rows of the state, then new ones, as one frame of ``columns`` (name to pandas dtype)."""
+    frames = [pd.DataFrame(dict(zip(columns, map(list, stored))))] if stored else []
+    rows = _concat([*frames, *(b.reindex(columns=list(columns)) for b in batches)], list(columns))
+    for name, kind in columns.items():
+        if kind == "bool":
+            rows[name] = rows[name].astype("boolean").fillna(False)
+    return rows.astype(columns)
+
+
+def _stored(rows: pd.DataFrame) -> tuple:
+    return tuple([None if v is None or v != v else v for v in rows[c].tolist()] for c in rows)
 
 
 # ---------------------------------------------------------------- adjacent pairs
@@ -216,110 +229,51 @@ def pairs_stream(
     keep: list[str],
     delay: str,
     block_seconds: int = 86400,
+    key_groups: int = 32,
 ) -> DataFrame:
     """First events of adjacent pairs ``(e1, e2)`` per key with ``first(e1)``, ``second(e2)``, ``t2 - t1 < within``.
 
     ``first`` and ``second`` are boolean columns, ``t_seconds`` the integer event time and
-    ``t`` its watermarked timestamp. State is kept per key and time bucket (a day by
-    default): a bucket also sees the events of the ``within`` seconds before it, which is
-    every predecessor that can still form a match, so a backfill spreads a busy key over one
-    group per bucket and a group's state ends with its bucket. Events are released in ``(t, tie)`` order once the watermark passes
-    them; a pair is reported by the bucket of its second event. ``keep`` lists the output
-    columns: ``tie`` (bigint), ``key`` and string columns of the event.
+    ``t`` its watermarked timestamp. State is kept per group of keys and time bucket (a day by
+    default). Events are released in ``(t, tie)`` order once the watermark passes them; a key's
+    last released event stays for ``within`` seconds as the next one's predecessor. A pair is
+    reported by the bucket of its second event. ``keep`` lists the output columns: ``tie``
+    (bigint), ``key`` and string columns of the event.
     """
     texts = [c for c in keep if c not in (tie, key)]
-    nt = len(texts)
-    out_schema = ", ".join(
-        f"{c} bigint" if c == tie else f"{c} {_key_type(df, key)}" if c == key else f"{c} string" for c in keep
-    )
-    state_schema = ", ".join(
-        ["buf_t array<bigint>", "buf_tie array<bigint>", "buf_a array<boolean>", "buf_b array<boolean>", "buf_c array<boolean>"]
-        + [f"buf_{i} array<string>" for i in range(nt)]
-        + ["has_last boolean", "last_t bigint", "last_tie bigint", "last_a boolean"]
-        + [f"last_{i} string" for i in range(nt)]
-    )
-    block_ms = block_seconds * 1000
+    columns = {key: "object", t_seconds: "int64", tie: "int64", first: "bool", second: "bool", "_tw_ctx": "bool", "_tw_done": "bool"}
+    columns |= dict.fromkeys(texts, "object")
+    types = {"object": "string", "int64": "bigint", "bool": "boolean"}
+    out_schema = ", ".join(f"{c} {'bigint' if c == tie else _key_type(df, key) if c == key else 'string'}" for c in keep)
+    state_schema = ", ".join(f"s{i} array<{types[k] if c != key else _key_type(df, key)}>" for i, (c, k) in enumerate(columns.items()))
 
-    def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def step(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         _quiet()
         wm = state.getCurrentWatermarkMs()
-        bucket_end = (int(k[1]) + 1) * block_ms
-        if state.exists:
-            s = list(state.get)
-            bt, btie, ba, bb, bc = s[0], s[1], s[2], s[3], s[4]
-            bx = s[5 : 5 + nt]
-            has_last, last_t, last_tie, last_a = s[5 + nt : 9 + nt]
-            last_x = s[9 + nt : 9 + 2 * nt]
-        else:
-            bt, btie, ba, bb, bc, bx = [], [], [], [], [], [[] for _ in range(nt)]
-            has_last, last_t, last_tie, last_a, last_x = False, None, None, False, [None] * nt
-        ts, ties = [_ints(bt)], [_ints(btie)]
-        fa, fb, fc = [np.asarray(ba, dtype=bool)], [np.asarray(bb, dtype=bool)], [np.asarray(bc, dtype=bool)]
-        xs = [[np.asarray(bx[i], dtype=object)] for i in range(nt)]
-        for b in batches:
-            ts.append(b[t_seconds].to_numpy(dtype="int64"))
-            ties.append(b[tie].to_numpy(dtype="int64"))
-            fa.append(b[first].fillna(False).to_numpy(dtype=bool))
-            fb.append(b[second].fillna(False).to_numpy(dtype=bool))
-            fc.append(b["_tw_ctx"].to_numpy(dtype=bool))
-            for i, c in enumerate(texts):
-                xs[i].append(b[c].to_numpy(dtype=object))
-        tv, tiev = np.concatenate(ts), np.concatenate(ties)
-        av, bv, cv = np.concatenate(fa), np.concatenate(fb), np.concatenate(fc)
-        xv = [np.concatenate(x) for x in xs]
-        order = np.lexsort((tiev, tv))
-        tv, tiev, av, bv, cv = tv[order], tiev[order], av[order], bv[order], cv[order]
-        xv = [x[order] for x in xv]
-        ready = tv * 1000 <= wm
-        if ready.any():
-            rt, rtie, ra, rb, rc = tv[ready], tiev[ready], av[ready], bv[ready], cv[ready]
-            rx = [x[ready] for x in xv]
-            if has_last:
-                st, stie, sa = np.r_[last_t, rt], np.r_[last_tie, rtie], np.r_[bool(last_a), ra]
-                sx = [np.r_[np.asarray([last_x[i]], dtype=object), rx[i]] for i in range(nt)]
-                sb, sc = np.r_[False, rb], np.r_[True, rc]
-            else:
-                st, stie, sa, sb, sc, sx = rt, rtie, ra, rb, rc, rx
-            hit = sa[:-1] & sb[1:] & ~sc[1:] & ((st[1:] - st[:-1]) < within)
-            if hit.any():
-                m = int(hit.sum())
-                out = {}
-                for c in keep:
-                    if c == tie:
-                        out[c] = stie[:-1][hit]
-                    elif c == key:
-                        out[c] = [k[0]] * m
-                    else:
-                        out[c] = sx[texts.index(c)][:-1][hit]
-                yield pd.DataFrame(out)
-            has_last = True
-            last_t, last_tie, last_a = int(st[-1]), int(stie[-1]), bool(sa[-1])
-            last_x = [None if x[-1] is None or (isinstance(x[-1], float) and np.isnan(x[-1])) else str(x[-1]) for x in sx]
-        rest = ~ready
-        if not rest.any() and wm >= bucket_end:
+        rows = _with_state(columns, batches, state.get if state.exists else None)
+        user, time = pd.factorize(rows[key])[0], rows[t_seconds].to_numpy()
+        order = np.lexsort((rows[tie].to_numpy(), time, user))
+        rows, user, time = rows.iloc[order], user[order], time[order]
+        ready = time * 1000 <= wm
+        released, who, when = rows[ready], user[ready], time[ready]
+        same = who[:-1] == who[1:]
+        fresh = ~(released["_tw_done"] | released["_tw_ctx"]).to_numpy()[1:]
+        hit = same & fresh & released[first].to_numpy()[:-1] & released[second].to_numpy()[1:] & (when[1:] - when[:-1] < within)
+        if hit.any():
+            yield released[:-1][hit][keep]
+        # a key's last released event may still pair with one to come
+        last = np.r_[~same, True][: len(who)] & ((when + within) * 1000 > wm)
+        rest = pd.concat([released[last].assign(_tw_done=True), rows[~ready]])
+        if not len(rest):
             state.remove()
             return
-        rest_x = [[None if v is None or (isinstance(v, float) and np.isnan(v)) else str(v) for v in x[rest].tolist()] for x in xv]
-        state.update(
-            (
-                _as_list(tv[rest]),
-                _as_list(tiev[rest]),
-                av[rest].tolist(),
-                bv[rest].tolist(),
-                cv[rest].tolist(),
-                *rest_x,
-                has_last,
-                last_t,
-                last_tie,
-                last_a,
-                *last_x,
-            )
-        )
-        state.setTimeoutTimestamp(int(tv[rest].min()) * 1000 if rest.any() else bucket_end)
+        state.update(_stored(rest))
+        waiting = time[~ready]
+        state.setTimeoutTimestamp(int(waiting.min()) * 1000 if len(waiting) else int(when[last].max() + within) * 1000)
 
-    cols = list({c: None for c in [key, t, t_seconds, tie, first, second, *texts]})
-    keyed = _bucketed(df.withWatermark(t, delay).select(*cols), t_seconds, block_seconds, within, "before")
-    return keyed.groupBy(key, "_tw_bucket").applyInPandasWithState(
+    cols = list(dict.fromkeys([key, t, t_seconds, tie, first, second, *texts]))
+    grouped = _grouped(df.withWatermark(t, delay).select(*cols), key, t_seconds, block_seconds, within, "before", key_groups)
+    return grouped.groupBy("_tw_group", "_tw_bucket").applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout
     )
 
@@ -338,74 +292,64 @@ def alerts_stream(
     within: int,
     delay: str,
     block_seconds: int = 86400,
+    key_groups: int = 32,
 ) -> DataFrame:
     """Alerts ``key, first_fail_time, alert_time, failures`` from event-time timers.
 
     A failure at ``t0`` arms a timer at ``t0 + within``. When the watermark passes it, the
     alert is raised if ``[t0, t0 + within)`` holds at least ``n`` failures and no success.
-    State is kept per key and time bucket; a bucket also sees the events of the first
+    State is kept per group of keys and time bucket; a bucket also sees the events of the first
     ``within`` seconds of the next one, which completes every span that starts inside it.
-    A group keeps only the events of the last ``within`` seconds and the watermark already
-    evaluated, and ends with its bucket.
+    A group keeps only the events of the last ``within`` seconds and those to come, and the
+    watermark already evaluated.
     """
+    columns = {key: "object", t_seconds: "int64", failure: "bool", success: "bool", "_tw_ctx": "bool"}
     out_schema = f"{key} {_key_type(df, key)}, first_fail_time timestamp, alert_time timestamp, failures bigint"
-    state_schema = "buf_t array<bigint>, buf_f array<boolean>, buf_s array<boolean>, buf_c array<boolean>, done_wm bigint"
-    span_ms = within * 1000
-    block_ms = block_seconds * 1000
+    state_schema = f"s0 array<{_key_type(df, key)}>, s1 array<bigint>, s2 array<boolean>, s3 array<boolean>, s4 array<boolean>, done_wm bigint"
 
-    def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def step(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         _quiet()
         wm = state.getCurrentWatermarkMs()
-        group_end = (int(k[1]) + 1) * block_ms + span_ms
-        if state.exists:
-            bt, bf, bs, bc, done = state.get
-        else:
-            bt, bf, bs, bc, done = [], [], [], [], _NO_WATERMARK
-        ts = [np.asarray(bt, dtype="int64")]
-        fs = [np.asarray(bf, dtype=bool)]
-        ss = [np.asarray(bs, dtype=bool)]
-        cs_ = [np.asarray(bc, dtype=bool)]
-        for b in batches:
-            ts.append(b[t_seconds].to_numpy(dtype="int64"))
-            fs.append(b[failure].fillna(False).to_numpy(dtype=bool))
-            ss.append(b[success].fillna(False).to_numpy(dtype=bool))
-            cs_.append(b["_tw_ctx"].to_numpy(dtype=bool))
-        tv, fv, sv, cv = np.concatenate(ts), np.concatenate(fs), np.concatenate(ss), np.concatenate(cs_)
-        order = np.argsort(tv, kind="stable")
-        tv, fv, sv, cv = tv[order], fv[order], sv[order], cv[order]
-        cf = np.r_[0, np.cumsum(fv)]
-        cs = np.r_[0, np.cumsum(sv)]
-        due_ms = (tv + within) * 1000
-        cand = fv & ~cv & (due_ms > done) & (due_ms <= wm)
-        if cand.any():
-            t0 = np.unique(tv[cand])
-            lo = np.searchsorted(tv, t0, side="left")
-            hi = np.searchsorted(tv, t0 + within, side="left")
-            fails = cf[hi] - cf[lo]
-            succ = cs[hi] - cs[lo]
-            hit = (fails >= n) & (succ == 0)
-            if hit.any():
-                yield pd.DataFrame(
-                    {
-                        key: [k[0]] * int(hit.sum()),
-                        "first_fail_time": pd.to_datetime(t0[hit], unit="s", utc=True),
-                        "alert_time": pd.to_datetime(t0[hit] + within, unit="s", utc=True),
-                        "failures": fails[hit].astype("int64"),
-                    }
-                )
-        keep = tv * 1000 > wm - span_ms
-        tv, fv, sv, cv = tv[keep], fv[keep], sv[keep], cv[keep]
-        if not len(tv) or wm >= group_end:
+        stored, done = (state.get[:-1], state.get[-1]) if state.exists else (None, _NO_WATERMARK)
+        rows = _with_state(columns, batches, stored)
+        if not len(rows):
             state.remove()
             return
-        state.update(([int(x) for x in tv], [bool(x) for x in fv], [bool(x) for x in sv], [bool(x) for x in cv], int(max(wm, done))))
-        pending = (tv + within)[fv & ~cv] * 1000
-        pending = pending[pending > wm]
-        state.setTimeoutTimestamp(int(pending.min()) if len(pending) else int((tv.max() + within) * 1000))
+        user, names = pd.factorize(rows[key])
+        time = rows[t_seconds].to_numpy()
+        start = int(time.min())
+        width = int(time.max()) - start + within + 1  # each key's times get a range of their own
+        place = user * width + (time - start)
+        order = np.argsort(place, kind="stable")
+        rows, place, time = rows.iloc[order], place[order], time[order]
+        failed, passed = rows[failure].to_numpy(), rows[success].to_numpy()
+        own = failed & ~rows["_tw_ctx"].to_numpy()
+        due = (time + within) * 1000
+        ends = np.unique(place[own & (due > done) & (due <= wm)])
+        lo, hi = np.searchsorted(place, ends), np.searchsorted(place, ends + within)
+        failures, successes = (np.r_[0, np.cumsum(flag)] for flag in (failed, passed))
+        count = failures[hi] - failures[lo]
+        hit = (count >= n) & (successes[hi] == successes[lo])
+        if hit.any():
+            t0 = ends[hit] % width + start
+            yield pd.DataFrame(
+                {
+                    key: np.asarray(names, dtype=object)[ends[hit] // width],
+                    "first_fail_time": pd.to_datetime(t0, unit="s", utc=True),
+                    "alert_time": pd.to_datetime(t0 + within, unit="s", utc=True),
+                    "failures": count[hit].astype("int64"),
+                }
+            )
+        kept = due > wm
+        if not kept.any():
+            state.remove()
+            return
+        state.update((*_stored(rows[kept]), int(max(wm, done))))
+        pending = due[kept & own]
+        state.setTimeoutTimestamp(int(pending.min() if len(pending) else due.max()))
 
-    keyed = _bucketed(
-        df.withWatermark(t, delay).select(key, t, t_seconds, failure, success), t_seconds, block_seconds, within, "after"
-    )
-    return keyed.groupBy(key, "_tw_bucket").applyInPandasWithState(
+    cols = [key, t, t_seconds, failure, success]
+    grouped = _grouped(df.withWatermark(t, delay).select(*cols), key, t_seconds, block_seconds, within, "after", key_groups)
+    return grouped.groupBy("_tw_group", "_tw_bucket").applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout
     )

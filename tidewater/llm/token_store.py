@@ -123,11 +123,11 @@ def write_token_store(
     totals.withColumn("shard_offset", F.coalesce(F.sum("shard_tokens").over(before), F.lit(0))).write.parquet(f"{folder}/shards")
 
 
-def read_token_store(spark: SparkSession, folder: str, which: Column | None = None) -> DataFrame:
+def read_token_store(spark: SparkSession, folder: str, which: Column | str | None = None) -> DataFrame:
     """Documents of a store: ``doc_id``, ``start``, ``n_tokens`` and ``ids``.
 
-    ``start`` counts the ids of all documents before. ``which`` is a condition on ``doc_id``
-    values ``first_doc_id`` and ``last_doc_id`` of blocks, to skip blocks that can't hold what
+    ``start`` counts the ids of all documents before. ``which`` is a condition on the
+    ``first_doc_id`` and ``last_doc_id`` of blocks, to skip blocks that can't hold what
     is looked for. Raises if a block was written with another dictionary than the store's.
     """
     head = spark.read.parquet(f"{folder}/dictionary").first()

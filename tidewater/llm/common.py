@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.session import shared_dir
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of tokenizer file ``name`` in ``folder``, by default the folder TOKENIZER_DIR names."""
@@ -35,3 +37,12 @@ def unused_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder, from where a lost executor's part can be read again."""
+    context = df.sparkSession.sparkContext
+    folder = shared_dir(df.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return df.checkpoint()

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.common import cut_lineage
+
 
 def _to_minimum(edges: DataFrame) -> DataFrame:
     """``edges`` (u, v) with ``m``, the smallest of u and its neighbours."""
@@ -33,10 +35,10 @@ def connected_components(edges: DataFrame, rounds: int = 100) -> DataFrame:
     many links is no group of its own. Every round is cut off with a checkpoint. Raises if
     ``rounds`` don't suffice; they grow with the logarithm of the largest component.
     """
-    edges = edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
+    edges = edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().transform(cut_lineage)
     mark = None
     for _ in range(rounds):
-        edges = small_star(large_star(edges)).checkpoint()
+        edges = small_star(large_star(edges)).transform(cut_lineage)
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
         if now == mark:
             roots = edges.select("v").distinct().select(F.col("v").alias("node"), F.col("v").alias("component"))

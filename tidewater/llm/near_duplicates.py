@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.common import cut_lineage
 from tidewater.llm.components import connected_components
 from tidewater.llm.word_hashes import as_bytes, hash_words, run_hashes, word_spans
 
@@ -141,15 +142,16 @@ def _alike_sets(percent: int) -> Callable[[list[bytes]], np.ndarray]:
     return alike
 
 
-def _in_blocks(members: DataFrame, payload: str, alike: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
+def _in_blocks(members: DataFrame, attach: Callable[[DataFrame], DataFrame], alike: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
     """Compare all members of each ``bucket``; rows ``cluster, root, node`` for members with a partner.
 
-    ``members`` has ``bucket, node, n_shingles`` and the payload to compare.
+    ``members`` has ``bucket, node, n_shingles``. ``attach`` turns rows ``pair, node`` into
+    ``pair, node`` and what ``alike`` compares, so that this is moved but once.
     """
     size = members.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles")).where("n > 1")
     blocks = F.ceil(F.greatest(F.col("n") / _BLOCK_MEMBERS, F.col("shingles") / _BLOCK_SHINGLES)).cast("int")
     dealt = members.join(size.select("bucket", blocks.alias("blocks")), "bucket").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    met = dealt.select(F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"), "bucket", "own", "node", payload)
+    met = dealt.select(F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"), "bucket", "own", "node")
     pair = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +170,7 @@ def _in_blocks(members: DataFrame, payload: str, alike: Callable[[list[bytes]],
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], ["cluster", "root", "node"])
 
-    rows = met.select(pair.alias("pair"), "node", payload).repartition("pair").sortWithinPartitions("pair", "node")
+    rows = attach(met.select(pair.alias("pair"), "node")).repartition("pair").sortWithinPartitions("pair", "node")
     return rows.mapInArrow(compare, "cluster bigint, root bigint, node bigint").distinct()
 
 
@@ -183,27 +185,29 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     columns are ignored. An empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    sketches = texts.mapInArrow(_sketch, "doc_id bigint, n_shingles bigint, set_id binary, signature binary, bands array<bigint>").checkpoint()
+    sketches = texts.mapInArrow(_sketch, "doc_id bigint, n_shingles bigint, set_id binary, signature binary, bands array<bigint>").transform(cut_lineage)
     # equal sets have equal sketches, so any row of a class can stand for it
     same = [F.first(c).alias(c) for c in ("n_shingles", "signature", "bands")]
     first = sketches.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("node"), *same)
     keyed = first.select(F.explode("bands").alias("bucket"), "node")
     shared = keyed.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("who")).where("n > 1")
     once = shared.groupBy("n", "who").agg(F.min("bucket").alias("bucket")).select("bucket")  # bands often gather the same members
-    candidates = keyed.join(once, "bucket").join(first.select("node", "n_shingles", "signature"), "node").checkpoint()
-    likely = _in_blocks(candidates, "signature", _alike_signatures).select(F.col("cluster").alias("bucket"), "node").distinct().checkpoint()
+    sizes = first.select("node", "n_shingles")
+    candidates = keyed.join(once, "bucket").join(sizes, "node").transform(cut_lineage)
+    signatures = first.select("node", "signature")
+    likely = _in_blocks(candidates, lambda met: met.join(signatures, "node").select("pair", "node", "signature"), _alike_signatures)
+    clusters = likely.select(F.col("cluster").alias("bucket"), "node").distinct().join(sizes, "node").transform(cut_lineage)
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(t.as_py()) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                ["node", "n_shingles", "shingles"],
-            )
-
-    asked = texts.join(likely.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    sets = asked.mapInArrow(full_sets, "node bigint, n_shingles bigint, shingles binary")
-    links = _in_blocks(likely.join(sets, "node"), "shingles", _alike_sets(percent))
+            sets = [shingle_set(t.as_py()).tobytes() for t in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sets, pa.binary())], ["pair", "node", "shingles"])
+
+    def with_sets(met: DataFrame) -> DataFrame:
+        asked = texts.join(met, texts.doc_id == met.node).select("pair", "node", "text")
+        return asked.mapInArrow(full_sets, "pair bigint, node bigint, shingles binary")
+
+    links = _in_blocks(clusters, with_sets, _alike_sets(percent))
     components = connected_components(links.select(F.col("node").alias("u"), F.col("root").alias("v")))
     classes = first.select("set_id", "node").join(components, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))
     component = F.when(F.col("set_id").isNull() | F.col("doc_id").isNull(), F.col("doc_id")).otherwise(F.col("component"))

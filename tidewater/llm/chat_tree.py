@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.byte_bpe import load_encoder
+from tidewater.llm.common import cut_lineage
 
 OPEN, BODY, CLOSE = "<s>", "[INST]", "</s>"
 _MARK = regex.compile(r"(?<=[<\[])(\\*)(?=/?(?:s>|INST\]))")
@@ -197,5 +198,5 @@ def format_chats(turns: DataFrame, tokenizer: str, max_tokens: int = 16384) -> D
     and text; repeated rows are repeated turns. An empty table gives no rows.
     """
     told = chats(turns)
-    sequences = chat_sequences(told, tokenizer, max_tokens).checkpoint()
+    sequences = chat_sequences(told, tokenizer, max_tokens).transform(cut_lineage)
     return told.select("conv_id", "chat").join(read_chats(sequences, tokenizer), "chat").drop("chat")

@@ -15,6 +15,8 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.common import cut_lineage
+
 _SPACES = " \t\n\x0b\f\r"
 _WORD = r"[^\x20\x09-\x0D]"
 SYMBOLS = "#*$%&|<>"
@@ -123,14 +125,14 @@ def reject_outliers(
     """
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     stats = text_statistics(docs.select("doc_id", "text", *strata)).select("doc_id", *strata, *counts)
-    stats = stats.withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))).checkpoint()
+    stats = stats.withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))).transform(cut_lineage)
     usable = stats.where("not base_failed").withColumns({f"x_{i}": F.expr(rule) for i, (rule, _) in enumerate(STATISTICS.values())})
     estimate = _estimate(usable, strata)
     for _ in range(steps):
         measured = _distances(usable, estimate, strata)
         edge = measured.groupBy(*strata).agg(F.percentile_approx("d2", core, 1000).alias("edge"))
         inside = measured.join(edge.select(*[F.col(s).alias(f"_{s}") for s in strata], "edge"), [F.col(s).eqNullSafe(F.col(f"_{s}")) for s in strata])
-        estimate = _estimate(inside.where("d2 <= edge"), strata, 1 / core).checkpoint()
+        estimate = _estimate(inside.where("d2 <= edge"), strata, 1 / core).transform(cut_lineage)
     judged = _distances(usable, estimate, strata).select("doc_id", *counts, "base_failed", F.sqrt("d2").alias("distance"), (F.col("d2") <= limit).alias("kept"))
     failed = stats.where("base_failed").select("doc_id", *counts, "base_failed", F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept"))
     return judged.unionByName(failed)

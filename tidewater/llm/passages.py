@@ -25,7 +25,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import unused_name
+from tidewater.llm.common import cut_lineage, unused_name
 from tidewater.llm.word_hashes import as_bytes, hash_words, mix, run_hashes, word_spans
 
 SEED_WORDS, WINDOW = 5, 16
@@ -232,7 +232,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_equal: float = 0
         (F.col("end") + SEED_WORDS + MARGIN).alias("to"),
         F.greatest(F.col("other_start") - MARGIN, F.lit(0)).alias("other_from"),
         (F.col("other_end") + SEED_WORDS + MARGIN).alias("other_to"),
-    ).checkpoint()
+    ).transform(cut_lineage)
     asked = (
         chains.select(F.col("doc_id").alias("id"), "from", "to")
         .unionByName(chains.select(F.col("other_id").alias("id"), F.col("other_from").alias("from"), F.col("other_to").alias("to")))
@@ -240,7 +240,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_equal: float = 0
         .groupBy("id", F.expr("`from` div 256"))  # a much copied document is asked for many ranges
         .agg(F.collect_list(F.struct("from", "to")).alias("ranges"))
     )
-    words = texts.join(asked, texts.doc_id == asked.id).select("id", "text", "ranges").mapInArrow(_slices, "id bigint, from bigint, to bigint, words binary").checkpoint()
+    words = texts.join(asked, texts.doc_id == asked.id).select("id", "text", "ranges").mapInArrow(_slices, "id bigint, from bigint, to bigint, words binary").transform(cut_lineage)
     own = words.select(F.col("id").alias("doc_id"), "from", "to", "words")
     other = words.select(F.col("id").alias("other_id"), F.col("from").alias("other_from"), F.col("to").alias("other_to"), F.col("words").alias("other_words"))
     aligned = chains.join(own, ["doc_id", "from", "to"]).join(other, ["other_id", "other_from", "other_to"]).mapInArrow(_align, f"{longs}, equal_words bigint")

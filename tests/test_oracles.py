@@ -7,7 +7,7 @@ import os
 import pytest
 
 from helpers import assert_same, duck, rows
-from tidewater.plans import cdc, csv, logins, names, sensors, topics
+from tidewater.plans import archive, cdc, csv, logins, names, sensors, topics
 
 CASES = [
     (csv.csv_tumble_minute_sum, csv.CSV_TUMBLE_MINUTE_SUM_SQL),
@@ -53,6 +53,10 @@ CASES = [
     (cdc.cdc_start_position, cdc.CDC_START_POSITION_SQL),
     (cdc.topic_name_parts, cdc.TOPIC_NAME_PARTS_SQL),
     (cdc.cdc_current_state, cdc.CDC_CURRENT_STATE_SQL),
+    (cdc.student_history, cdc.STUDENT_HISTORY_SQL),
+    (logins.login_fail_address_days, logins.LOGIN_FAIL_ADDRESS_DAYS_SQL),
+    (sensors.reading_time_quarantine, sensors.READING_TIME_QUARANTINE_SQL),
+    (archive.sensor_archive, archive.SENSOR_ARCHIVE_SQL),
 ]
 
 

@@ -203,29 +203,35 @@ def row_history(snapshot: DataFrame, changes: DataFrame, topic: str, key: str =
     return spans.where("_tw_opens").select("_tw_row.*", "version", "valid_from", "valid_to")
 
 
+def last_changes(snapshot: DataFrame, changes: DataFrame, topic: str, key: str = "id") -> DataFrame:
+    """The last change per key among events of ``topic``: the key, ``place`` (partition, offset) and ``change``.
+
+    ``change`` holds whether the row was deleted, and its after-image with the snapshot's columns.
+    """
+    events = parse_events(changes.where((F.col("topic") == topic) & F.col("value").isNotNull())).where(
+        F.col("op").isin("c", "u", "r", "d")
+    )
+    placed = events.select(
+        key_field(key).cast(snapshot.schema[key].dataType).alias(key),
+        F.struct(F.col("partition").cast("bigint").alias("p"), F.col("offset").alias("o")).alias("place"),
+        F.struct((F.col("op") == "d").alias("deleted"), F.struct(*_images(snapshot)).alias("row")).alias("change"),
+    )
+    return placed.groupBy(key).agg(F.max("place").alias("place"), F.max_by("change", "place").alias("change"))
+
+
+def apply_changes(snapshot: DataFrame, last: DataFrame, key: str = "id") -> DataFrame:
+    """A table after the ``last`` change of each key: snapshot rows stay where no event touched their key."""
+    untouched = snapshot.join(last.select(key), on=key, how="left_anti").select(*snapshot.columns)
+    return untouched.unionByName(last.where(~F.col("change.deleted")).select("change.row.*"))
+
+
 def current_state(snapshot: DataFrame, changes: DataFrame, topic: str, key: str = "id") -> DataFrame:
     """Contents of a table after applying its change events to a snapshot.
 
     Events of ``topic`` with a value are applied per key in ``(partition, offset)`` order:
     create, update and read set the row to the after-image, delete removes it, so the last
-    event per key decides. That event is found with one partially aggregated ``max_by`` over
-    the events only; snapshot rows survive where no event touched their key (an anti join),
-    so the snapshot is shuffled once and never aggregated. A replayed event changes nothing.
+    event per key decides. It is found with one partial aggregation over the events; the snapshot
+    is shuffled once and never aggregated. A replayed event changes nothing.
     Times in images are epoch ms and come back as timestamps.
     """
-    fields = snapshot.schema.fields
-    events = parse_events(changes.where((F.col("topic") == topic) & F.col("value").isNotNull())).where(
-        F.col("op").isin("c", "u", "r", "d")
-    )
-    last = (
-        events.select(
-            key_field(key).cast(snapshot.schema[key].dataType).alias(key),
-            F.struct(F.col("partition").cast("bigint").alias("p"), F.col("offset").alias("o")).alias("_tw_order"),
-            F.struct((F.col("op") == "d").alias("deleted"), F.struct(*_images(snapshot)).alias("row")).alias("_tw_change"),
-        )
-        .groupBy(key)
-        .agg(F.max_by("_tw_change", "_tw_order").alias("_tw_last"))
-    )
-    changed = last.where(~F.col("_tw_last.deleted")).select("_tw_last.row.*")
-    untouched = snapshot.join(last.select(key), on=key, how="left_anti")
-    return untouched.select(*[f.name for f in fields]).unionByName(changed)
+    return apply_changes(snapshot, last_changes(snapshot, changes, topic, key), key)

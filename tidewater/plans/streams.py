@@ -20,11 +20,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidewater.functions.time import epoch_ms_to_event_time, epoch_ms_to_second_time, representable_seconds
 from tidewater.functions.util import floor_div
-from tidewater.operators.cdc import flatten
+from tidewater.operators.cdc import apply_changes, flatten, last_changes
 from tidewater.operators.patterns import FAIL, SUCCESS, login_events
 from tidewater.operators.windows import tumble_sum
 from tidewater.plans.names import person_records, student_records, with_bucket, with_hour_label
-from tidewater.plans.topics import relay_rows, sensor_rows_by_event_day, tag_with_partition, text_records
+from tidewater.plans.topics import (
+    SENSOR_TOPIC,
+    relay_rows,
+    relayed_once,
+    sensor_rows_by_event_day,
+    source_key,
+    tag_with_partition,
+    text_records,
+)
 from tidewater.sources.csv_lines import read_sensor_files, with_second_time
 from tidewater.sources.tables import stream_table
 from tidewater.sources.topics import TOPIC_SCHEMA, decode_sensor_json, drop_redeliveries, read_topic
@@ -314,7 +322,7 @@ def run_filtered_relay(
     """
     rows = relay_rows(topic_stream(spark, landing, files_per_batch), sensor, within=dedup_within)
     msgs = rows.select(
-        F.format_string("%d:%d", "src_partition", "src_offset").cast("binary").alias("key"),
+        source_key(F.lit(SENSOR_TOPIC), "src_partition", "src_offset").alias("key"),
         F.to_json(F.struct("src_partition", "src_offset", "id", "ts", "vc")).alias("value"),
     )
     return _start(_publish(msgs, "sensor_relay", sink_topic, checkpoint), interval)
@@ -332,7 +340,7 @@ def run_partition_tag_relay(
     """Relay text messages with each value tagged by its source partition."""
     rows = tag_with_partition(topic_stream(spark, landing, files_per_batch), dedup_within)
     msgs = rows.select(
-        F.format_string("%d:%d", "src_partition", "src_offset").cast("binary").alias("key"),
+        source_key("src_topic", "src_partition", "src_offset").alias("key"),
         F.col("value"),
         "src_partition",
         "src_offset",
@@ -340,6 +348,52 @@ def run_partition_tag_relay(
     return _start(_publish(msgs, "names_tagged", sink_topic, checkpoint), interval)
 
 
+def run_relayed_reader(
+    spark: SparkSession,
+    landing: "str | Broker",
+    sink: str,
+    checkpoint: str,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+    dedup_within: str | None = None,
+):
+    """Consume a relay's topic so that each source message counts once, even if it was written again."""
+    rows = relayed_once(topic_stream(spark, landing, files_per_batch), dedup_within)
+    return _start(file_sink(rows, sink, checkpoint, partition_by=()), interval)
+
+
+def run_table_changes(
+    spark: SparkSession,
+    landing: "str | Broker",
+    snapshot: DataFrame,
+    topic: str,
+    log: str,
+    checkpoint: str,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+):
+    """Keep the last change of every row of a table up to date from its change events.
+
+    Each micro-batch merges its events to one change per row and stores them under
+    ``log/batch_id=<n>``, which a replay overwrites; :func:`read_table_state` applies them.
+    """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        last_changes(snapshot, batch, topic).write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+
+    stream = topic_stream(spark, landing, files_per_batch)
+    return _start(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), interval)
+
+
+def read_table_state(spark: SparkSession, snapshot: DataFrame, log: str, key: str = "id") -> DataFrame:
+    """The table's current contents: the snapshot with each row's last stored change.
+
+    An event that came again, in whatever micro-batch, has its old place and changes nothing.
+    """
+    last = spark.read.parquet(log).groupBy(key).agg(F.max_by("change", "place").alias("change"))
+    return apply_changes(snapshot, last, key)
+
+
 def run_event_day_table(
     spark: SparkSession,
     landing: str,

@@ -158,16 +158,17 @@ def with_parsed_json(frame: DataFrame, source: str = "value", name: str = "_tw_v
     The parser stops at the end of the first value. So the text is parsed as the first element
     of an array that ends with its checksum: with more text behind the value, the checksum isn't
     the second element. Invalid UTF-8 is no JSON, and neither is an object that names a field
-    twice. The parse sits in a one-element ``explode``, so the optimizer cannot copy it into
-    every filter and field extraction that uses it: each message is parsed once.
+    twice. The parse and its result each sit in a one-element ``explode``, so the optimizer cannot
+    copy them into every filter and field extraction: each message is parsed once.
     """
     text = F.col(source).cast("string")
     mark = F.xxhash64(source)
     wrapped = F.when(F.is_valid_utf8(text), F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))))
-    pair = frame.select("*", F.explode(F.array(wrapped)).alias(name))
-    whole = F.try_variant_get(name, "$[1]", "bigint") == mark
-    alone = F.try_variant_get(name, "$[2]", "variant").isNull()
-    return pair.withColumn(name, F.when(whole & alone, F.try_variant_get(name, "$[0]", "variant")))
+    pair = frame.select("*", F.explode(F.array(wrapped)).alias("_tw_pair"))
+    whole = F.try_variant_get("_tw_pair", "$[1]", "bigint") == mark
+    alone = F.try_variant_get("_tw_pair", "$[2]", "variant").isNull()
+    value = F.when(whole & alone, F.try_variant_get("_tw_pair", "$[0]", "variant"))
+    return pair.select("*", F.explode(F.array(value)).alias(name)).drop("_tw_pair")
 
 
 def _kind(path: str) -> Column:

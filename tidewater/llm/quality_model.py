@@ -68,11 +68,11 @@ def train(
     texts: list[str],
     labels: np.ndarray,
     *,
-    width: int = 12,
+    width: int = 16,
     stride: int = 4,
     dims: int = 6,
-    filters: int = 24,
-    epochs: int = 6,
+    filters: int = 32,
+    epochs: int = 12,
     rate: float = 0.01,
     batch: int = 16,
     seed: int = 7,

@@ -195,7 +195,11 @@ def row_history(snapshot: DataFrame, changes: DataFrame, topic: str, key: str =
         epoch_ms_to_event_time(F.expr("try_variant_get(_ev, '$.source.ts_ms', 'bigint')")).alias("valid_from"),
     )
     first = snapshot.select(
-        F.col(key).alias("_tw_key"), F.struct(*names).alias("_tw_row"), F.lit(-1).cast("bigint").alias("_tw_order"), F.lit(True).alias("_tw_opens"), F.col(since).alias("valid_from")
+        F.col(key).alias("_tw_key"),
+        F.struct(*names).alias("_tw_row"),
+        F.lit(-1).cast("bigint").alias("_tw_order"),
+        F.lit(True).alias("_tw_opens"),
+        F.col(since).alias("valid_from"),
     )
     order = Window.partitionBy("_tw_key").orderBy("_tw_order")
     version = F.sum(F.col("_tw_opens").cast("bigint")).over(order.rowsBetween(Window.unboundedPreceding, 0))

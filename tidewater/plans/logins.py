@@ -97,8 +97,11 @@ def login_fail_address_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events = login_events(logins(spark, data_dir)).where(F.col("ip").isNotNull() & F.col("t").between(YEAR_1, YEAR_9999_END))
     failed, entered = F.col("flag") == FAIL, F.col("flag") == SUCCESS
-    accounts = events.groupBy("ip", F.date_add(F.lit("1970-01-01").cast("date"), floor_div("t", 86_400).cast("int")).alias("day"), "userId").agg(
-        F.count(F.when(failed, 1)).alias("failures"), F.min(F.when(failed, F.col("t"))).alias("first_failure"), F.max(F.when(entered, F.col("t"))).alias("last_success")
+    day = F.date_add(F.lit("1970-01-01").cast("date"), floor_div("t", 86_400).cast("int"))
+    accounts = events.groupBy("ip", day.alias("day"), "userId").agg(
+        F.count(F.when(failed, 1)).alias("failures"),
+        F.min(F.when(failed, F.col("t"))).alias("first_failure"),
+        F.max(F.when(entered, F.col("t"))).alias("last_success"),
     )
     return accounts.where("failures > 0").groupBy("ip", "day").agg(
         F.sum("failures").alias("failures"),

@@ -74,12 +74,20 @@ def peel(own: Column, other: Column, cells: int = CELLS, attempt: int = 0) -> Co
 
     def step(state: Column, _: Column) -> Column:
         pure = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (_check(c["key"]) == c["sum"]))
-        found = F.transform(F.array_distinct(pure), lambda c: F.struct(c["n"].alias("n"), c["key"].alias("key"), c["sum"].alias("sum"), *_placed(c["key"], cells, attempt)))
+        found = F.transform(
+            F.array_distinct(pure),
+            lambda c: F.struct(*[c[f].alias(f) for f in ("n", "key", "sum")], *_placed(c["key"], cells, attempt)),
+        )
 
         def take(found: Column) -> Column:
-            less = F.transform(state["cells"], lambda c, p: F.aggregate(found, c, lambda c, i: F.when(_hits(i, p), _changed(c, i, c["n"] - i["n"])).otherwise(c)))
-            side = {n: F.concat(state[name], F.transform(F.filter(found, lambda i: i["n"] == n), lambda i: i["key"])) for name, n in (("left", 1), ("right", -1))}
-            return F.when(F.size(found) == 0, state).otherwise(F.struct(less.alias("cells"), side[1].alias("left"), side[-1].alias("right")))
+            without = lambda c, i: _changed(c, i, c["n"] - i["n"])
+            less = F.transform(
+                state["cells"], lambda c, p: F.aggregate(found, c, lambda c, i: F.when(_hits(i, p), without(c, i)).otherwise(c))
+            )
+            keys = lambda n: F.transform(F.filter(found, lambda i: i["n"] == n), lambda i: i["key"])
+            left, right = F.concat(state["left"], keys(1)), F.concat(state["right"], keys(-1))
+            after = F.struct(less.alias("cells"), left.alias("left"), right.alias("right"))
+            return F.when(F.size(found) == 0, state).otherwise(after)
 
         return _bind(found, take)
 
@@ -107,7 +115,8 @@ def _peel_in_parts(own: Column, other: Column, attempt: int) -> Column:
 
 def as_text(cells: Column) -> Column:
     """A sketch as one string; equal digests give equal strings."""
-    parts = F.transform(cells, lambda c: F.concat(F.lpad(F.hex(c["n"]), 4, "0"), F.lpad(F.hex(c["key"]), 16, "0"), F.lpad(F.hex(c["sum"]), 16, "0").substr(9, 8)))
+    digits = lambda value, n: F.lpad(F.hex(value), n, "0")
+    parts = F.transform(cells, lambda c: F.concat(digits(c["n"], 4), digits(c["key"], 16), digits(c["sum"], 16).substr(9, 8)))
     return F.base64(F.unhex(F.array_join(parts, "")))
 
 

@@ -70,7 +70,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(shingles):
                 least = minima(shingles)
                 signature = (least >> np.uint64(48)).astype("<u2").tobytes()
-                rows.append((len(shingles), hashlib.md5(shingles.tobytes()).digest(), signature, band_keys(least).view(np.int64)))
+                name = hashlib.md5(shingles.tobytes()).digest()
+                rows.append((len(shingles), name, signature, band_keys(least).view(np.int64)))
             else:
                 rows.append((0, None, None, None))
         sizes, sets, signatures, bands = zip(*rows) if rows else [()] * 4

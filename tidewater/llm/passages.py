@@ -240,7 +240,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_equal: float = 0
         .groupBy("id", F.expr("`from` div 256"))  # a much copied document is asked for many ranges
         .agg(F.collect_list(F.struct("from", "to")).alias("ranges"))
     )
-    words = texts.join(asked, texts.doc_id == asked.id).select("id", "text", "ranges").mapInArrow(_slices, "id bigint, from bigint, to bigint, words binary").transform(cut_lineage)
+    wanted = texts.join(asked, texts.doc_id == asked.id).select("id", "text", "ranges")
+    words = wanted.mapInArrow(_slices, "id bigint, from bigint, to bigint, words binary").transform(cut_lineage)
     own = words.select(F.col("id").alias("doc_id"), "from", "to", "words")
     other = words.select(F.col("id").alias("other_id"), F.col("from").alias("other_from"), F.col("to").alias("other_to"), F.col("words").alias("other_words"))
     aligned = chains.join(own, ["doc_id", "from", "to"]).join(other, ["other_id", "other_from", "other_to"]).mapInArrow(_align, f"{longs}, equal_words bigint")
@@ -281,4 +282,6 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
             yield batch.set_column(at, "text", pa.array(texts, pa.string()))
 
     out = joined.mapInArrow(cut, joined.schema).where(F.col(found).isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).drop(found)
-    return out.withColumn("n_chars", F.when(F.col("text").isNotNull(), F.length("text")).cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
+    if "n_chars" in docs.columns:
+        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return out

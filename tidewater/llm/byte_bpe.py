@@ -36,5 +36,7 @@ def load_encoder(path: str) -> tiktoken.Encoding:
 
 def encode_document(encoder: tiktoken.Encoding, text: str | None, end_id: int) -> np.ndarray:
     """Ids of one whole text, then ``end_id``; a null text counts as empty."""
-    ids = encoder.encode_to_numpy(text or "", allowed_special="all")
+    text = text or ""
+    special = {mark for mark in encoder.special_tokens_set if mark in text}
+    ids = encoder.encode_to_numpy(text, allowed_special=special, disallowed_special=())
     return np.append(ids, np.uint32(end_id)).astype("<u4", copy=False)

@@ -7,8 +7,8 @@
 3. The matches of a document with one earlier document are chained: matches that advance in both,
    scored by the words they cover less a cost for gaps. A Fenwick tree gives each match its best
    predecessor.
-4. The words around each chain are fetched from both documents and aligned, which fixes where the
-   passage begins and ends and how many words agree.
+4. The words around each chain are fetched from both documents and aligned, which fixes where its
+   passages begin and end and how many words agree. Long differences part a chain into several.
 
 Places count words, from 0. Words and runs are those of ``word_hashes``.
 """
@@ -16,7 +16,7 @@ Places count words, from 0. Words and runs are those of ``word_hashes``.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -68,17 +68,17 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def best_chains(places: list[int], others: list[int]) -> list[tuple[int, int, int, int]]:
-    """Chains of matches ``(places[i], others[i])``, sorted by place: first and last match of each.
+def best_chains(places: list[int], others: list[int]) -> list[list[tuple[int, int]]]:
+    """Chains of matches ``(places[i], others[i])``, which are sorted by place.
 
     A chain rises in both texts. Each match adds the words of a seed and pays ``GAP_COST`` for
     every word passed in either text since its predecessor; it starts a chain of its own where
-    that is better. Of the chains that share a beginning, the best one is returned, if it has two
-    matches at least.
+    that is better. Chains are taken best first, each up to where it meets one taken before, so
+    that every match is in one chain at most. Those of a single match are left out.
     """
     ranks = sorted(set(others))
     tree: list[tuple[float, int]] = [(0.0, -1)] * (len(ranks) + 1)  # best score plus paid distance, up to a rank
-    root, score, length = [], [], []
+    earlier, score = [], []
     waiting: list[tuple[int, float, int]] = []  # matches at one place become predecessors of later places only
     for i, (place, other) in enumerate(zip(places, others)):
         if i and place != places[i - 1]:
@@ -95,27 +95,39 @@ def best_chains(places: list[int], others: list[int]) -> list[tuple[int, int, in
         paid = GAP_COST * (place + other)
         before = best[0] - paid if best[1] >= 0 else 0.0
         follows = before > 0
-        root.append(root[best[1]] if follows else i)
-        length.append(length[best[1]] + 1 if follows else 1)
+        earlier.append(best[1] if follows else -1)
         score.append(SEED_WORDS + (before if follows else 0.0))
         waiting.append((rank + 1, score[i] + paid, i))
-    ends: dict[int, int] = {}
-    for i, r in enumerate(root):
-        if length[i] > 1 and (r not in ends or score[i] > score[ends[r]]):
-            ends[r] = i
-    return [(places[r], others[r], places[e], others[e]) for r, e in ends.items()]
+    chains, taken = [], [False] * len(places)
+    for i in sorted(range(len(places)), key=lambda i: -score[i]):
+        chain = []
+        while i >= 0 and not taken[i]:
+            taken[i] = True
+            chain.append((places[i], others[i]))
+            i = earlier[i]
+        if len(chain) > 1:
+            chains.append(chain[::-1])
+    return chains
+
+
+def entries(chain: list[tuple[int, int]]) -> list[int]:
+    """Places, in both texts by turns, of the first match and of those behind a long gap."""
+    far = [m for before, m in pairwise(chain) if max(m[0] - before[0], m[1] - before[1]) > MAX_GAP]
+    return [place for match in (chain[0], *far) for place in match]
 
 
 def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chain the matches of each pair of documents, from rows sorted by pair and place."""
-    names = ["doc_id", "other_id", "start", "other_start", "end", "other_end"]
+    names = ["doc_id", "other_id", "start", "other_start", "end", "other_end", "entries"]
+    kinds = [pa.int64()] * 6 + [pa.list_(pa.int64())]
     held: list[np.ndarray] = []
 
     def chained(rows: np.ndarray) -> list[tuple]:
-        return [(rows[0, 0], rows[0, 1], *c) for c in best_chains(rows[:, 2].tolist(), rows[:, 3].tolist())] if len(rows) > 1 else []
+        found = best_chains(rows[:, 2].tolist(), rows[:, 3].tolist()) if len(rows) > 1 else []
+        return [(rows[0, 0], rows[0, 1], *c[0], *c[-1], entries(c)) for c in found]
 
     def ready(found: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)] or [pa.array([], pa.int64())] * 6, names)
+        return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds)], names)
 
     for batch in batches:
         rows = np.stack([c.to_numpy() for c in batch.columns], axis=1)
@@ -144,23 +156,28 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([o[i] for o in out], k) for i, k in enumerate(kinds)], ["id", "from", "to", "words"])
 
 
-def align(a: list[int], b: list[int], first: tuple[int, int], last: tuple[int, int]) -> tuple[int, int, int, int, int]:
-    """Begin and end of a passage in both texts, and its number of equal words.
+def align(a: list[int], b: list[int], starts: list[tuple[int, int]], last: int, min_equal: float) -> list[tuple[int, int, int, int, int]]:
+    """Passages of a chain: begin in both texts, end in both, and the number of equal words.
 
-    ``first`` and ``last`` are the places of a chain's outer matches in ``a`` and ``b``. Equal
-    words are followed from the first match in both directions, over short differences; up to the
-    last match, a difference may have up to ``MAX_GAP`` words in either text.
+    ``starts`` are places in ``a`` and ``b`` of the chain's first match and of those behind a long
+    gap, ``last`` is the place of its last match in ``a``. Equal words are followed from a start in
+    both directions, over short differences; up to the last match, a difference may have up to
+    ``MAX_GAP`` words in either text. Behind a longer one, the next start begins a passage of its
+    own. A passage goes on as long as the share ``min_equal`` of its words is equal.
     """
 
-    def follow(i: int, j: int, step: int) -> tuple[int, int, int]:
-        """How far equal words go on from (i, j), skipping up to two words if four equal ones follow."""
-        equal = 0
-        end = i, j
+    def follow(i: int, j: int, step: int, equal: int = 0, size: int = 0) -> tuple[int, int, int] | None:
+        """Farthest end from (i, j) of a passage that has ``equal`` of ``size`` words already.
+
+        Up to two differing words are skipped if four equal ones follow.
+        """
+        end, begin = None, i
         while 0 <= i < len(a) and 0 <= j < len(b):
             if a[i] == b[j]:
                 equal += 1
                 i, j = i + step, j + step
-                end = i, j
+                if equal >= min_equal * (size + abs(i - begin)):
+                    end = i, j, equal
                 continue
             for di, dj in ((1, 1), (1, 0), (0, 1), (2, 2)):
                 x, y = i + di * step, j + dj * step
@@ -170,35 +187,50 @@ def align(a: list[int], b: list[int], first: tuple[int, int], last: tuple[int, i
                     break
             else:
                 break
-        return *end, equal
+        return end
 
-    left, other_left, before = follow(first[0] - 1, first[1] - 1, -1)
-    right, other_right, after = follow(first[0], first[1], 1)
-    equal = before + after
+    found: list[tuple[int, int, int, int, int]] = []
     steps = range(MAX_GAP + 1)
-    while right < last[0]:  # a longer difference: go on behind it, at the nearest equal run
-        runs = {tuple(b[other_right + e : other_right + e + 4]): e for e in reversed(steps)}
-        gaps = [(d + e, d, e) for d in steps if (e := runs.get(tuple(a[right + d : right + d + 4]))) is not None]
-        if not gaps:
-            break
-        _, d, e = min(gaps)
-        right, other_right, more = follow(right + d, other_right + e, 1)
-        equal += more
-    return left + 1, other_left + 1, right, other_right, equal
-
-
-def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for i, j in starts:
+        if found and (i < found[-1][2] or j < found[-1][3]):
+            continue
+        while (ahead := follow(i, j, 1)) is not None:
+            right, other_right, equal = ahead
+            left, other_left, equal = follow(i - 1, j - 1, -1, equal, right - i) or (i - 1, j - 1, equal)
+            i = None
+            while right < last:  # a longer difference: go on behind it, at the nearest equal run
+                runs = {tuple(b[other_right + e : other_right + e + 4]): e for e in reversed(steps)}
+                gaps = [(d + e, d, e) for d in steps if (e := runs.get(tuple(a[right + d : right + d + 4]))) is not None]
+                if not gaps:
+                    break
+                _, d, e = min(gaps)
+                more = follow(right + d, other_right + e, 1, equal, right + d - left - 1)
+                if more is None:  # too much differs for one passage
+                    i, j = right + d, other_right + e
+                    break
+                right, other_right, equal = more
+            found.append((left + 1, other_left + 1, right, other_right, equal))
+            if i is None:
+                break
+    return found
+
+
+def _aligner(min_equal: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     names = ["doc_id", "other_id", "start", "other_start", "end", "other_end", "equal_words"]
-    for batch in batches:
-        out = []
-        for at in range(batch.num_rows):
-            r = batch.slice(at, 1).to_pylist()[0]
-            a, b = (np.frombuffer(r[side], "<u4").tolist() for side in ("words", "other_words"))
-            first = r["start"] - r["from"], r["other_start"] - r["other_from"]
-            last = r["end"] - r["from"], r["other_end"] - r["other_from"]
-            i, j, k, m, equal = align(a, b, first, last)
-            out.append((r["doc_id"], r["other_id"], i + r["from"], j + r["other_from"], k + r["from"], m + r["other_from"], equal))
-        yield pa.RecordBatch.from_arrays([pa.array([o[i] for o in out], pa.int64()) for i in range(len(names))], names)
+
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for at in range(batch.num_rows):
+                r = batch.slice(at, 1).to_pylist()[0]
+                a, b = (np.frombuffer(r[side], "<u4").tolist() for side in ("words", "other_words"))
+                own, other = r["from"], r["other_from"]
+                starts = [(i - own, j - other) for i, j in zip(r["entries"][::2], r["entries"][1::2])]
+                for i, j, k, m, equal in align(a, b, starts, r["end"] - own, min_equal):
+                    out.append((r["doc_id"], r["other_id"], i + own, j + other, k + own, m + other, equal))
+            yield pa.RecordBatch.from_arrays([pa.array([o[i] for o in out], pa.int64()) for i in range(len(names))], names)
+
+    return aligned
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, min_equal: float = 0.8) -> DataFrame:
@@ -226,7 +258,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_equal: float = 0
     )
     ordered = matches.repartition("doc_id", "other_id").sortWithinPartitions("doc_id", "other_id", "place", "other_place")
     longs = ", ".join(f"{n} bigint" for n in ("doc_id", "other_id", "start", "other_start", "end", "other_end"))
-    chains = ordered.mapInArrow(_chains, longs).select(
+    chains = ordered.mapInArrow(_chains, f"{longs}, entries array<bigint>").select(
         "*",
         F.greatest(F.col("start") - MARGIN, F.lit(0)).alias("from"),
         (F.col("end") + SEED_WORDS + MARGIN).alias("to"),
@@ -244,7 +276,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_equal: float = 0
     words = wanted.mapInArrow(_slices, "id bigint, from bigint, to bigint, words binary").transform(cut_lineage)
     own = words.select(F.col("id").alias("doc_id"), "from", "to", "words")
     other = words.select(F.col("id").alias("other_id"), F.col("from").alias("other_from"), F.col("to").alias("other_to"), F.col("words").alias("other_words"))
-    aligned = chains.join(own, ["doc_id", "from", "to"]).join(other, ["other_id", "other_from", "other_to"]).mapInArrow(_align, f"{longs}, equal_words bigint")
+    aligned = chains.join(own, ["doc_id", "from", "to"]).join(other, ["other_id", "other_from", "other_to"]).mapInArrow(_aligner(min_equal), f"{longs}, equal_words bigint")
     long_enough = (F.col("end") - F.col("start") >= min_words) & (F.col("equal_words") >= min_equal * (F.col("end") - F.col("start")))
     return aligned.where(long_enough).distinct()
 

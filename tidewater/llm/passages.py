@@ -2,12 +2,16 @@
 
 1. Seeds: of every few consecutive five-word runs of a document, the one with the smallest hash.
    Documents that share a long enough passage share seeds in it, wherever it lies.
-2. A seed found in several documents is matched with its place in the earliest of them, never
-   with all others, so matches grow with the text and not with a passage's popularity.
-3. The matches of a document with one earlier document are chained: matches that advance in both,
+2. A seed found in several documents is matched with its place in the earliest of them and in the
+   one before, never with all others, so matches grow with the text and not with a passage's
+   popularity.
+3. Seeds of one passage may lie in different earlier documents. So every run of ``min_words`` words
+   is matched as a whole, too, with the earliest document that has it: no exact repeat is lost.
+   Only runs that share a long seed are compared.
+4. The matches of a document with one earlier document are chained: matches that advance in both,
    scored by the words they cover less a cost for gaps. A Fenwick tree gives each match its best
    predecessor.
-4. The words around each chain are fetched from both documents and aligned, which fixes where its
+5. The words around each chain are fetched from both documents and aligned, which fixes where its
    passages begin and end and how many words agree. Long differences part a chain into several.
 
 Places count words, from 0. Words and runs are those of ``word_hashes``.
@@ -22,7 +26,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.common import cut_lineage, unused_name
@@ -116,6 +120,60 @@ def entries(chain: list[tuple[int, int]]) -> list[int]:
     return [place for match in (chain[0], *far) for place in match]
 
 
+def _run_maker(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Runs of ``min_words`` words, grouped by the smallest hash of the shorter runs in each.
+
+    Equal runs have equal smallest hashes, wherever they lie. A row has the hash, the place of the
+    first of its consecutive runs, and four bytes of each run's own hash.
+    """
+    part = max(1, min_words * 2 // 3)
+
+    def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                rows = batch.slice(start, 256)
+                seeds, places, runs, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [], []
+                for text in rows.column(1):
+                    data = as_bytes(text.as_py())
+                    words = hash_words(data, *word_spans(data))
+                    whole = run_hashes(words, min_words).astype("<u4")
+                    counts.append(0)
+                    if len(whole):
+                        shorter = run_hashes(words, part)
+                        least = sliding_window_view(shorter, min_words - part + 1).argmin(axis=1) + np.arange(len(whole))
+                        cuts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+                        seeds.append(shorter[least[cuts]]), places.append(cuts)
+                        runs += [r.tobytes() for r in np.split(whole, cuts[1:])]
+                        counts[-1] = len(cuts)
+                columns = [np.concatenate(seeds).view(np.int64), np.repeat(rows.column(0).to_numpy(), counts), np.concatenate(places)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(runs, pa.binary())], ["seed", "doc_id", "place", "runs"])
+
+    return made
+
+
+def _run_matcher(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Match each run with the earliest document that has it, from rows sorted by seed, document and place."""
+    steps = [*range(0, min_words - SEED_WORDS, 3 * SEED_WORDS), max(0, min_words - SEED_WORDS)]
+
+    def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seed, first = None, {}
+        for batch in batches:
+            out: list[tuple[int, int, int, int]] = []
+            for key, doc_id, place, runs in zip(*(c.to_pylist() for c in batch.columns)):
+                if key != seed:
+                    seed, first = key, {}
+                last = None
+                for at, run in enumerate(np.frombuffer(runs, "<u4").tolist(), place):
+                    other_id, other = first.setdefault(run, (doc_id, at))
+                    if other_id != doc_id and last != (other_id, other - at):
+                        last = other_id, other - at
+                        out += [(doc_id, other_id, at + step, other + step) for step in steps]
+            names = ["doc_id", "other_id", "place", "other_place"]
+            yield pa.RecordBatch.from_arrays([pa.array([o[i] for o in out], pa.int64()) for i in range(4)], names)
+
+    return matched
+
+
 def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chain the matches of each pair of documents, from rows sorted by pair and place."""
     names = ["doc_id", "other_id", "start", "other_start", "end", "other_end", "entries"]
@@ -240,7 +298,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_equal: float = 0
     ``doc_id``, from ``other_start`` up to ``other_end``. A passage has at least ``min_words``
     words, of which the share ``min_equal`` is equal in order (``equal_words``). The earliest
     document of a repeated passage is in no row's ``doc_id``. A passage whose parts stem from
-    several earlier documents gives a row for each part that is long enough by itself.
+    several earlier documents gives a row for each part that is long enough by itself. A passage
+    within another one of the same document gives no row of its own.
 
     Null and empty texts, texts of fewer than five words and rows with a null ``doc_id`` give no
     rows. ``doc_id`` should be unique: rows that repeat one are never compared with each other.
@@ -248,14 +307,23 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_equal: float = 0
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     seeds = texts.mapInArrow(_seeds, "seed bigint, doc_id bigint, place int")
-    anchors = seeds.groupBy("seed").agg(
-        F.min("doc_id").alias("other_id"), F.min_by("place", "doc_id").alias("other_place"), F.max("doc_id").alias("last_id")
+    holders = Window.partitionBy("seed").orderBy("doc_id", "place")
+    linked = seeds.select(
+        "*",
+        F.first(F.struct("doc_id", "place")).over(holders).alias("first"),
+        F.lag(F.struct("doc_id", "place")).over(holders).alias("before"),
     )
-    matches = (
-        seeds.join(anchors.where("last_id > other_id").drop("last_id"), "seed")
+    near = (
+        linked.where("doc_id > first.doc_id")
+        .select("doc_id", "place", F.explode(F.array_distinct(F.array("first", "before"))).alias("other"))
+        .select("doc_id", F.col("other.doc_id").alias("other_id"), F.col("place").cast("bigint"), F.col("other.place").cast("bigint").alias("other_place"))
         .where("doc_id > other_id")
-        .select("doc_id", "other_id", F.col("place").cast("bigint").alias("place"), F.col("other_place").cast("bigint").alias("other_place"))
     )
+    runs = texts.mapInArrow(_run_maker(min_words), "seed bigint, doc_id bigint, place bigint, runs binary")
+    inside = Window.partitionBy("seed").orderBy("doc_id", "place")
+    shared = runs.select("*", F.lag("seed").over(inside).alias("before"), F.lead("seed").over(inside).alias("after")).where("before is not null or after is not null")
+    whole = shared.select("seed", "doc_id", "place", "runs").mapInArrow(_run_matcher(min_words), "doc_id bigint, other_id bigint, place bigint, other_place bigint")
+    matches = near.unionByName(whole)
     ordered = matches.repartition("doc_id", "other_id").sortWithinPartitions("doc_id", "other_id", "place", "other_place")
     longs = ", ".join(f"{n} bigint" for n in ("doc_id", "other_id", "start", "other_start", "end", "other_end"))
     chains = ordered.mapInArrow(_chains, f"{longs}, entries array<bigint>").select(
@@ -278,7 +346,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_equal: float = 0
     other = words.select(F.col("id").alias("other_id"), F.col("from").alias("other_from"), F.col("to").alias("other_to"), F.col("words").alias("other_words"))
     aligned = chains.join(own, ["doc_id", "from", "to"]).join(other, ["other_id", "other_from", "other_to"]).mapInArrow(_aligner(min_equal), f"{longs}, equal_words bigint")
     long_enough = (F.col("end") - F.col("start") >= min_words) & (F.col("equal_words") >= min_equal * (F.col("end") - F.col("start")))
-    return aligned.where(long_enough).distinct()
+    # of passages within each other, the longest stays, and of equal ones that of the earliest document
+    wider = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "other_id", "other_start").rowsBetween(Window.unboundedPreceding, -1)
+    found = aligned.where(long_enough).withColumn("reached", F.max("end").over(wider))
+    return found.where("reached is null or reached < end").drop("reached")
 
 
 def without_words(text: str, spans: list[tuple[int, int]]) -> str:

@@ -4,7 +4,8 @@
    Documents that share a long enough passage share seeds in it, wherever it lies.
 2. A seed found in several documents is matched with its place in the earliest of them and in the
    one before, never with all others, so matches grow with the text and not with a passage's
-   popularity.
+   popularity. Where a document has a seed more often than the other, it goes through the other's
+   places again, so that each copy of a passage finds the one copy there.
 3. Seeds of one passage may lie in different earlier documents. So every run of ``min_words`` words
    is matched as a whole, too, with the earliest document that has it: no exact repeat is lost.
    Only runs that share a long seed are compared.
@@ -30,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.common import cut_lineage, unused_name
-from tidewater.llm.word_hashes import as_bytes, hash_words, mix, run_hashes, word_spans
+from tidewater.llm.word_hashes import as_bytes, hash_words, run_hashes, word_spans
 
 SEED_WORDS, WINDOW = 5, 16
 GAP_COST = 0.04
@@ -46,30 +47,22 @@ def pick_seeds(runs: np.ndarray) -> np.ndarray:
     return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
 
 
-def numbered(hashes: np.ndarray) -> np.ndarray:
-    """Hashes made distinct by how often each has come before, so that the n-th matches the n-th."""
-    order = np.argsort(hashes, kind="stable")
-    fresh = np.append(True, hashes[order][1:] != hashes[order][:-1])[: len(hashes)]
-    count = np.arange(len(hashes))
-    out = hashes.copy()
-    out[order] += mix((count - np.maximum.accumulate(np.where(fresh, count, 0))).astype(np.uint64))
-    return out
-
-
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["seed", "doc_id", "place"]
+    """One row per document and seed, with all places of the seed in order."""
     for batch in batches:
         for start in range(0, batch.num_rows, 256):
-            part, hashes, places, counts = batch.slice(start, 256), [], [], []
+            part, hashes, places, sizes, counts = batch.slice(start, 256), [], [], [], []
             for text in part.column(1):
                 data = as_bytes(text.as_py())
                 runs = run_hashes(hash_words(data, *word_spans(data)), SEED_WORDS)
                 at = pick_seeds(runs)
-                hashes.append(numbered(runs[at])), places.append(at), counts.append(len(at))
+                at = at[np.argsort(runs[at], kind="stable")]
+                fresh = np.flatnonzero(np.append(True, runs[at][1:] != runs[at][:-1])[: len(at)])
+                hashes.append(runs[at[fresh]]), places.append(at), sizes.append(np.diff(np.append(fresh, len(at)))), counts.append(len(fresh))
             owner = np.repeat(part.column(0).to_numpy(), counts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(hashes).view(np.int64)), pa.array(owner), pa.array(np.concatenate(places).astype(np.int32))], names
-            )
+            ends = np.cumsum(np.concatenate([[0], *sizes])).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(places).astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(hashes).view(np.int64)), pa.array(owner), lists], ["seed", "doc_id", "places"])
 
 
 def best_chains(places: list[int], others: list[int]) -> list[list[tuple[int, int]]]:
@@ -156,16 +149,23 @@ def _run_matcher(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     steps = [*range(0, min_words - SEED_WORDS, 3 * SEED_WORDS), max(0, min_words - SEED_WORDS)]
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seed, first = None, {}
+        seed, first, seen = None, {}, {}
         for batch in batches:
             out: list[tuple[int, int, int, int]] = []
             for key, doc_id, place, runs in zip(*(c.to_pylist() for c in batch.columns)):
                 if key != seed:
-                    seed, first = key, {}
+                    seed, first, seen = key, {}, {}
                 last = None
                 for at, run in enumerate(np.frombuffer(runs, "<u4").tolist(), place):
-                    other_id, other = first.setdefault(run, (doc_id, at))
-                    if other_id != doc_id and last != (other_id, other - at):
+                    other_id, others = first.setdefault(run, (doc_id, []))
+                    if other_id == doc_id:
+                        others.append(at)
+                        continue
+                    holder, n = seen.get(run, (doc_id, 0))
+                    n = n if holder == doc_id else 0
+                    seen[run] = doc_id, n + 1
+                    other = others[n % len(others)]
+                    if last != (other_id, other - at):
                         last = other_id, other - at
                         out += [(doc_id, other_id, at + step, other + step) for step in steps]
             names = ["doc_id", "other_id", "place", "other_place"]
@@ -306,18 +306,16 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_equal: float = 0
     Other columns are ignored. An empty table gives no rows.
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    seeds = texts.mapInArrow(_seeds, "seed bigint, doc_id bigint, place int")
-    holders = Window.partitionBy("seed").orderBy("doc_id", "place")
-    linked = seeds.select(
-        "*",
-        F.first(F.struct("doc_id", "place")).over(holders).alias("first"),
-        F.lag(F.struct("doc_id", "place")).over(holders).alias("before"),
-    )
+    seeds = texts.mapInArrow(_seeds, "seed bigint, doc_id bigint, places array<int>")
+    holders = Window.partitionBy("seed").orderBy("doc_id")
+    holder = F.struct("doc_id", "places")
+    linked = seeds.select("*", F.first(holder).over(holders).alias("first"), F.lag(holder).over(holders).alias("before"))
     near = (
         linked.where("doc_id > first.doc_id")
-        .select("doc_id", "place", F.explode(F.array_distinct(F.array("first", "before"))).alias("other"))
-        .select("doc_id", F.col("other.doc_id").alias("other_id"), F.col("place").cast("bigint"), F.col("other.place").cast("bigint").alias("other_place"))
-        .where("doc_id > other_id")
+        .select("doc_id", "places", F.explode(F.array_distinct(F.array("first", "before"))).alias("other"))
+        .where("doc_id > other.doc_id")
+        .select("doc_id", F.col("other.doc_id").alias("other_id"), F.col("other.places").alias("others"), F.posexplode("places").alias("n", "place"))
+        .select("doc_id", "other_id", F.col("place").cast("bigint"), F.expr("others[n % size(others)]").cast("bigint").alias("other_place"))
     )
     runs = texts.mapInArrow(_run_maker(min_words), "seed bigint, doc_id bigint, place bigint, runs binary")
     inside = Window.partitionBy("seed").orderBy("doc_id", "place")

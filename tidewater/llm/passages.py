@@ -1,6 +1,6 @@
 """Repeated passages across documents, exact or with small edits, by collinear chaining.
 
-1. Seeds: of every few consecutive five-word runs of a document, the one with the smallest hash.
+1. Seeds: of every few consecutive four-word runs of a document, the one with the smallest hash.
    Documents that share a long enough passage share seeds in it, wherever it lies.
 2. A seed found in several documents is matched with its place in the earliest of them and in the
    one before, never with all others, so matches grow with the text and not with a passage's
@@ -33,7 +33,8 @@ from pyspark.sql import functions as F
 from tidewater.llm.common import cut_lineage, unused_name
 from tidewater.llm.word_hashes import as_bytes, hash_words, run_hashes, word_spans
 
-SEED_WORDS, WINDOW = 5, 16
+#: Short and dense enough for passages of which every fifth word differs.
+SEED_WORDS, WINDOW = 4, 4
 GAP_COST = 0.04
 #: Words fetched on either side of a chain, and the longest run of differing words in a passage.
 MARGIN, MAX_GAP = 50, 10
@@ -71,7 +72,7 @@ def best_chains(places: list[int], others: list[int]) -> list[list[tuple[int, in
     A chain rises in both texts. Each match adds the words of a seed and pays ``GAP_COST`` for
     every word passed in either text since its predecessor; it starts a chain of its own where
     that is better. Chains are taken best first, each up to where it meets one taken before, so
-    that every match is in one chain at most. Those of a single match are left out.
+    that every match is in one chain at most. Those whose matches all overlap are left out.
     """
     ranks = sorted(set(others))
     tree: list[tuple[float, int]] = [(0.0, -1)] * (len(ranks) + 1)  # best score plus paid distance, up to a rank
@@ -102,7 +103,7 @@ def best_chains(places: list[int], others: list[int]) -> list[list[tuple[int, in
             taken[i] = True
             chain.append((places[i], others[i]))
             i = earlier[i]
-        if len(chain) > 1:
+        if chain and chain[0][0] - chain[-1][0] >= SEED_WORDS:
             chains.append(chain[::-1])
     return chains
 
@@ -144,62 +145,75 @@ def _run_maker(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     return made
 
 
-def _run_matcher(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _match_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Match each run with the earliest document that has it, from rows sorted by seed, document and place."""
-    steps = [*range(0, min_words - SEED_WORDS, 3 * SEED_WORDS), max(0, min_words - SEED_WORDS)]
+    seed, first, seen = None, {}, {}
+    for batch in batches:
+        out: list[tuple[int, int, int, int]] = []
+        for key, doc_id, place, runs in zip(*(c.to_pylist() for c in batch.columns)):
+            if key != seed:
+                seed, first, seen = key, {}, {}
+            last = None
+            for at, run in enumerate(np.frombuffer(runs, "<u4").tolist(), place):
+                other_id, others = first.setdefault(run, (doc_id, []))
+                if other_id == doc_id:
+                    others.append(at)
+                    continue
+                holder, n = seen.get(run, (doc_id, 0))
+                n = n if holder == doc_id else 0
+                seen[run] = doc_id, n + 1
+                other = others[n % len(others)]
+                if last != (other_id, other - at):
+                    last = other_id, other - at
+                    out.append((doc_id, other_id, at, other))
+        names = ["doc_id", "other_id", "place", "other_place"]
+        yield pa.RecordBatch.from_arrays([pa.array([o[i] for o in out], pa.int64()) for i in range(4)], names)
+
+
+def straight_chains(rows: np.ndarray, min_words: int) -> list[list[tuple[int, int]]]:
+    """Chains of equal runs ``(place, other)`` that overlap or touch and lie equally far apart in both texts."""
+    rows = rows[np.lexsort((rows[:, 0], rows[:, 1] - rows[:, 0]))]
+    step = np.diff(rows, axis=0)
+    parts = np.split(rows, np.flatnonzero((step[:, 0] != step[:, 1]) | (step[:, 0] > min_words)) + 1)
+    tail = min_words - SEED_WORDS
+    return [[(int(p[0, 0]), int(p[0, 1])), (int(p[-1, 0]) + tail, int(p[-1, 1]) + tail)] for p in parts if len(p)]
+
+
+def _chainer(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Chain the matches of each pair of documents, from rows sorted by pair and place.
+
+    The last column tells matches of whole runs from those of seeds.
+    """
+
+    def chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["doc_id", "other_id", "start", "other_start", "end", "other_end", "entries"]
+        kinds = [pa.int64()] * 6 + [pa.list_(pa.int64())]
+        held: list[np.ndarray] = []
+
+        def chained(rows: np.ndarray) -> list[tuple]:
+            whole, near = rows[rows[:, 4] == 1, 2:4], rows[rows[:, 4] == 0, 2:4]
+            found = best_chains(*near.T.tolist()) if len(near) > 1 else []
+            exact = straight_chains(whole, min_words)
+            return [(rows[0, 0], rows[0, 1], *c[0], *c[-1], at) for c, at in [*((c, entries(c)) for c in found), *((c, [*c[0]]) for c in exact)]]
+
+        def ready(found: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds)], names)
 
-    def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seed, first, seen = None, {}, {}
         for batch in batches:
-            out: list[tuple[int, int, int, int]] = []
-            for key, doc_id, place, runs in zip(*(c.to_pylist() for c in batch.columns)):
-                if key != seed:
-                    seed, first, seen = key, {}, {}
-                last = None
-                for at, run in enumerate(np.frombuffer(runs, "<u4").tolist(), place):
-                    other_id, others = first.setdefault(run, (doc_id, []))
-                    if other_id == doc_id:
-                        others.append(at)
-                        continue
-                    holder, n = seen.get(run, (doc_id, 0))
-                    n = n if holder == doc_id else 0
-                    seen[run] = doc_id, n + 1
-                    other = others[n % len(others)]
-                    if last != (other_id, other - at):
-                        last = other_id, other - at
-                        out += [(doc_id, other_id, at + step, other + step) for step in steps]
-            names = ["doc_id", "other_id", "place", "other_place"]
-            yield pa.RecordBatch.from_arrays([pa.array([o[i] for o in out], pa.int64()) for i in range(4)], names)
-
-    return matched
-
-
-def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chain the matches of each pair of documents, from rows sorted by pair and place."""
-    names = ["doc_id", "other_id", "start", "other_start", "end", "other_end", "entries"]
-    kinds = [pa.int64()] * 6 + [pa.list_(pa.int64())]
-    held: list[np.ndarray] = []
-
-    def chained(rows: np.ndarray) -> list[tuple]:
-        found = best_chains(rows[:, 2].tolist(), rows[:, 3].tolist()) if len(rows) > 1 else []
-        return [(rows[0, 0], rows[0, 1], *c[0], *c[-1], entries(c)) for c in found]
-
-    def ready(found: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds)], names)
+            rows = np.stack([c.to_numpy() for c in batch.columns], axis=1)
+            cuts = [0, *(np.flatnonzero((rows[1:, :2] != rows[:-1, :2]).any(axis=1)) + 1), len(rows)]
+            found: list[tuple] = []
+            for a, b in pairwise(cuts):
+                if held and b > a and (held[-1][-1, :2] != rows[a, :2]).any():
+                    found += chained(np.concatenate(held))
+                    held = []
+                if b > a:
+                    held.append(rows[a:b])
+            yield ready(found)
+        if held:
+            yield ready(chained(np.concatenate(held)))
 
-    for batch in batches:
-        rows = np.stack([c.to_numpy() for c in batch.columns], axis=1)
-        cuts = [0, *(np.flatnonzero((rows[1:, :2] != rows[:-1, :2]).any(axis=1)) + 1), len(rows)]
-        found: list[tuple] = []
-        for a, b in pairwise(cuts):
-            if held and b > a and (held[-1][-1, :2] != rows[a, :2]).any():
-                found += chained(np.concatenate(held))
-                held = []
-            if b > a:
-                held.append(rows[a:b])
-        yield ready(found)
-    if held:
-        yield ready(chained(np.concatenate(held)))
+    return chains
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -301,7 +315,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_equal: float = 0
     several earlier documents gives a row for each part that is long enough by itself. A passage
     within another one of the same document gives no row of its own.
 
-    Null and empty texts, texts of fewer than five words and rows with a null ``doc_id`` give no
+    Null and empty texts, texts of fewer than four words and rows with a null ``doc_id`` give no
     rows. ``doc_id`` should be unique: rows that repeat one are never compared with each other.
     Other columns are ignored. An empty table gives no rows.
     """
@@ -320,11 +334,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_equal: float = 0
     runs = texts.mapInArrow(_run_maker(min_words), "seed bigint, doc_id bigint, place bigint, runs binary")
     inside = Window.partitionBy("seed").orderBy("doc_id", "place")
     shared = runs.select("*", F.lag("seed").over(inside).alias("before"), F.lead("seed").over(inside).alias("after")).where("before is not null or after is not null")
-    whole = shared.select("seed", "doc_id", "place", "runs").mapInArrow(_run_matcher(min_words), "doc_id bigint, other_id bigint, place bigint, other_place bigint")
-    matches = near.unionByName(whole)
+    whole = shared.select("seed", "doc_id", "place", "runs").mapInArrow(_match_runs, "doc_id bigint, other_id bigint, place bigint, other_place bigint")
+    matches = near.withColumn("whole", F.lit(0).cast("bigint")).unionByName(whole.withColumn("whole", F.lit(1).cast("bigint")))
     ordered = matches.repartition("doc_id", "other_id").sortWithinPartitions("doc_id", "other_id", "place", "other_place")
     longs = ", ".join(f"{n} bigint" for n in ("doc_id", "other_id", "start", "other_start", "end", "other_end"))
-    chains = ordered.mapInArrow(_chains, f"{longs}, entries array<bigint>").select(
+    chains = ordered.mapInArrow(_chainer(min_words), f"{longs}, entries array<bigint>").select(
         "*",
         F.greatest(F.col("start") - MARGIN, F.lit(0)).alias("from"),
         (F.col("end") + SEED_WORDS + MARGIN).alias("to"),

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.llm import fingerprints
 from tidewater.llm.fingerprints import compare_texts, paragraph_digests, peel, sketch
 from tidewater.llm.outliers import reject_outliers, text_statistics
 
@@ -80,6 +81,17 @@ def test_fingerprints_tell_how_alike_texts_are(spark):
     assert not re.search("Python|Arrow|Pandas", compared._jdf.queryExecution().executedPlan().toString())
 
 
+def test_texts_are_compared_even_if_no_sketch_can_be_peeled(spark, monkeypatch):
+    stuck = F.lit(None).cast("struct<left:array<bigint>,right:array<bigint>>")
+    monkeypatch.setattr(fingerprints, "peel", lambda *_: stuck)
+    monkeypatch.setattr(fingerprints, "sketch", lambda digests, *_: sketch(digests))
+    lines = [f"line {i}" for i in range(90)]
+    frame = spark.createDataFrame([("\n".join(lines[:60]), "\n".join(lines[30:]))], "a string, b string")
+    found = compare_texts(frame, ["a", "b"], {"alike": ("a", "b")}).first()
+    assert found.alike == pytest.approx(1 / 3)
+    assert (len(found.alike_difference.left), len(found.alike_difference.right)) == (30, 30)
+
+
 def test_an_overfull_sketch_fails_rather_than_errs(spark):
     digests = spark.range(1).select(F.transform(F.sequence(F.lit(1), F.lit(500)), lambda i: F.xxhash64(i)).alias("many"), paragraph_digests_of_nothing().alias("none"))
     assert digests.select(peel(sketch(F.col("many")), sketch(F.col("none"))).alias("p")).first().p is None

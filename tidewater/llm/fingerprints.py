@@ -4,8 +4,9 @@ A sketch has three tables of cells. A digest is added to one cell of each table;
 many digests it has, and the exclusive or of them and of their checksums. Subtracting one text's
 sketch from another's cancels what they share. A cell with one digest left gives that digest away,
 which frees other cells in turn: peeling recovers the digests that only one text has. If it stops
-before all cells are empty, the sketches are taken anew with more cells. The likeness of two texts
-is the share of their paragraphs that both have.
+before all cells are empty, the digests are dealt to small parts that are peeled apart; those that
+still can't be peeled are compared digest by digest. The likeness of two texts is the share of
+their paragraphs that both have.
 
 A paragraph is a line with something other than white space. Everything is built from SQL
 functions and runs inside the JVM.
@@ -97,20 +98,26 @@ def peel(own: Column, other: Column, cells: int = CELLS, attempt: int = 0) -> Co
     return _bind(end, lambda e: F.when(done(e), F.struct(e["left"], e["right"])))
 
 
-def _peel_in_parts(own: Column, other: Column, attempt: int) -> Column:
-    """As ``peel``, from digests, with a sketch that grows with their number and with each attempt.
+def _peel_in_parts(own: Column, other: Column) -> Column:
+    """As ``peel``, from digests, with a sketch that grows with their number; it never fails.
 
     Digests are dealt to parts by hash, equal ones to the same part, and each part has its own
-    tables, so that a text of any length is peeled in small steps.
+    tables, so that a text of any length is peeled in small steps. A part that can't be peeled is
+    tried once more with larger tables, and then its digests are compared themselves.
     """
-    parts = F.ceil((F.size(own) + F.size(other)) * attempt / _PART).cast("int")
-    mine = lambda digests, part: F.filter(digests, lambda k: F.pmod(F.xxhash64(k, F.lit(-attempt)), parts) == part)
+    parts = F.ceil((F.size(own) + F.size(other)) / _PART).cast("int")
+    mine = lambda digests, part: F.filter(digests, lambda k: F.pmod(F.xxhash64(k, F.lit(-1)), parts) == part)
+
+    def difference(pair: Column) -> Column:
+        a, b = pair["own"], pair["other"]
+        tried = [peel(sketch(a, cells, n), sketch(b, cells, n), cells, n) for n, cells in ((1, CELLS), (2, 4 * CELLS))]
+        return F.coalesce(*tried, F.struct(F.array_except(a, b).alias("left"), F.array_except(b, a).alias("right")))
+
     peeled = F.transform(
         F.sequence(F.lit(0), F.greatest(parts - 1, F.lit(0))),
-        lambda p: peel(sketch(mine(own, p), attempt=attempt), sketch(mine(other, p), attempt=attempt), attempt=attempt),
+        lambda p: _bind(F.struct(mine(own, p).alias("own"), mine(other, p).alias("other")), difference),
     )
-    joined = lambda all_: F.struct(*[F.flatten(F.transform(all_, lambda d: d[side])).alias(side) for side in ("left", "right")])
-    return _bind(peeled, lambda all_: F.when(F.forall(all_, lambda d: d.isNotNull()), joined(all_)))
+    return _bind(peeled, lambda all_: F.struct(*[F.flatten(F.transform(all_, lambda d: d[side])).alias(side) for side in ("left", "right")]))
 
 
 def as_text(cells: Column) -> Column:
@@ -128,21 +135,16 @@ def compare_texts(frame: DataFrame, texts: Sequence[str], pairs: Mapping[str, tu
     ``name_difference`` with the digests that only ``a`` (``left``) and only ``b`` (``right``) has.
 
     Paragraphs count once however often a text repeats them. Null and empty texts have no
-    paragraphs and equal fingerprints; two texts without paragraphs have likeness 1. Sketches
-    that can't be peeled are retried larger four times; should all fail, the difference is null
-    and the likeness 0. Other columns and repeated rows are kept.
+    paragraphs and equal fingerprints; two texts without paragraphs have likeness 1. Difference and
+    likeness are exact for texts of any length. Other columns and repeated rows are kept.
     """
     out = frame.withColumns({f"_{t}_digests": paragraph_digests(t) for t in texts})
     out = out.withColumns({f"_{t}_sketch": sketch(F.col(f"_{t}_digests")) for t in texts})
     for name, (a, b) in pairs.items():
         own, other = F.col(f"_{a}_digests"), F.col(f"_{b}_digests")
-        larger = [_peel_in_parts(own, other, attempt) for attempt in range(1, 5)]
-        out = out.withColumn(f"{name}_difference", F.coalesce(peel(F.col(f"_{a}_sketch"), F.col(f"_{b}_sketch")), *larger))
+        out = out.withColumn(f"{name}_difference", F.coalesce(peel(F.col(f"_{a}_sketch"), F.col(f"_{b}_sketch")), _peel_in_parts(own, other)))
     total = {name: F.size(f"_{a}_digests") + F.size(f"_{b}_digests") for name, (a, b) in pairs.items()}
     apart = {name: F.size(F.col(f"{name}_difference")["left"]) + F.size(F.col(f"{name}_difference")["right"]) for name in pairs}
-    alike = {
-        name: F.when(total[name] == 0, 1.0).when(F.col(f"{name}_difference").isNull(), 0.0).otherwise((total[name] - apart[name]) / (total[name] + apart[name]))
-        for name in pairs
-    }
+    alike = {name: F.when(total[name] == 0, 1.0).otherwise((total[name] - apart[name]) / (total[name] + apart[name])) for name in pairs}
     out = out.withColumns({**alike, **{f"{t}_fingerprint": as_text(F.col(f"_{t}_sketch")) for t in texts}})
     return out.drop(*[f"_{t}_{part}" for t in texts for part in ("digests", "sketch")])

@@ -58,6 +58,13 @@ def test_outliers_go_and_usual_texts_stay(spark, texts):
     assert reject_outliers(docs.where("false")).count() == 0
 
 
+def test_junk_that_lies_together_does_not_pass_for_usual(spark):
+    rng = random.Random(12)
+    texts = [prose(rng, 100) for _ in range(700)] + [prose(rng, 100, "&&&") for _ in range(300)]  # junk made up for the test
+    docs = spark.createDataFrame([(i, t, "xx", None, "own") for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id for r in reject_outliers(docs).where("kept").collect()} == set(range(700))
+
+
 def paragraphs(text):
     return {x for x in (text or "").split("\n") if re.search(r"\S", x)}
 

@@ -32,6 +32,8 @@ STATISTICS: dict[str, tuple[str, float]] = {
     "repeated_words": ("sqrt(n_repeat_words / n_words)", 0.25),
 }
 _PRIOR_ROWS = 30
+#: Squared distance within which 97.5 % of normally distributed texts lie (chi-squared, four degrees).
+_USUAL = 11.14
 
 
 def _pairs_hashed(hashes: Column, step: int) -> Column:
@@ -94,7 +96,8 @@ def _estimate(rows: DataFrame, strata: Sequence[str], scale: Column | float = 1.
     for i, j in sorted(pairs, key=lambda p: (p[1], p[0])):
         rest = F.col(f"c_{i}_{j}") - sum((F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}") for k in range(j)), F.lit(0.0))
         found = found.withColumn(f"l_{i}_{j}", F.sqrt(rest) if i == j else rest / F.col(f"l_{j}_{j}"))
-    return found.drop("n", *[f"c_{i}_{j}" for i, j in pairs])
+    spread = sum((F.log(f"l_{i}_{i}") for i in range(n)), F.lit(0.0))  # half the logarithm of the determinant
+    return found.withColumn("spread", spread).drop("n", *[f"c_{i}_{j}" for i, j in pairs])
 
 
 def _distances(rows: DataFrame, estimate: DataFrame, strata: Sequence[str]) -> DataFrame:
@@ -109,15 +112,67 @@ def _distances(rows: DataFrame, estimate: DataFrame, strata: Sequence[str]) -> D
     return out.select(*rows.columns, total.alias("d2"))
 
 
+def _matching(rows: DataFrame, found: DataFrame, strata: Sequence[str]) -> DataFrame:
+    """``rows`` with the other columns of ``found``, which has one row per stratum."""
+    others = [c for c in found.columns if c not in strata]
+    keyed = found.select(*[F.col(s).alias(f"_{s}") for s in strata], *others)
+    return rows.join(keyed, [F.col(s).eqNullSafe(F.col(f"_{s}")) for s in strata]).select(*rows.columns, *others)
+
+
+def _started(rows: DataFrame, strata: Sequence[str]) -> DataFrame:
+    """The rows that each start of the search begins with, numbered by ``start``.
+
+    These are all rows, those near the median in every statistic, and for each statistic those up
+    to its median: junk that lies together is missing from one of them at least.
+    """
+    n = range(len(STATISTICS))
+    quartiles = rows.groupBy(*strata).agg(*[F.percentile_approx(f"x_{i}", [0.25, 0.5, 0.75], 1000).alias(f"q_{i}") for i in n])
+    width = [F.greatest(F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0], F.lit(deviation)) for i, (_, deviation) in enumerate(STATISTICS.values())]
+    central = F.lit(True)
+    for i in n:
+        central &= F.abs(F.col(f"x_{i}") - F.col(f"q_{i}")[1]) <= width[i]
+    chosen = [F.lit(True), central, *[F.col(f"x_{i}") <= F.col(f"q_{i}")[1] for i in n]]
+    starts = F.array(*[F.when(c, F.lit(k)) for k, c in enumerate(chosen)])
+    return _matching(rows, quartiles, strata).select(*rows.columns, F.explode(starts).alias("start")).where("start is not null")
+
+
+def _concentrated(rows: DataFrame, estimate: DataFrame, strata: Sequence[str], core: float) -> DataFrame:
+    """The estimate from the share ``core`` of rows that lie closest to ``estimate``."""
+    measured = _distances(rows, estimate, strata)
+    edge = measured.groupBy(*strata).agg(F.percentile_approx("d2", core, 1000).alias("edge"))
+    return _estimate(_matching(measured, edge, strata).where("d2 <= edge"), strata, 1 / core).transform(cut_lineage)
+
+
+def _most_compact(rows: DataFrame, strata: Sequence[str], core: float, steps: int) -> DataFrame:
+    """Estimate per stratum from the share ``core`` of rows whose covariance has the least determinant."""
+    tried = [*strata, "start"]
+    estimate = _estimate(_started(rows, strata), tried)
+    every = rows.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(len(STATISTICS) + 1))))
+    for _ in range(2):
+        estimate = _concentrated(every, estimate, tried, core)
+    columns = [c for c in estimate.columns if c not in tried]
+    best = estimate.groupBy(*strata).agg(F.min_by(F.struct(*columns), F.struct("spread", "start")).alias("best")).select(*strata, "best.*")
+    for _ in range(steps):
+        closer = _concentrated(rows, best, strata, core)
+        before = best.select(*strata, F.col("spread").alias("before"))
+        falling = not _matching(closer, before, strata).where("spread < before - 0.001").isEmpty()
+        best = closer
+        if not falling:
+            break
+    return best
+
+
 def reject_outliers(
-    docs: DataFrame, strata: Sequence[str] = ("lang", "source"), core: float = 0.75, steps: int = 3, limit: float = 40.0
+    docs: DataFrame, strata: Sequence[str] = ("lang", "source"), core: float = 0.5, steps: int = 10, limit: float = 40.0
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, its statistics, ``base_failed``, ``distance`` and ``kept``.
 
     ``base_failed`` marks texts of fewer than 20 words or with over 30 % of their words in repeated
     runs. The others are kept if their squared ``distance`` is at most ``limit``. Per stratum, the
-    estimate starts from all texts that pass the fixed rules; each of ``steps`` concentration
-    steps takes it anew from the share ``core`` of texts that lie closest.
+    search for the most compact share ``core`` of texts has several starts. Each concentration step
+    takes the estimate anew from the texts that lie closest; the start with the least determinant
+    goes on until it is stable, for ``steps`` steps at most. The final estimate is that of all
+    texts at a usual distance from it.
 
     Null and empty texts fail the fixed rules and have a null distance. Rows with a null language
     or source form strata of their own. ``docs`` needs ``doc_id``, ``text`` and the strata; other
@@ -127,12 +182,8 @@ def reject_outliers(
     stats = text_statistics(docs.select("doc_id", "text", *strata)).select("doc_id", *strata, *counts)
     stats = stats.withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))).transform(cut_lineage)
     usable = stats.where("not base_failed").withColumns({f"x_{i}": F.expr(rule) for i, (rule, _) in enumerate(STATISTICS.values())})
-    estimate = _estimate(usable, strata)
-    for _ in range(steps):
-        measured = _distances(usable, estimate, strata)
-        edge = measured.groupBy(*strata).agg(F.percentile_approx("d2", core, 1000).alias("edge"))
-        inside = measured.join(edge.select(*[F.col(s).alias(f"_{s}") for s in strata], "edge"), [F.col(s).eqNullSafe(F.col(f"_{s}")) for s in strata])
-        estimate = _estimate(inside.where("d2 <= edge"), strata, 1 / core).transform(cut_lineage)
+    compact = _most_compact(usable, strata, core, steps)
+    estimate = _estimate(_distances(usable, compact, strata).where(f"d2 <= {_USUAL}"), strata).transform(cut_lineage)
     judged = _distances(usable, estimate, strata).select("doc_id", *counts, "base_failed", F.sqrt("d2").alias("distance"), (F.col("d2") <= limit).alias("kept"))
     failed = stats.where("base_failed").select("doc_id", *counts, "base_failed", F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept"))
     return judged.unionByName(failed)

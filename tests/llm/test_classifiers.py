@@ -58,6 +58,12 @@ def test_odd_texts_and_taken_names(spark, odd):
     assert identify_languages(odd.where("false"), model).count() == 0 == score_quality(odd.where("false"), fit_quality(labelled)).count()
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, f"the cat {i}", "en") for i in range(2000)] + [(2000, "le chien", "fr"), (2001, "der Hund " * 5000, "de")]
+    labelled = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert fit_languages(labelled, sample_docs=40).languages == ["de", "en", "fr"]
+
+
 def test_codewords_stay_apart():
     for languages in (2, 4, 6, 9, 40):
         code = codewords(languages).astype(int)

@@ -15,11 +15,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
-from tidewater.llm.common import bounded_sample
-
 UNDETERMINED = "und"
 _LETTER = regex.compile(r"\p{L}")
 _BUCKETS = 1 << 12
@@ -103,13 +102,22 @@ def train(texts: list[str], languages: list[str], steps: int = 80, rate: float =
 
 
 def fit_languages(labelled: DataFrame, sample_docs: int = 3000, sample_chars: int = 20000) -> LanguageCodes:
-    """Train on at most about ``sample_docs`` rows of ``doc_id, text, lang``.
+    """Train on about ``sample_docs`` rows of ``doc_id, text, lang``, as many of each language.
 
-    Null languages, texts without a letter and texts of more than ``sample_chars`` characters are
-    no training material; documents of any length are identified from their whole text.
+    Every language has up to 20 rows at least, so that rare ones are learned as well. Null languages
+    and texts without a letter are no training material. Of texts with more than ``sample_chars``
+    characters, only the beginning is, where a language has too few others; documents of any length
+    are identified from their whole text.
     """
-    usable = labelled.where(f"text is not null and lang is not null and length(text) <= {sample_chars}")
-    rows = bounded_sample(usable, "doc_id", sample_docs).select("doc_id", "text", "lang").limit(2 * sample_docs).collect()
+    mark = F.struct((F.length("text") > sample_chars).alias("long"), F.xxhash64("doc_id").alias("hash"))
+    usable = labelled.select("doc_id", F.substring("text", 1, sample_chars).alias("text"), "lang", mark.alias("mark")).where(
+        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
+    )
+    each = max(20, -(-sample_docs // max(1, usable.select("lang").distinct().count())))
+    number = F.row_number().over(Window.partitionBy("lang").orderBy("mark"))
+    cuts = usable.select("lang", "mark").withColumn("n", number).where(f"n <= {each}").groupBy("lang").agg(F.max("mark").alias("cut"))
+    chosen = usable.join(F.broadcast(cuts), "lang").where("mark <= cut").withColumn("n", number).where(f"n <= {each}")  # rows may share a mark
+    rows = chosen.select("doc_id", "text", "lang").collect()
     rows = sorted((r for r in rows if _LETTER.search(r.text)), key=lambda r: (r.doc_id is None, r.doc_id, r.text))
     return train([r.text for r in rows], [r.lang for r in rows])
 

@@ -46,3 +46,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return df.checkpoint()
+
+
+def written(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` stored as Parquet in ``folder`` of the shared folder and read back; Spark then knows its size."""
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import bpe_automaton, language_codes, near_duplicates, outliers, packing, passages, quality_model, token_store
-from tidewater.llm.common import fold, tokenizer_file
+from tidewater.llm import bpe_automaton, exact_duplicates, language_codes, near_duplicates, outliers, packing, passages, quality_model, token_store, vector_codes
+from tidewater.llm.common import fold, tokenizer_file, written
 from tidewater.session import new_job_dir
 from tidewater.sources.tables import read_table
 
@@ -74,3 +76,24 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict of the fixed quality rules and the outlier test on every document."""
     return outliers.reject_outliers(read_table(spark, data_dir, "documents"))
+
+
+def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of equal texts of every document; that with the largest id stays."""
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    return exact_duplicates.exact_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text", digest.alias("text_sha256")), ["text_sha256"])
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code and error of every embedding, the error of all with its label, and a digest of the codebooks."""
+    rows, codebooks = vector_codes.encode_vectors(read_table(spark, data_dir, "embeddings"), carry=["label"])
+    folder = new_job_dir(spark, "embedding-codes")
+    coded = written(rows, f"{folder}/codes")
+    labels = written(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), f"{folder}/labels")
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of")), "left").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()).alias("codebooks_sha256"),
+    )

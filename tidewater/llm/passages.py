@@ -1,18 +1,11 @@
 """Repeated passages across documents, exact or with small edits, by collinear chaining.
 
-1. Seeds: of every few consecutive four-word runs of a document, the one with the smallest hash.
-   Documents that share a long enough passage share seeds in it, wherever it lies.
-2. A seed found in several documents is matched with its place in the earliest of them and in the
-   one before, never with all others, so matches grow with the text and not with a passage's
-   popularity. Where a document has a seed more often than the other, it goes through the other's
-   places again, so that each copy of a passage finds the one copy there.
-3. Seeds of one passage may lie in different earlier documents. So every run of ``min_words`` words
-   is matched as a whole, too, with the earliest document that has it: no exact repeat is lost.
-   Only runs that share a long seed are compared.
-4. The matches of a document with one earlier document are chained: matches that advance in both,
+1. ``shared_runs`` finds places where a document and an earlier one have the same few words, or the
+   same ``min_words`` words.
+2. The matches of a document with one earlier document are chained: matches that advance in both,
    scored by the words they cover less a cost for gaps. A Fenwick tree gives each match its best
-   predecessor.
-5. The words around each chain are fetched from both documents and aligned, which fixes where its
+   predecessor. Of chains with several documents over the same words, the best one counts.
+3. The words around each chain are fetched from both documents and aligned, which fixes where its
    passages begin and end and how many words agree. Long differences part a chain into several.
 
 Places count words, from 0. Words and runs are those of ``word_hashes``.
@@ -20,52 +13,25 @@ Places count words, from 0. Words and runs are those of ``word_hashes``.
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.common import cut_lineage, unused_name
-from tidewater.llm.word_hashes import as_bytes, hash_words, run_hashes, word_spans
+from tidewater.llm.shared_runs import MATCH, SHORT, differs, shared_runs, unpack
+from tidewater.llm.word_hashes import as_bytes, hash_words, word_spans
 
-#: Short and dense enough for passages of which every fifth word differs.
-SEED_WORDS, WINDOW = 4, 4
 GAP_COST = 0.04
 #: Words fetched on either side of a chain, and the longest run of differing words in a passage.
 MARGIN, MAX_GAP = 50, 10
 
 
-def pick_seeds(runs: np.ndarray) -> np.ndarray:
-    """Places of the smallest run hash of every window; one window if there are fewer runs."""
-    if not len(runs):
-        return np.zeros(0, np.int64)
-    windows = sliding_window_view(runs, min(WINDOW, len(runs)))
-    return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-
-
-def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per document and seed, with all places of the seed in order."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, 256):
-            part, hashes, places, sizes, counts = batch.slice(start, 256), [], [], [], []
-            for text in part.column(1):
-                data = as_bytes(text.as_py())
-                runs = run_hashes(hash_words(data, *word_spans(data)), SEED_WORDS)
-                at = pick_seeds(runs)
-                at = at[np.argsort(runs[at], kind="stable")]
-                fresh = np.flatnonzero(np.append(True, runs[at][1:] != runs[at][:-1])[: len(at)])
-                hashes.append(runs[at[fresh]]), places.append(at), sizes.append(np.diff(np.append(fresh, len(at)))), counts.append(len(fresh))
-            owner = np.repeat(part.column(0).to_numpy(), counts)
-            ends = np.cumsum(np.concatenate([[0], *sizes])).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(places).astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(hashes).view(np.int64)), pa.array(owner), lists], ["seed", "doc_id", "places"])
-
-
 def best_chains(places: list[int], others: list[int]) -> list[list[tuple[int, int]]]:
     """Chains of matches ``(places[i], others[i])``, which are sorted by place.
 
@@ -94,7 +60,7 @@ def best_chains(places: list[int], others: list[int]) -> list[list[tuple[int, in
         before = best[0] - paid if best[1] >= 0 else 0.0
         follows = before > 0
         earlier.append(best[1] if follows else -1)
-        score.append(SEED_WORDS + (before if follows else 0.0))
+        score.append(SHORT + (before if follows else 0.0))
         waiting.append((rank + 1, score[i] + paid, i))
     chains, taken = [], [False] * len(places)
     for i in sorted(range(len(places)), key=lambda i: -score[i]):
@@ -103,7 +69,7 @@ def best_chains(places: list[int], others: list[int]) -> list[list[tuple[int, in
             taken[i] = True
             chain.append((places[i], others[i]))
             i = earlier[i]
-        if chain and chain[0][0] - chain[-1][0] >= SEED_WORDS:
+        if chain and chain[0][0] - chain[-1][0] >= SHORT:
             chains.append(chain[::-1])
     return chains
 
@@ -114,106 +80,85 @@ def entries(chain: list[tuple[int, int]]) -> list[int]:
     return [place for match in (chain[0], *far) for place in match]
 
 
-def _run_maker(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Runs of ``min_words`` words, grouped by the smallest hash of the shorter runs in each.
-
-    Equal runs have equal smallest hashes, wherever they lie. A row has the hash, the place of the
-    first of its consecutive runs, and four bytes of each run's own hash.
-    """
-    part = max(1, min_words * 2 // 3)
-
-    def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                rows = batch.slice(start, 256)
-                seeds, places, runs, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [], []
-                for text in rows.column(1):
-                    data = as_bytes(text.as_py())
-                    words = hash_words(data, *word_spans(data))
-                    whole = run_hashes(words, min_words).astype("<u4")
-                    counts.append(0)
-                    if len(whole):
-                        shorter = run_hashes(words, part)
-                        least = sliding_window_view(shorter, min_words - part + 1).argmin(axis=1) + np.arange(len(whole))
-                        cuts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
-                        seeds.append(shorter[least[cuts]]), places.append(cuts)
-                        runs += [r.tobytes() for r in np.split(whole, cuts[1:])]
-                        counts[-1] = len(cuts)
-                columns = [np.concatenate(seeds).view(np.int64), np.repeat(rows.column(0).to_numpy(), counts), np.concatenate(places)]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(runs, pa.binary())], ["seed", "doc_id", "place", "runs"])
-
-    return made
-
-
-def _match_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Match each run with the earliest document that has it, from rows sorted by seed, document and place."""
-    seed, first, seen = None, {}, {}
-    for batch in batches:
-        out: list[tuple[int, int, int, int]] = []
-        for key, doc_id, place, runs in zip(*(c.to_pylist() for c in batch.columns)):
-            if key != seed:
-                seed, first, seen = key, {}, {}
-            last = None
-            for at, run in enumerate(np.frombuffer(runs, "<u4").tolist(), place):
-                other_id, others = first.setdefault(run, (doc_id, []))
-                if other_id == doc_id:
-                    others.append(at)
-                    continue
-                holder, n = seen.get(run, (doc_id, 0))
-                n = n if holder == doc_id else 0
-                seen[run] = doc_id, n + 1
-                other = others[n % len(others)]
-                if last != (other_id, other - at):
-                    last = other_id, other - at
-                    out.append((doc_id, other_id, at, other))
-        names = ["doc_id", "other_id", "place", "other_place"]
-        yield pa.RecordBatch.from_arrays([pa.array([o[i] for o in out], pa.int64()) for i in range(4)], names)
-
-
 def straight_chains(rows: np.ndarray, min_words: int) -> list[list[tuple[int, int]]]:
     """Chains of equal runs ``(place, other)`` that overlap or touch and lie equally far apart in both texts."""
     rows = rows[np.lexsort((rows[:, 0], rows[:, 1] - rows[:, 0]))]
     step = np.diff(rows, axis=0)
     parts = np.split(rows, np.flatnonzero((step[:, 0] != step[:, 1]) | (step[:, 0] > min_words)) + 1)
-    tail = min_words - SEED_WORDS
+    tail = min_words - SHORT
     return [[(int(p[0, 0]), int(p[0, 1])), (int(p[-1, 0]) + tail, int(p[-1, 1]) + tail)] for p in parts if len(p)]
 
 
-def _chainer(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Chain the matches of each pair of documents, from rows sorted by pair and place.
+class Chain(NamedTuple):
+    other: int
+    whole: bool
+    matches: list[tuple[int, int]]
+    starts: list[int]
+
+
+def best_over(chains: list[Chain]) -> list[Chain]:
+    """``chains`` of one document without those for which another document agrees in as many places or more.
 
-    The last column tells matches of whole runs from those of seeds.
+    A chain of whole runs agrees everywhere between its ends, so nothing within it is needed.
     """
+    places = [[m[0] for m in c.matches] for c in chains]
+    order = sorted(range(len(chains)), key=lambda i: (not chains[i].whole, places[i][0] - places[i][-1], -len(places[i]), chains[i].other))
+    kept: list[int] = []
+    for i in order:
+        first, last = places[i][0], places[i][-1]
+        for k in kept:
+            if places[k][0] <= first and last <= places[k][-1]:
+                if chains[k].whole or (not chains[i].whole and bisect_right(places[k], last) - bisect_left(places[k], first) >= len(places[i])):
+                    break
+        else:
+            kept.append(i)
+    return [chains[i] for i in kept]
 
-    def chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "other_id", "start", "other_start", "end", "other_end", "entries"]
-        kinds = [pa.int64()] * 6 + [pa.list_(pa.int64())]
-        held: list[np.ndarray] = []
 
-        def chained(rows: np.ndarray) -> list[tuple]:
-            whole, near = rows[rows[:, 4] == 1, 2:4], rows[rows[:, 4] == 0, 2:4]
-            found = best_chains(*near.T.tolist()) if len(near) > 1 else []
-            exact = straight_chains(whole, min_words)
-            return [(rows[0, 0], rows[0, 1], *c[0], *c[-1], at) for c, at in [*((c, entries(c)) for c in found), *((c, [*c[0]]) for c in exact)]]
+def near_another(rows: np.ndarray) -> np.ndarray:
+    """Whether a match, of rows sorted by documents and place, has another of the same two documents close enough to chain with."""
+    near = (np.diff(rows["place"]) * GAP_COST < SHORT) & (rows["doc"][1:] == rows["doc"][:-1]) & (rows["other"][1:] == rows["other"][:-1])
+    return np.append(near, False) | np.append(False, near)
 
-        def ready(found: list[tuple]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds)], names)
 
+def _chainer(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Chain the matches of each document with each earlier one; a document's matches are all in one task."""
+
+    def of_document(rows: np.ndarray) -> list[tuple]:
+        chains = []
+        for own in np.split(rows, np.flatnonzero(np.diff(rows["other"])) + 1):
+            other, whole = int(own["other"][0]), own["whole"] == 1
+            near = own[~whole]
+            found = best_chains(near["place"].tolist(), near["other_place"].tolist()) if len(near) > 1 else []
+            chains += [Chain(other, False, c, entries(c)) for c in found]
+            if whole.any():
+                places = np.stack([own["place"][whole], own["other_place"][whole]], axis=1)
+                chains += [Chain(other, True, c, [*c[0]]) for c in straight_chains(places, min_words)]
+        return [(int(rows["doc"][0]), c.other, *c.matches[0], *c.matches[-1], c.starts) for c in best_over(chains)]
+
+    def of_part(held: list[np.ndarray]) -> pa.RecordBatch:
+        rows = np.concatenate(held)
+        rows = rows[np.lexsort([rows[n] for n in reversed(MATCH.names)])]
+        rows = rows[differs(*[rows[n] for n in MATCH.names])]
+        rows = rows[near_another(rows) | (rows["whole"] == 1)]
+        found = [c for own in np.split(rows, np.flatnonzero(np.diff(rows["doc"])) + 1) if len(own) for c in of_document(own)]
+        names = ["doc_id", "other_id", "start", "other_start", "end", "other_end", "entries"]
+        kinds = [pa.int64()] * 6 + [pa.list_(pa.int64())]
+        return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds)], names)
+
+    def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, held = None, []
         for batch in batches:
-            rows = np.stack([c.to_numpy() for c in batch.columns], axis=1)
-            cuts = [0, *(np.flatnonzero((rows[1:, :2] != rows[:-1, :2]).any(axis=1)) + 1), len(rows)]
-            found: list[tuple] = []
-            for a, b in pairwise(cuts):
-                if held and b > a and (held[-1][-1, :2] != rows[a, :2]).any():
-                    found += chained(np.concatenate(held))
+            for part, n, data in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3))):
+                if held and part != last:
+                    yield of_part(held)
                     held = []
-                if b > a:
-                    held.append(rows[a:b])
-            yield ready(found)
+                last = part
+                held.append(unpack(MATCH, n, data))
         if held:
-            yield ready(chained(np.concatenate(held)))
+            yield of_part(held)
 
-    return chains
+    return chained
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -320,30 +265,14 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_equal: float = 0
     Other columns are ignored. An empty table gives no rows.
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    seeds = texts.mapInArrow(_seeds, "seed bigint, doc_id bigint, places array<int>")
-    holders = Window.partitionBy("seed").orderBy("doc_id")
-    holder = F.struct("doc_id", "places")
-    linked = seeds.select("*", F.first(holder).over(holders).alias("first"), F.lag(holder).over(holders).alias("before"))
-    near = (
-        linked.where("doc_id > first.doc_id")
-        .select("doc_id", "places", F.explode(F.array_distinct(F.array("first", "before"))).alias("other"))
-        .where("doc_id > other.doc_id")
-        .select("doc_id", F.col("other.doc_id").alias("other_id"), F.col("other.places").alias("others"), F.posexplode("places").alias("n", "place"))
-        .select("doc_id", "other_id", F.col("place").cast("bigint"), F.expr("others[n % size(others)]").cast("bigint").alias("other_place"))
-    )
-    runs = texts.mapInArrow(_run_maker(min_words), "seed bigint, doc_id bigint, place bigint, runs binary")
-    inside = Window.partitionBy("seed").orderBy("doc_id", "place")
-    shared = runs.select("*", F.lag("seed").over(inside).alias("before"), F.lead("seed").over(inside).alias("after")).where("before is not null or after is not null")
-    whole = shared.select("seed", "doc_id", "place", "runs").mapInArrow(_match_runs, "doc_id bigint, other_id bigint, place bigint, other_place bigint")
-    matches = near.withColumn("whole", F.lit(0).cast("bigint")).unionByName(whole.withColumn("whole", F.lit(1).cast("bigint")))
-    ordered = matches.repartition("doc_id", "other_id").sortWithinPartitions("doc_id", "other_id", "place", "other_place")
+    matches = shared_runs(texts, min_words, int(min_equal * min_words))
     longs = ", ".join(f"{n} bigint" for n in ("doc_id", "other_id", "start", "other_start", "end", "other_end"))
-    chains = ordered.mapInArrow(_chainer(min_words), f"{longs}, entries array<bigint>").select(
+    chains = matches.repartition("part").sortWithinPartitions("part").mapInArrow(_chainer(min_words), f"{longs}, entries array<bigint>").select(
         "*",
         F.greatest(F.col("start") - MARGIN, F.lit(0)).alias("from"),
-        (F.col("end") + SEED_WORDS + MARGIN).alias("to"),
+        (F.col("end") + SHORT + MARGIN).alias("to"),
         F.greatest(F.col("other_start") - MARGIN, F.lit(0)).alias("other_from"),
-        (F.col("other_end") + SEED_WORDS + MARGIN).alias("other_to"),
+        (F.col("other_end") + SHORT + MARGIN).alias("other_to"),
     ).transform(cut_lineage)
     asked = (
         chains.select(F.col("doc_id").alias("id"), "from", "to")

@@ -45,7 +45,8 @@ def exact_duplicates(docs: DataFrame, carry: Sequence[str] = (), width: int = 64
         # numbered before it is stored, so that a group has one number for good
         shared = written(groups.withColumn("next", F.monotonically_increasing_id()), f"{folder}/groups-{len(passes)}")
         more = F.col("next").isNotNull() & (F.octet_length("rest") > width)
-        split = dealt.join(shared, ["part", "digit"], "left").select(
+        # a merge join at every size: it holds no side in memory, and Spark splits a large group
+        split = dealt.join(shared.hint("merge"), ["part", "digit"], "left").select(
             "doc_id", "carried", "n", "keep_id", F.col("next").alias("part"), F.when(more, F.expr(f"substring(rest, {width + 1})")).alias("rest")
         )
         passes.append(written(split, f"{folder}/rows-{len(passes)}"))

@@ -12,8 +12,12 @@ from tidewater.plans import streams
 from tidewater.sources.csv_lines import read_sensor_files, register_sensor_file_table
 from tidewater.streaming.sinks import read_file_sink
 
-# Readings as (sensor number, seconds, level), in arrival order; the last two are late.
-CSV = [(4, 61, 7), (4, 65, 3), (5, 70, 20), (6, 62, 4), (4, 200, 9), (4, 205, 6), (4, 230, 1), (6, 199, 8), (4, 75, 5), (4, 90, 2)]
+# Made-up readings as (sensor number, seconds, level), in arrival order. The ninth and the eleventh
+# come after readings of much later times.
+CSV = [
+    (8, 12, 6), (3, 40, 11), (8, 58, 2), (5, 64, 30), (3, 61, 9), (8, 33, 4), (5, 119, 1),
+    (2, 130, 15), (3, 50, 7), (5, 125, 12), (2, 95, 3), (8, 310, 5), (3, 305, 10),
+]
 SENTINEL = (9, 9999, 0)
 
 
@@ -43,7 +47,7 @@ def test_files_with_carriage_returns_and_file_table(spark, scratch):
         "SELECT id, window(t, '60 seconds').start AS wStart, sum(vc) AS vc_sum FROM sensor_files "
         "WHERE id <> 'sensor_07' GROUP BY 1, 2"
     )
-    assert as_triples(got) == [(4, 60, 17), (4, 180, 16), (5, 60, 20), (6, 60, 4), (6, 180, 8)]
+    assert as_triples(got) == BATCH
     assert "t" in table.columns
 
 
@@ -55,11 +59,14 @@ def run_batches(spark, scratch, batches):
     return as_triples(read_file_sink(spark, sink))
 
 
-BATCH = [(4, 60, 17), (4, 180, 16), (5, 60, 20), (6, 60, 4), (6, 180, 8)]
+# (sensor number, window start, sum), added up by hand
+BATCH = [(2, 60, 3), (2, 120, 15), (3, 0, 18), (3, 60, 9), (3, 300, 10), (5, 60, 31), (5, 120, 12), (8, 0, 12), (8, 300, 5)]
+#: Without the two late readings: their windows, which end at 60 and 120, closed when the eighth had come.
+ON_TIME = [(2, 120, 15), (3, 0, 11), (3, 60, 9), (3, 300, 10), (5, 60, 31), (5, 120, 12), (8, 0, 12), (8, 300, 5)]
 
 
 def test_stream_without_sentinel_emits_only_closed_windows(spark, scratch):
-    assert run_batches(spark, scratch, [CSV]) == [(4, 60, 17), (5, 60, 20), (6, 60, 4)]
+    assert run_batches(spark, scratch, [CSV]) == [r for r in BATCH if r[1] < 300]
 
 
 def test_stream_with_sentinel_equals_batch(spark, scratch):
@@ -73,14 +80,14 @@ def test_stale_rows_in_the_advancing_batch_count(spark, scratch):
 
 
 def test_stale_rows_after_the_watermark_passed_are_dropped(spark, scratch):
-    # each pass ends once the advanced watermark is recorded, so the next pass drops rows 9-10
+    # each pass ends once the advanced watermark is recorded, so the next pass drops both late readings
     got = [t for t in run_batches(spark, scratch, [CSV[:8], CSV[8:], [SENTINEL]]) if t[0] != 9]
-    assert got == [(4, 60, 10), (4, 180, 16), (5, 60, 20), (6, 60, 4), (6, 180, 8)]
+    assert got == ON_TIME
 
 
 def test_stale_rows_two_batches_later_are_dropped(spark, scratch):
     got = [t for t in run_batches(spark, scratch, [CSV[:7], CSV[7:8], CSV[8:], [SENTINEL]]) if t[0] != 9]
-    assert got == [(4, 60, 10), (4, 180, 16), (5, 60, 20), (6, 60, 4), (6, 180, 8)]
+    assert got == ON_TIME
 
 
 def test_batch_tumble_matches(spark):

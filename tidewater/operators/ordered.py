@@ -173,9 +173,12 @@ def forward_range_counts(
     block_size: int,
     counts: dict[str, Column],
     keep_block: str | None = None,
+    minima: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Per row, count rows of the same key with ``t'`` in ``[t, t + span)`` matching each predicate.
 
+    ``minima`` adds the smallest value of each column over the same rows, nulls left out.
+
     ``t`` is an integer time column. Rows are blocked by ``t div block_size``; a row within
     ``span`` of its block's start is also copied into the previous block, so every range
     lies inside one block. Needs ``span <= block_size``. Copies add about
@@ -186,7 +189,7 @@ def forward_range_counts(
         raise ValueError("span must not exceed block_size")
     keys = list(keys)
     blk = floor_div(F.col(t), block_size)
-    flags = {name: F.when(pred, F.lit(1)).otherwise(F.lit(0)) for name, pred in counts.items()}
+    flags = {name: F.when(pred, F.lit(1)).otherwise(F.lit(0)) for name, pred in counts.items()} | (minima or {})
     base = df.select("*", blk.alias(_BLOCK), F.lit(True).alias(_ORIGINAL), *[v.alias(f"_tw_f_{k}") for k, v in flags.items()])
     copies = (
         base.where(F.col(t) - F.col(_BLOCK) * F.lit(block_size) < F.lit(span))
@@ -198,5 +201,7 @@ def forward_range_counts(
     out = both
     for name in counts:
         out = out.withColumn(name, F.sum(F.col(f"_tw_f_{name}")).over(ahead).cast("bigint"))
-    out = out.where(F.col(_ORIGINAL)).drop(_ORIGINAL, *[f"_tw_f_{k}" for k in counts])
+    for name in minima or {}:
+        out = out.withColumn(name, F.min(F.col(f"_tw_f_{name}")).over(ahead))
+    out = out.where(F.col(_ORIGINAL)).drop(_ORIGINAL, *[f"_tw_f_{k}" for k in flags])
     return out.withColumnRenamed(_BLOCK, keep_block) if keep_block else out.drop(_BLOCK)

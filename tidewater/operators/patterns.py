@@ -100,3 +100,36 @@ def failure_alerts(
         F.timestamp_seconds(F.col(t) + F.lit(within)).alias("alert_time"),
         F.col("failures"),
     )
+
+
+def pending_alert_users(
+    events: DataFrame, key: str, t: str, batch: str, failure: Column, success: Column, within: int = 5, delay: int = 86_400, block_seconds: int | None = None
+) -> DataFrame:
+    """How many users the alert stream keeps a timer for after each micro-batch: ``batch, pending_users``.
+
+    A failure at ``t0`` that comes in ``batch`` starts a timer for ``t0 + within``. The timer ends in
+    the first batch whose watermark has reached that time, or in which a success of that user with a
+    time in ``[t0, t0 + within)`` has come. A batch's watermark is the largest time of all batches
+    before it, less ``delay`` seconds.
+
+    Each timer becomes the batches in which it starts and ends. Of a user's timers, those that
+    overlap count as one, and the running sum of starts and ends is the number of users. No timer is
+    compared with the batches between. Only batches with events are listed; there
+    must be few enough of them for their watermarks to fit one expression.
+    """
+    block_seconds = block_seconds or dense_width(events, [key], t, 3600, least=within)
+    tops = events.groupBy(batch).agg(F.max(t).alias("top"))
+    before = F.max("top").over(Window.orderBy(batch).rowsBetween(Window.unboundedPreceding, -1))
+    marks = tops.select(F.col(batch).alias("batch"), F.try_subtract(before, F.lit(delay)).alias("mark"))
+    passed = F.array(*[F.struct(F.lit(b).alias("batch"), F.lit(m).cast("bigint").alias("mark")) for b, m in marks.orderBy("batch").collect() if m is not None] or [F.lit(None).cast("struct<batch: int, mark: bigint>")])
+    answered = {"_tw_answered": F.when(success, F.col(batch))}
+    timers = forward_range_counts(events, [key], t, within, block_seconds, {}, minima=answered).where(failure)
+    due = F.get(F.filter(passed, lambda m: F.try_subtract(m["mark"], F.col(t)) >= within), F.lit(0))["batch"]
+    spans = timers.select(key, F.col(batch).alias("start"), F.least(due, "_tw_answered").alias("end"))
+    never = F.lit(2**31 - 1)
+    longest = spans.groupBy(key, "start").agg(F.max(F.coalesce("end", never)).alias("end")).where("end > start")
+    earlier = F.max("end").over(Window.partitionBy(key).orderBy("start").rowsBetween(Window.unboundedPreceding, -1))
+    apart = longest.withColumn("start", F.greatest("start", earlier)).where("end > start")
+    changes = apart.select(F.explode(F.array(F.struct(F.col("start").alias("batch"), F.lit(1).alias("n")), F.struct(F.col("end").alias("batch"), F.lit(-1).alias("n")))).alias("c"))
+    steps = changes.select("c.*").unionByName(marks.select("batch", F.lit(0).alias("n"))).groupBy("batch").agg(F.sum("n").alias("n"))
+    return steps.where(F.col("batch") < never).select("batch", F.sum("n").over(Window.orderBy("batch")).alias("pending_users"))

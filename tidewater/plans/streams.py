@@ -20,7 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidewater.functions.time import epoch_ms_to_event_time, epoch_ms_to_second_time, representable_seconds
 from tidewater.functions.util import floor_div
-from tidewater.operators.cdc import apply_changes, flatten, last_changes
+from tidewater.operators.cdc import flatten, last_changes
 from tidewater.operators.patterns import FAIL, SUCCESS, login_events
 from tidewater.operators.windows import tumble_sum
 from tidewater.plans.names import person_records, student_records, with_bucket, with_hour_label
@@ -39,6 +39,7 @@ from tidewater.sources.topics import TOPIC_SCHEMA, decode_sensor_json, drop_rede
 from tidewater.streaming.runner import run_available
 from tidewater.streaming.sinks import file_sink, table_sink, topic_sink, update_log_sink
 from tidewater.streaming.stateful import alerts_stream, changelog_stream, pairs_stream, row_frame_stream
+from tidewater.streaming.versions import MergedTable
 from tidewater.streaming.windows import group_sum_stream, hop_sum_stream, tumble_sum_stream
 
 READINGS_SCHEMA = T.StructType(
@@ -362,36 +363,46 @@ def run_relayed_reader(
     return _start(file_sink(rows, sink, checkpoint, partition_by=()), interval)
 
 
+def _state_table(spark: SparkSession, snapshot: DataFrame, path: str, key: str) -> MergedTable:
+    place = T.StructType([T.StructField(n, T.LongType()) for n in ("p", "o")])
+    change = T.StructType([T.StructField("deleted", T.BooleanType()), T.StructField("row", snapshot.schema)])
+    fields = [T.StructField(key, snapshot.schema[key].dataType), T.StructField("place", place), T.StructField("change", change)]
+    return MergedTable(spark, path, T.StructType(fields), key, "place")
+
+
 def run_table_changes(
     spark: SparkSession,
     landing: "str | Broker",
     snapshot: DataFrame,
     topic: str,
-    log: str,
+    table: str,
     checkpoint: str,
+    key: str = "id",
     interval: str | None = None,
     files_per_batch: int | None = None,
 ):
-    """Keep the last change of every row of a table up to date from its change events.
+    """Keep a stored copy of a database table up to date from its change events.
 
-    Each micro-batch merges its events to one change per row and stores them under
-    ``log/batch_id=<n>``, which a replay overwrites; :func:`read_table_state` applies them.
+    The copy in folder ``table`` starts as ``snapshot``. Each micro-batch merges its last change of
+    every row into it; :func:`read_table_state` reads it. A deleted row stays as a mark with its
+    place in the topic, so that an event that comes again, however late, changes nothing.
     """
+    state = _state_table(spark, snapshot, table, key)
+    if not state.exists:
+        started = F.struct(F.lit(-1).cast("bigint").alias("p"), F.lit(-1).cast("bigint").alias("o"))
+        state.merge(snapshot.select(key, started.alias("place"), F.struct(F.lit(False).alias("deleted"), F.struct("*").alias("row")).alias("change")))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        last_changes(snapshot, batch, topic).write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        state.merge(last_changes(snapshot, batch, topic, key))
 
     stream = topic_stream(spark, landing, files_per_batch)
     return _start(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), interval)
 
 
-def read_table_state(spark: SparkSession, snapshot: DataFrame, log: str, key: str = "id") -> DataFrame:
-    """The table's current contents: the snapshot with each row's last stored change.
-
-    An event that came again, in whatever micro-batch, has its old place and changes nothing.
-    """
-    last = spark.read.parquet(log).groupBy(key).agg(F.max_by("change", "place").alias("change"))
-    return apply_changes(snapshot, last, key)
+def read_table_state(spark: SparkSession, snapshot: DataFrame, table: str, key: str = "id") -> DataFrame:
+    """Contents of the copy that :func:`run_table_changes` keeps, as of its last micro-batch."""
+    rows = _state_table(spark, snapshot, table, key).read()
+    return rows.where(~F.col("change.deleted")).select("change.row.*")
 
 
 def run_event_day_table(

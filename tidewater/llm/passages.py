@@ -162,12 +162,12 @@ def _chainer(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word hashes of the asked ranges of each document."""
+    """Two bytes of the hash of each word in the asked ranges of each document."""
     for batch in batches:
         out: list[tuple] = []
         for doc_id, text, ranges in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
             data = as_bytes(text.as_py())
-            words = hash_words(data, *word_spans(data)).astype("<u4")
+            words = hash_words(data, *word_spans(data)).astype("<u2")
             out += [(doc_id, r["from"], r["to"], words[r["from"] : r["to"]].tobytes()) for r in ranges]
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
         yield pa.RecordBatch.from_arrays([pa.array([o[i] for o in out], k) for i, k in enumerate(kinds)], ["id", "from", "to", "words"])
@@ -240,7 +240,7 @@ def _aligner(min_equal: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
             out = []
             for at in range(batch.num_rows):
                 r = batch.slice(at, 1).to_pylist()[0]
-                a, b = (np.frombuffer(r[side], "<u4").tolist() for side in ("words", "other_words"))
+                a, b = (np.frombuffer(r[side], "<u2").tolist() for side in ("words", "other_words"))
                 own, other = r["from"], r["other_from"]
                 starts = [(i - own, j - other) for i, j in zip(r["entries"][::2], r["entries"][1::2])]
                 for i, j, k, m, equal in align(a, b, starts, r["end"] - own, min_equal):

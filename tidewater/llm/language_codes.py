@@ -9,7 +9,7 @@ close, the text is flagged as ambiguous.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -122,13 +122,12 @@ def fit_languages(labelled: DataFrame, sample_docs: int = 3000, sample_chars: in
     return train([r.text for r in rows], [r.lang for r in rows])
 
 
-def identify_languages(docs: DataFrame, model: LanguageCodes) -> DataFrame:
-    """``docs`` with ``lang_pred``, ``lang_score`` and ``lang_ambiguous``, from each whole text alone.
+def identify_languages(docs: DataFrame, model: LanguageCodes, added: Sequence[str] = ("lang_pred", "lang_score", "lang_ambiguous")) -> DataFrame:
+    """``docs`` with the predicted language, its score and whether it is ambiguous, from each whole text alone.
 
-    A text that is null or has no letter is ``und``, with score 0, and ambiguous. Columns of these
-    names that are already there are replaced; all others and repeated rows are kept.
+    A text that is null or has no letter is ``und``, with score 0, and ambiguous. Columns named as in
+    ``added`` that are already there are replaced; all others and repeated rows are kept.
     """
-    added = ["lang_pred", "lang_score", "lang_ambiguous"]
     docs = docs.drop(*added)
     at = docs.columns.index("text")
 

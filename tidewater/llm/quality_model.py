@@ -137,18 +137,18 @@ def fit_quality(labelled: DataFrame, sample_docs: int = 3000, sample_chars: int
     return train([r.text for r in rows], np.array([r.quality for r in rows]))
 
 
-def score_quality(docs: DataFrame, model: ByteConvNet) -> DataFrame:
-    """``docs`` with ``quality_score``, the probability of label 1, from each whole text alone.
+def score_quality(docs: DataFrame, model: ByteConvNet, name: str = "quality_score") -> DataFrame:
+    """``docs`` with column ``name``, the probability of label 1, from each whole text alone.
 
-    Null and empty texts get the score of an empty text. A column ``quality_score`` that is
+    Null and empty texts get the score of an empty text. A column ``name`` that is
     already there is replaced; all others are kept, and so are repeated rows.
     """
-    docs = docs.drop("quality_score")
+    docs = docs.drop(name)
     at = docs.columns.index("text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = pa.array([model.score(t.as_py()) for t in batch.column(at)], pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, "quality_score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, name])
 
-    return docs.mapInArrow(score, StructType([*docs.schema, StructField("quality_score", DoubleType())]))
+    return docs.mapInArrow(score, StructType([*docs.schema, StructField(name, DoubleType())]))

@@ -11,9 +11,9 @@ from tidewater.plans import archive, cdc, streams
 
 def test_archive_of_the_same_input_stays_the_same(spark, data_root, scratch):
     first = Counter(archive.sensor_archive(spark, f"{data_root}/sf0.001", f"{scratch}/readings").collect())
-    stored = spark.read.parquet(f"{scratch}/readings").count()
+    stored = [spark.read.parquet(f"{scratch}/readings{x}").count() for x in ("", "_rejected")]
     assert Counter(archive.sensor_archive(spark, f"{data_root}/sf0.001", f"{scratch}/readings").collect()) == first
-    assert spark.read.parquet(f"{scratch}/readings").count() == stored
+    assert [spark.read.parquet(f"{scratch}/readings{x}").count() for x in ("", "_rejected")] == stored
     reasons = {r[0] for r in spark.read.parquet(f"{scratch}/readings_rejected").select("reason").distinct().collect()}
     assert {"no_time", "bad_ts", "bad_json"} <= reasons
 

@@ -39,6 +39,11 @@ def archive_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return judged.where(F.col("reason").isNull()).drop("reason").withColumn("dt", day), aside
 
 
+def _stored(spark: SparkSession, folder: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def update_archive(rows: DataFrame, archive: str) -> None:
     """Add to the table at ``archive`` the readings that it doesn't hold yet from the same source.
 
@@ -46,8 +51,7 @@ def update_archive(rows: DataFrame, archive: str) -> None:
     """
     spark = rows.sparkSession
     fresh = rows.distinct()
-    path = spark._jvm.org.apache.hadoop.fs.Path(archive)
-    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+    if _stored(spark, archive):
         held = spark.read.schema(_SCHEMA).parquet(archive).toDF(*[f"_{c}" for c in rows.columns])
         fresh = fresh.join(held, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in rows.columns], "left_anti")
     spread = fresh.repartition("dt", F.pmod(F.xxhash64("id", "ts"), F.lit(4)))
@@ -58,12 +62,14 @@ def sensor_archive(spark: SparkSession, data_dir: str, archive: str | None = Non
     """Every distinct reading of table, CSV files and topic, with its UTC day and the inputs that had it.
 
     The archive is a table partitioned by ``dt`` (a new one in the shared folder by default);
-    unusable input is appended to ``<archive>_rejected`` with a reason.
+    unusable input is added to ``<archive>_rejected`` with a reason, each distinct one once.
     """
     archive = archive or f"{new_job_dir(spark, 'sensor_archive')}/readings"
     rows, aside = archive_rows(spark, data_dir)
     update_archive(rows, archive)
-    aside.write.mode("append").parquet(f"{archive}_rejected")
+    rejected = f"{archive}_rejected"
+    fresh = aside.subtract(spark.read.schema(aside.schema).parquet(rejected)) if _stored(spark, rejected) else aside.distinct()
+    fresh.write.mode("append").parquet(rejected)
     held = spark.read.schema(_SCHEMA).parquet(archive)
     came = [F.max(F.col("source") == name).alias(f"in_{name}") for name in INPUTS]
     return held.groupBy("id", "ts", "vc", "dt").agg(*came)

@@ -28,7 +28,7 @@ def counted(events, within, delay):
     return found
 
 
-@pytest.mark.parametrize(("delay", "block"), [(0, 5), (12, 7), (1000, None)])
+@pytest.mark.parametrize(("delay", "block"), [(0, 5), (12, 7), (1000, 3600)])
 def test_pending_users_equal_a_count_of_every_timer(spark, delay, block):
     rng = random.Random(delay)
     events = []

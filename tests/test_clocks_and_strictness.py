@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.time import processing_time, time_bucket_label
 from tidewater.operators.lateness import arrival_watermark
-from tidewater.operators.ordered import dense_width, even_width
 from tidewater.operators.patterns import adjacent_pairs, failure_alerts, login_events
 from tidewater.plans import cdc, csv, sensors
 from tidewater.plans.topics import filtered_sensor_messages
@@ -63,15 +62,10 @@ def test_relay_filters_before_it_removes_redeliveries(spark, data_root):
     assert plan.index("Aggregate") < plan.index("sensor_0000001")  # the plan's top comes first
 
 
-def test_blocks_follow_row_counts(spark):
+def test_watermark_with_wide_steps_between_arrival_numbers(spark):
     rows = spark.range(5000).select((F.col("id") * 1_000_003).alias("seq"), (F.col("id") * 10).alias("ts"))
-    assert rows.groupBy(F.expr(f"seq div {even_width(rows, 'seq', 500)}")).count().count() <= 11
     marked = arrival_watermark(rows, "seq", "ts", 0, block_rows=500).where(F.col("watermark_ms") == F.col("ts") - 10)
     assert marked.count() == 4999
-    hot = spark.range(7200).select(F.lit("k").alias("k"), (F.col("id") % 3600).alias("t"))
-    width = dense_width(hot, ["k"], "t", 3600, rows=100)
-    assert hot.groupBy(F.expr(f"t div {width}")).count().agg(F.max("count")).first()[0] <= 100
-    assert dense_width(hot, ["k"], "t", 3600) == 3600 and even_width(rows.limit(0), "seq", 7) == 7
 
 
 def test_processing_time_is_one_instant_within_the_run(spark, data_root):

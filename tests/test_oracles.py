@@ -7,6 +7,7 @@ import os
 import pytest
 
 from helpers import assert_same, duck, rows
+from tidewater.operators import ordered
 from tidewater.plans import archive, cdc, csv, logins, names, sensors, topics
 
 CASES = [
@@ -55,6 +56,9 @@ CASES = [
     (cdc.cdc_current_state, cdc.CDC_CURRENT_STATE_SQL),
     (cdc.student_history, cdc.STUDENT_HISTORY_SQL),
     (logins.login_fail_address_days, logins.LOGIN_FAIL_ADDRESS_DAYS_SQL),
+    (logins.login_break_ins, logins.LOGIN_BREAK_INS_SQL),
+    (logins.login_new_addresses, logins.LOGIN_NEW_ADDRESSES_SQL),
+    (sensors.sensor_high_water, sensors.SENSOR_HIGH_WATER_SQL),
     (sensors.reading_time_quarantine, sensors.READING_TIME_QUARANTINE_SQL),
     (archive.sensor_archive, archive.SENSOR_ARCHIVE_SQL),
 ]
@@ -67,6 +71,16 @@ def test_job_matches_statement(spark, data_root, folder, job, sql):
     assert_same(rows(job(spark, data_dir)), duck(data_dir, sql))
 
 
+LARGE_KEYS = {"sensor_row_frame", "sensor_sum_changelog", "sensor_high_water", "watermark_delay", "csv_row_frame_sum", "login_fail_pairs", "login_break_ins", "login_new_addresses"}
+
+
+@pytest.mark.parametrize("job,sql", [c for c in CASES if c[0].__name__ in LARGE_KEYS], ids=lambda c: getattr(c, "__name__", ""))
+def test_keys_cut_into_blocks_change_nothing(spark, data_root, monkeypatch, job, sql):
+    monkeypatch.setattr(ordered, "BLOCK_ROWS", 30)
+    data_dir = os.path.join(data_root, "sf0.01")
+    assert_same(rows(job(spark, data_dir)), duck(data_dir, sql))
+
+
 @pytest.mark.parametrize(
     "job,sql",
     [(sensors.sensor_row_frame, sensors.SENSOR_ROW_FRAME_SQL), (logins.login_fail_pairs, logins.LOGIN_FAIL_PAIRS_SQL), (logins.login_fail_alerts, logins.LOGIN_FAIL_ALERTS_SQL)],

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.util import floor_div
-from tidewater.operators.ordered import exclusive_prefix, forward_range_counts, with_previous
+from tidewater.operators.ordered import even_blocks, exclusive_prefix, forward_range_sums, with_previous
 
 
 @pytest.fixture(scope="module")
@@ -55,9 +55,9 @@ def test_with_previous(skewed, block):
 
 
 @pytest.mark.parametrize("block", [5, 9, 64])
-def test_forward_range_counts(skewed, block):
+def test_forward_range_sums(skewed, block):
     pos = F.col("v") > 50
-    got = forward_range_counts(skewed, ["k"], "t", 5, block, {"n": pos})
+    got = forward_range_sums(skewed, ["k"], "t", 5, block, {"n": F.when(pos, 1).otherwise(0)})
     w = Window.partitionBy("k").orderBy("t").rangeBetween(0, 4)
     want = skewed.select("seq", F.sum(F.when(pos, 1).otherwise(0)).over(w).cast("bigint").alias("n"))
     assert Counter(map(tuple, got.select("seq", "n").collect())) == Counter(map(tuple, want.collect()))
@@ -65,4 +65,30 @@ def test_forward_range_counts(skewed, block):
 
 def test_range_wider_than_block_is_refused(skewed):
     with pytest.raises(ValueError):
-        forward_range_counts(skewed, ["k"], "t", 10, 5, {"n": F.lit(True)})
+        forward_range_sums(skewed, ["k"], "t", 10, 5, {"n": F.lit(1)})
+
+
+@pytest.mark.parametrize("rows", [1, 40, 300, None])
+def test_several_previous_rows_over_short_blocks(skewed, rows):
+    names = ["p1", "p2", "p3"]
+    got = with_previous(skewed, ["k"], ["t", "seq"], ["seq"], even_blocks(skewed, ["k"], ["t", "seq"], rows), names)
+    w = Window.partitionBy("k").orderBy("t", "seq")
+    want = skewed.select("seq", *[F.lag("seq", i).over(w) for i in (1, 2, 3)])
+    assert Counter(map(tuple, got.select("seq", *[f"{n}.seq" for n in names]).collect())) == Counter(map(tuple, want.collect()))
+
+
+def block_sizes(df, keys, order, rows):
+    block = even_blocks(df, keys, order, rows).alias("block")
+    return [r["count"] for r in df.groupBy(*keys, block).count().collect()]
+
+
+def test_blocks_stay_even_with_a_far_value_a_hot_hour_and_a_hot_second(spark):
+    ids = spark.range(20_000)
+    far = ids.select(F.when(F.col("id") == 7, F.lit(1 << 62)).otherwise(F.col("id")).alias("seq"))
+    assert max(block_sizes(far, [], ["seq"], 1000)) < 2500
+    hour = ids.select(F.lit("k").alias("k"), F.when(F.col("id") < 900, F.col("id") * 3600).otherwise(F.col("id") % 3600).alias("t"), "id")
+    assert max(block_sizes(hour, ["k"], ["t", "id"], 1000)) < 2500
+    second = ids.select(F.when(F.col("id") % 50 == 0, F.lit("rare")).alias("k"), F.lit(5).alias("t"), "id")
+    sizes = block_sizes(second, ["k"], ["t", "id"], 1000)
+    assert max(sizes) < 2500 and 400 in sizes  # the rare key stays whole
+    assert even_blocks(second, ["k"], ["t", "id"]) is None and even_blocks(ids.limit(0), [], ["id"]) is None

@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from tidewater.operators import ordered
 from tidewater.plans import cdc, csv, logins, sensors, topics
 
 BATCH_JOBS = [
@@ -38,6 +39,12 @@ def folder(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture()
+def small_blocks(monkeypatch):
+    """Cut the larger keys of the test tables, as those of large tables are."""
+    monkeypatch.setattr(ordered, "BLOCK_ROWS", 50)
+
+
 @pytest.mark.parametrize("job", BATCH_JOBS, ids=[j.__name__ for j in BATCH_JOBS])
 def test_no_python_in_batch_jobs(spark, folder, job):
     text = plan(job(spark, folder))
@@ -84,12 +91,12 @@ def windows_over_whole_table(text: str) -> list[str]:
 @pytest.mark.parametrize(
     "job", [sensors.sensor_row_frame, sensors.sensor_sum_changelog, sensors.values_group_sum_changelog, logins.login_fail_pairs, logins.login_fail_alerts, csv.csv_row_frame_sum]
 )
-def test_ordered_jobs_never_sort_a_key_alone(spark, folder, job):
+def test_ordered_jobs_never_sort_a_large_key_alone(spark, folder, small_blocks, job):
     # full-table windows run per key and block; windows by key alone only see block summaries
     assert windows_over_whole_table(plan(job(spark, folder))) == []
 
 
-def test_global_watermark_uses_a_single_partition_only_for_block_summaries(spark, folder):
+def test_global_watermark_uses_a_single_partition_only_for_block_summaries(spark, folder, small_blocks):
     text = plan(sensors.watermark_delay(spark, folder))
     single = [line for line in text.splitlines() if "SinglePartition" in line]
     assert len(single) == 1
@@ -97,9 +104,10 @@ def test_global_watermark_uses_a_single_partition_only_for_block_summaries(spark
     assert "HashAggregate" in below.split("Exchange", 1)[0] or "HashAggregate" in below[:600]
 
 
-def test_alerts_use_one_full_shuffle(spark, folder):
+def test_alerts_sum_up_seconds_before_the_first_of_two_shuffles(spark, folder):
     text = plan(logins.login_fail_alerts(spark, folder))
-    assert text.count("Exchange hashpartitioning") == 1
+    assert text.count("Exchange hashpartitioning") == 2
+    assert "partial_count" in text.rsplit("Exchange hashpartitioning", 1)[1]
 
 
 def test_whole_table_window_check_catches_a_plain_window(spark, folder):

@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.util import floor_div, null_safe_sum2
-from tidewater.operators.ordered import even_width, exclusive_prefix
+from tidewater.functions.util import null_safe_sum2
+from tidewater.operators.ordered import even_blocks, exclusive_prefix
 
 
 def retract_changelog(
@@ -22,20 +22,20 @@ def retract_changelog(
     keys: Sequence[str],
     order: str,
     value: str = "vc",
-    block_rows: int = 1 << 17,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Changelog of the running sum of ``value`` per key in ``order`` (a unique bigint such as ``seq``).
 
     Returns ``keys..., order, n, is_add, vc_sum``. The running sum ignores nulls and is null
-    while every value so far is null. Order ranges of ``block_rows`` are summed separately
-    and carried forward, so no key is processed by one task.
+    while every value so far is null. A key with more than ``block_rows`` rows (``ordered.BLOCK_ROWS``) is cut into blocks that
+    are summed separately and carried forward, so no large key is processed by one task.
     """
     one = "_tw_one"
     prefixed = exclusive_prefix(
         df.withColumn(one, F.lit(1)),
         keys=list(keys),
         order=[order],
-        block=floor_div(F.col(order), even_width(df, order, block_rows)),
+        block=even_blocks(df, keys, [order], block_rows),
         aggregates={"_tw_prev_sum": (value, "sum"), "_tw_prev_n": (one, "count")},
     )
     prev = F.col("_tw_prev_sum").cast("bigint")

@@ -1,7 +1,7 @@
 """Row frames: aggregates over a row and its predecessor in event-time order.
 
 ``ROWS BETWEEN 1 PRECEDING AND CURRENT ROW`` per key, computed with
-:func:`tidewater.operators.ordered.with_previous`, so a hot key is split into time blocks
+:func:`tidewater.operators.ordered.with_previous`, so a hot key is split into blocks
 instead of being sorted by one task.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.util import floor_div, null_safe_sum2
-from tidewater.operators.ordered import dense_width, with_previous
+from tidewater.operators.ordered import even_blocks, with_previous
 
 
 def previous_row_frame(
@@ -26,16 +26,15 @@ def previous_row_frame(
 
     ``order`` is the total order within a key, led by the integer time ``t_seconds``
     (e.g. ``[t_seconds, "seq"]``). A key's first row has only itself. ``vc_sum`` is bigint
-    and null when both values are null. A key's rows are worked on in time blocks: hours, or less
-    where a key has very many rows, unless ``block_seconds`` is given.
+    and null when both values are null. A key with very many rows is worked on in blocks of about
+    equal size, or in time blocks of ``block_seconds`` if given.
     """
-    block_seconds = block_seconds or dense_width(df, [key], t_seconds, 3600)
     framed = with_previous(
         df,
         keys=[key],
         order=order,
         payload=[value],
-        block=floor_div(F.col(t_seconds), block_seconds),
+        block=floor_div(t_seconds, block_seconds) if block_seconds else even_blocks(df, [key], order),
     )
     prev_v = F.col("prev").getField(value)
     cur_v = F.col(value)

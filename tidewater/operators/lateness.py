@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.util import floor_div
-from tidewater.operators.ordered import even_width, exclusive_prefix
+from tidewater.operators.ordered import even_blocks, exclusive_prefix
 
 
 def arrival_watermark(
@@ -22,19 +22,19 @@ def arrival_watermark(
     arrival: str,
     t_ms: str,
     delay_ms: int,
-    block_rows: int = 1 << 17,
+    block_rows: int | None = None,
     name: str = "watermark_ms",
 ) -> DataFrame:
     """Add ``name``: the largest ``t_ms`` of earlier rows (by ``arrival``) minus ``delay_ms``.
 
     Null for the first row. ``arrival`` is a unique bigint such as a sequence number. Blocks
-    hold about ``block_rows`` rows, whatever the steps between arrival numbers.
+    hold about ``block_rows`` rows (``ordered.BLOCK_ROWS``), whatever the steps between arrival numbers.
     """
     out = exclusive_prefix(
         df,
         keys=[],
         order=[arrival],
-        block=floor_div(F.col(arrival), even_width(df, arrival, block_rows)),
+        block=even_blocks(df, [], [arrival], block_rows),
         aggregates={"_tw_max_before": (t_ms, "max")},
     )
     return out.withColumn(name, F.col("_tw_max_before") - F.lit(delay_ms)).drop("_tw_max_before")

@@ -10,7 +10,7 @@ key's order into blocks (ranges of the order column) and partition by ``(key, bl
    window inside ``(key, block)``.
 
 The result is exact. The only full shuffle is the one into ``(key, block)``; the block table
-grows with the time span or row count divided by the block size, never with a key's skew.
+grows with the number of keys and blocks, never with a key's skew.
 Null keys are kept as keys of their own, as ``groupBy`` and ``partitionBy`` do.
 
 Example, a running sum of ``v`` per key ``a`` with blocks of two positions::
@@ -48,28 +48,51 @@ _COMBINE = {
 }
 
 
-def even_width(df: DataFrame, order: str, rows: int) -> int:
-    """Width of ``order`` ranges (an integer column) that hold about ``rows`` rows each, however widely spaced."""
-    low, high, n = df.agg(F.min(order), F.max(order), F.count(order)).first()
-    return max(1, (high - low + 1) * rows // n) if n else rows
+#: Keys with more rows than this are cut into blocks.
+BLOCK_ROWS = 1 << 17
 
 
-def dense_width(df: DataFrame, keys: Sequence[str], order: str, width: int, rows: int = 1 << 17, least: int = 1) -> int:
-    """``width``, or less where some key has more than ``rows`` rows in one range of ``order``.
+def even_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str], rows: int | None = None, most: int = 1 << 12) -> Column | None:
+    """Block number per row, so that no key has many more than ``rows`` (``BLOCK_ROWS``) rows in one block.
 
-    A range is never cut below ``least``. So blocks hold a bounded number of a hot key's rows as a
-    table grows over an unchanged time span.
+    None if no key has more, so that nothing needs to be cut.
+
+    A key with up to ``rows`` rows is one block. Only the larger keys are cut,
+    at quantiles of ``order`` taken from a sample of their rows. So blocks stay even where a far
+    value stretches the range, or where most rows share an hour or a second. The sample decides
+    where the cuts lie, never what a result is.
+
+    ``most`` bounds the number of cuts and of keys that are cut: beyond ``rows * most`` rows, blocks
+    grow, and a block or an uncut key holds about one ``most``-th of all rows.
     """
-    counts = df.groupBy(*keys, floor_div(F.col(order), width)).count()
-    most = counts.agg(F.max("count")).first()[0] or 0
-    return max(least, width // max(1, -(-most // rows)))
+    rows = rows or BLOCK_ROWS
+    key = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
+    counts = df.groupBy(key.alias("key")).count()
+    large = counts.where(F.col("count") > rows).orderBy(F.desc("count")).limit(most).collect()
+    if not large:
+        return None
+    total = sum(r["count"] for r in large)
+    cuts = min(most, -(-total // rows))
+    sampled = min(total, 32 * cuts)
+    step = sampled // cuts
+    is_large = key.isin([r["key"] for r in large])
+    place = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)])
+    places = df.where(is_large).sample(sampled / total, seed=1).agg(F.sort_array(F.collect_list(place)).alias("places"))
+    edges = places.select(F.to_json(F.filter("places", lambda _, i: i % step == 0)).alias("json"), F.col("places")[0].alias("place"))
+    found = edges.first()["json"]
+    kind = edges.schema["place"].dataType.simpleString()
+    edge = F.sort_array(F.from_json(F.lit(found), f"array<{kind}>"))
+    # binary search for the number of edges at or before the row's place
+    steps = F.array(*[F.lit(1 << b) for b in reversed(range((2 * cuts).bit_length()))])
+    block = F.aggregate(steps, F.lit(0), lambda n, s: F.when(F.get(edge, n + s - 1) <= place, n + s).otherwise(n))
+    return F.when(is_large, block).otherwise(F.lit(0))
 
 
 def exclusive_prefix(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column,
+    block: Column | None,
     aggregates: dict[str, tuple[str, str]],
 ) -> DataFrame:
     """Add, per row, aggregates over the rows of the same key that come strictly before it.
@@ -77,9 +100,13 @@ def exclusive_prefix(
     ``aggregates`` maps an output name to ``(column, kind)`` with kind ``sum``, ``max`` or
     ``count`` (non-null values). Sums and maxima are null when no earlier row has a value;
     counts are 0. ``order`` must be a total order within a key (end it with a unique
-    column), and ``block`` must be non-decreasing in that order (a floor division of it).
+    column), and ``block`` must be non-decreasing in that order (see :func:`even_blocks`).
+    Without ``block``, each key is one block.
     """
     keys = list(keys)
+    if block is None:
+        whole = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumns({name: _BLOCK_AGG[kind](F.col(c)).over(whole) for name, (c, kind) in aggregates.items()})
     rows = df.withColumn(_BLOCK, block).withColumn(_CARRY, F.lit(False))
     blocks = rows.groupBy(*[F.col(k) for k in keys], F.col(_BLOCK)).agg(
         *[_BLOCK_AGG[kind](F.col(c)).alias(name) for name, (c, kind) in aggregates.items()],
@@ -130,78 +157,71 @@ def with_previous(
     keys: Sequence[str],
     order: Sequence[str],
     payload: Sequence[str],
-    block: Column,
-    name: str = "prev",
+    block: Column | None,
+    names: Sequence[str] = ("prev",),
 ) -> DataFrame:
-    """Add ``name``: a struct of ``payload`` columns of the previous row of the same key.
+    """Add a struct of ``payload`` columns of each of the ``len(names)`` previous rows of the same key.
 
-    "Previous" follows ``order`` (a total order within a key); a key's first row gets null.
-    The previous row of a block's first row is the last row of the key's nearest earlier
-    non-empty block, found on the small per-block table.
+    The first name is the nearest row. "Previous" follows ``order`` (a total order within a key); where a
+    key has no such row, the struct is null. Each block hands on its last rows. The blocks before a
+    block may be short, so it takes the last rows of as many of them as there are ``names``.
+    Without ``block``, each key is one block.
     """
     keys = list(keys)
-    rows = (
-        df.withColumn(_BLOCK, block)
-        .withColumn(_CARRY, F.lit(False))
-        .withColumn(_PAYLOAD, F.struct(*[F.col(p) for p in payload]))
-    )
-    # the greatest (order..., payload) struct of a block is its last row; order is total
-    ordered_payload = F.struct(*[F.col(o).alias(f"_tw_o{i}") for i, o in enumerate(order)], F.col(_PAYLOAD).alias("p"))
-    last_of_block = rows.groupBy(*[F.col(k) for k in keys], F.col(_BLOCK)).agg(
-        F.max(ordered_payload).getField("p").alias(_PAYLOAD)
-    )
-    by_block = Window.partitionBy(*keys).orderBy(_BLOCK)
+    back = len(names)
+    rows = df.withColumn(_PAYLOAD, F.struct(*[F.col(p) for p in payload]))
+    if block is None:
+        whole = Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumns({n: F.lag(_PAYLOAD, i + 1).over(whole) for i, n in enumerate(names)}).drop(_PAYLOAD)
+    rows = rows.withColumn(_BLOCK, block).withColumn(_CARRY, F.lit(0))
+    # Spark keeps only the first ranks of each task before it shuffles them
+    from_end = Window.partitionBy(*keys, _BLOCK).orderBy(*[F.desc(o) for o in order])
+    ends = rows.withColumn("_tw_rank", F.row_number().over(from_end)).where(F.col("_tw_rank") <= back)
+    last_rows = ends.groupBy(*keys, _BLOCK).agg(F.sort_array(F.collect_list(F.struct(F.col("_tw_rank").alias("r"), F.col(_PAYLOAD).alias("p")))).alias("_tw_last"))
+    earlier = Window.partitionBy(*keys).orderBy(F.desc(_BLOCK)).rowsBetween(1, back)
     carry = (
-        last_of_block.select(*keys, _BLOCK, F.lag(_PAYLOAD).over(by_block).alias(_PAYLOAD))
-        .where(F.col(_PAYLOAD).isNotNull())
-        .withColumn(_CARRY, F.lit(True))
+        last_rows.select(*keys, _BLOCK, F.flatten(F.collect_list("_tw_last").over(earlier)).alias("_tw_last"))
+        .select(*keys, _BLOCK, F.posexplode(F.slice("_tw_last", 1, back)))
+        .select(*keys, _BLOCK, (F.col("pos") + 1).alias(_CARRY), F.col("col.p").alias(_PAYLOAD))
     )
     both = rows.unionByName(carry, allowMissingColumns=True)
     within = Window.partitionBy(*keys, _BLOCK).orderBy(F.col(_CARRY).desc(), *[F.col(o) for o in order])
-    return (
-        both.withColumn(name, F.lag(_PAYLOAD).over(within))
-        .where(~F.col(_CARRY))
-        .drop(_BLOCK, _CARRY, _PAYLOAD)
-    )
+    found = both.withColumns({n: F.lag(_PAYLOAD, i + 1).over(within) for i, n in enumerate(names)})
+    return found.where(F.col(_CARRY) == 0).drop(_BLOCK, _CARRY, _PAYLOAD)
 
 
-def forward_range_counts(
+def forward_range_sums(
     df: DataFrame,
     keys: Sequence[str],
     t: str,
     span: int,
     block_size: int,
-    counts: dict[str, Column],
-    keep_block: str | None = None,
+    totals: dict[str, Column],
     minima: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Per row, count rows of the same key with ``t'`` in ``[t, t + span)`` matching each predicate.
+    """Per row, the sum of each of ``totals`` over rows of the same key with ``t'`` in ``[t, t + span)``.
 
-    ``minima`` adds the smallest value of each column over the same rows, nulls left out.
+    ``minima`` adds the smallest value of each column over the same rows. Nulls are left out.
 
     ``t`` is an integer time column. Rows are blocked by ``t div block_size``; a row within
     ``span`` of its block's start is also copied into the previous block, so every range
     lies inside one block. Needs ``span <= block_size``. Copies add about
-    ``span / block_size`` of the input. With ``keep_block`` the block number stays as that
-    column, so a caller can keep working within the same partitioning.
+    ``span / block_size`` of the input. Sum up rows of one key and time beforehand: a block then has
+    at most ``block_size`` rows of a key.
     """
     if span > block_size:
         raise ValueError("span must not exceed block_size")
     keys = list(keys)
     blk = floor_div(F.col(t), block_size)
-    flags = {name: F.when(pred, F.lit(1)).otherwise(F.lit(0)) for name, pred in counts.items()} | (minima or {})
-    base = df.select("*", blk.alias(_BLOCK), F.lit(True).alias(_ORIGINAL), *[v.alias(f"_tw_f_{k}") for k, v in flags.items()])
-    copies = (
-        base.where(F.col(t) - F.col(_BLOCK) * F.lit(block_size) < F.lit(span))
-        .withColumn(_BLOCK, F.col(_BLOCK) - 1)
-        .withColumn(_ORIGINAL, F.lit(False))
-    )
-    both = base.unionByName(copies)
+    flags = totals | (minima or {})
+    own = F.struct(blk.alias(_BLOCK), F.lit(True).alias(_ORIGINAL))
+    copy = F.struct((blk - 1).alias(_BLOCK), F.lit(False).alias(_ORIGINAL))
+    near = F.col(t) - blk * F.lit(block_size) < F.lit(span)
+    both = df.select("*", *[v.alias(f"_tw_f_{k}") for k, v in flags.items()], F.inline(F.when(near, F.array(own, copy)).otherwise(F.array(own))))
     ahead = Window.partitionBy(*keys, _BLOCK).orderBy(F.col(t)).rangeBetween(0, span - 1)
     out = both
-    for name in counts:
+    for name in totals:
         out = out.withColumn(name, F.sum(F.col(f"_tw_f_{name}")).over(ahead).cast("bigint"))
     for name in minima or {}:
         out = out.withColumn(name, F.min(F.col(f"_tw_f_{name}")).over(ahead))
-    out = out.where(F.col(_ORIGINAL)).drop(_ORIGINAL, *[f"_tw_f_{k}" for k in flags])
-    return out.withColumnRenamed(_BLOCK, keep_block) if keep_block else out.drop(_BLOCK)
+    return out.where(F.col(_ORIGINAL)).drop(_ORIGINAL, _BLOCK, *[f"_tw_f_{k}" for k in flags])

@@ -1,4 +1,4 @@
-"""Event patterns per key: adjacent pairs within a bound, and alerts on repeated failures.
+"""Event patterns per key: sequences of adjacent events within a bound, and alerts on repeated failures.
 
 Both are computed on whole tables with time blocks, so a user with a large share of the
 events is split over many tasks (see :mod:`tidewater.operators.ordered`).
@@ -6,12 +6,14 @@ events is split over many tasks (see :mod:`tidewater.operators.ordered`).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.time import epoch_text_to_seconds, representable_seconds
 from tidewater.functions.util import floor_div
-from tidewater.operators.ordered import dense_width, forward_range_counts, with_previous
+from tidewater.operators.ordered import even_blocks, forward_range_sums, with_previous
 
 FAIL = "fail"
 SUCCESS = "success"
@@ -24,6 +26,37 @@ def login_events(logins: DataFrame, user: str = "userId", time_text: str = "even
     )
 
 
+def event_sequences(
+    events: DataFrame,
+    key: str,
+    t: str,
+    tie: str,
+    steps: Sequence[Column],
+    within: int,
+    first: Sequence[str],
+    block_seconds: int | None = None,
+) -> DataFrame:
+    """Last events of sequences of adjacent events of a key that fit ``steps``, one condition each, in order.
+
+    The last event comes less than ``within`` after the first. Events are ordered by ``(t, tie)``; any
+    event in between breaks a sequence, and sequences may overlap. A null condition doesn't hold. Adds
+    ``first``, a struct of those columns of the sequence's first event. A key with very many events
+    is worked on in blocks of about equal size, or in time blocks of ``block_seconds`` if given.
+    """
+    fits = [f"_tw_fits_{i}" for i in range(len(steps))]
+    flagged = events.withColumns({name: F.coalesce(step, F.lit(False)) for name, step in zip(fits, steps)})
+    block = floor_div(t, block_seconds) if block_seconds else even_blocks(events, [key], [t, tie])
+    before = [f"_tw_before_{i}" for i in range(1, len(steps))]
+    columns = list(dict.fromkeys([*first, t]))
+    placed = with_previous(flagged, [key], [t, tie], [*columns, *fits[:-1]], block, before) if before else flagged
+    matched = F.col(fits[-1])
+    for i, name in enumerate(before, 1):
+        matched = matched & F.coalesce(F.col(name)[fits[-1 - i]], F.lit(False))
+    start = F.col(before[-1]) if before else F.struct(*columns)
+    near = F.try_subtract(F.col(t), start[t]) < F.lit(within)  # null if too far apart for a bigint
+    return placed.where(matched & near).withColumn("first", F.struct(*[start[c].alias(c) for c in first])).drop(*fits, *before)
+
+
 def adjacent_pairs(
     events: DataFrame,
     key: str,
@@ -35,29 +68,8 @@ def adjacent_pairs(
     keep: list[str],
     block_seconds: int | None = None,
 ) -> DataFrame:
-    """First events of adjacent pairs ``(e1, e2)`` of a key with ``first(e1)``, ``second(e2)`` and ``t2 - t1 < within``.
-
-    Events are ordered by ``(t, tie)``; any event in between breaks adjacency, and matches
-    may overlap. Returns the ``keep`` columns of each pair's first event. Time blocks are hours,
-    or less where a key has very many events, unless ``block_seconds`` is given.
-    """
-    block_seconds = block_seconds or dense_width(events, [key], t, 3600)
-    flagged = events.withColumn("_tw_first", first).withColumn("_tw_second", second)
-    paired = with_previous(
-        flagged,
-        keys=[key],
-        order=[t, tie],
-        payload=[*keep, t, "_tw_first"],
-        block=floor_div(F.col(t), block_seconds),
-    )
-    prev = F.col("prev")
-    matched = paired.where(
-        prev.isNotNull()
-        & F.coalesce(prev.getField("_tw_first"), F.lit(False))
-        & F.coalesce(F.col("_tw_second"), F.lit(False))
-        & (F.try_subtract(F.col(t), prev.getField(t)) < F.lit(within))  # null if too far apart for a bigint
-    )
-    return matched.select(*[prev.getField(c).alias(c) for c in keep])
+    """The ``keep`` columns of the first event of each :func:`event_sequences` match of two steps."""
+    return event_sequences(events, key, t, tie, [first, second], within, keep, block_seconds).select("first.*")
 
 
 def failure_alerts(
@@ -68,33 +80,21 @@ def failure_alerts(
     success: Column,
     n: int = 3,
     within: int = 5,
-    block_seconds: int | None = None,
+    block_seconds: int = 86_400,
 ) -> DataFrame:
     """Alerts for failures at ``t0`` whose span ``[t0, t0 + within)`` holds ``>= n`` failures and no success.
 
     One row per key and distinct ``t0``: ``key, first_fail_time, alert_time, failures``.
     Times are integer seconds in ``t``; the output times are timestamps, so events at times that
-    no timestamp can show are left out.
+    no timestamp can show are left out. Events of a key and second are summed up first, so a time block
+    of ``block_seconds`` holds at most one row of a key for each second.
     """
-    events = events.where(representable_seconds(t))
-    block_seconds = block_seconds or dense_width(events, [key], t, 3600, least=within)
-    flagged = events.withColumn("_tw_fail", F.coalesce(failure, F.lit(False))).withColumn(
-        "_tw_success", F.coalesce(success, F.lit(False))
-    )
-    counted = forward_range_counts(
-        flagged,
-        keys=[key],
-        t=t,
-        span=within,
-        block_size=block_seconds,
-        counts={"failures": F.col("_tw_fail"), "_tw_successes": F.col("_tw_success")},
-        keep_block="_tw_blk",
+    seconds = events.where(representable_seconds(t)).groupBy(key, t).agg(
+        F.count_if(failure).alias("_tw_failed"), F.count_if(success).alias("_tw_succeeded")
     )
-    raised = counted.where(F.col("_tw_fail") & (F.col("failures") >= n) & (F.col("_tw_successes") == 0))
-    # failures at the same t0 share their counts; keep one, inside the same partitioning
-    same_time = Window.partitionBy(key, "_tw_blk", t).orderBy(F.lit(1))
-    first = raised.withColumn("_tw_rank", F.row_number().over(same_time)).where(F.col("_tw_rank") == 1)
-    return first.select(
+    totals = {"failures": F.col("_tw_failed"), "_tw_successes": F.col("_tw_succeeded")}
+    counted = forward_range_sums(seconds, [key], t, within, block_seconds, totals)
+    return counted.where((F.col("_tw_failed") > 0) & (F.col("failures") >= n) & (F.col("_tw_successes") == 0)).select(
         F.col(key),
         F.timestamp_seconds(F.col(t)).alias("first_fail_time"),
         F.timestamp_seconds(F.col(t) + F.lit(within)).alias("alert_time"),
@@ -103,7 +103,7 @@ def failure_alerts(
 
 
 def pending_alert_users(
-    events: DataFrame, key: str, t: str, batch: str, failure: Column, success: Column, within: int = 5, delay: int = 86_400, block_seconds: int | None = None
+    events: DataFrame, key: str, t: str, batch: str, failure: Column, success: Column, within: int = 5, delay: int = 86_400, block_seconds: int = 86_400
 ) -> DataFrame:
     """How many users the alert stream keeps a timer for after each micro-batch: ``batch, pending_users``.
 
@@ -117,13 +117,12 @@ def pending_alert_users(
     compared with the batches between. Only batches with events are listed; there
     must be few enough of them for their watermarks to fit one expression.
     """
-    block_seconds = block_seconds or dense_width(events, [key], t, 3600, least=within)
     tops = events.groupBy(batch).agg(F.max(t).alias("top"))
     before = F.max("top").over(Window.orderBy(batch).rowsBetween(Window.unboundedPreceding, -1))
     marks = tops.select(F.col(batch).alias("batch"), F.try_subtract(before, F.lit(delay)).alias("mark"))
     passed = F.array(*[F.struct(F.lit(b).alias("batch"), F.lit(m).cast("bigint").alias("mark")) for b, m in marks.orderBy("batch").collect() if m is not None] or [F.lit(None).cast("struct<batch: int, mark: bigint>")])
-    answered = {"_tw_answered": F.when(success, F.col(batch))}
-    timers = forward_range_counts(events, [key], t, within, block_seconds, {}, minima=answered).where(failure)
+    seconds = events.groupBy(key, t, batch).agg(F.count_if(failure).alias("failed"), F.min(F.when(success, F.col(batch))).alias("answer"))
+    timers = forward_range_sums(seconds, [key], t, within, block_seconds, {}, {"_tw_answered": F.col("answer")}).where("failed > 0")
     due = F.get(F.filter(passed, lambda m: F.try_subtract(m["mark"], F.col(t)) >= within), F.lit(0))["batch"]
     spans = timers.select(key, F.col(batch).alias("start"), F.least(due, "_tw_answered").alias("end"))
     never = F.lit(2**31 - 1)

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.time import epoch_ms_to_event_time, wall_clock_in_zone
+from tidewater.functions.time import YEAR_1, YEAR_9999_END, epoch_ms_to_event_time, wall_clock_in_zone
 from tidewater.functions.util import floor_div
 from tidewater.plans.csv import CSV_EVENT_TIME_TABLE_SQL
-from tidewater.plans.logins import YEAR_1, YEAR_9999_END
 from tidewater.plans.topics import SENSOR_MESSAGES_CHECKED_SQL
 from tidewater.session import new_job_dir
 from tidewater.sources.csv_lines import parse_sensor_lines

@@ -63,7 +63,7 @@ def csv_hop_minute_sum(spark: SparkSession, data_dir: str, quarantine: str | Non
 
 
 def csv_row_frame_sum(
-    spark: SparkSession, data_dir: str, quarantine: str | None = "auto", block_seconds: int = 3600
+    spark: SparkSession, data_dir: str, quarantine: str | None = "auto", block_seconds: int | None = None
 ) -> DataFrame:
     """Per valid line, count and sum of levels over it and the sensor's previous line by (t, file, line_no)."""
     table = sensor_file_table(spark, data_dir, watermark="30 seconds", quarantine=quarantine)

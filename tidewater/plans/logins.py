@@ -7,12 +7,15 @@ out and break nothing. A failure has flag exactly ``fail`` and a success exactly
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.time import epoch_text_to_time
+from tidewater.functions.time import YEAR_1, YEAR_9999_END, epoch_text_to_time
 from tidewater.functions.util import floor_div
-from tidewater.operators.patterns import FAIL, SUCCESS, adjacent_pairs, failure_alerts, login_events
+from tidewater.operators.ordered import even_blocks, exclusive_prefix
+from tidewater.operators.patterns import FAIL, SUCCESS, adjacent_pairs, event_sequences, failure_alerts, login_events
 from tidewater.plans.oracle import ts_from_s
 from tidewater.sources.tables import read_table
 
@@ -72,7 +75,7 @@ LOGIN_FAIL_PAIRS_SQL = _pairs_sql(5)
 
 
 def login_fail_alerts(
-    spark: SparkSession, data_dir: str, failures: int = 3, within_seconds: int = 5, block_seconds: int | None = None
+    spark: SparkSession, data_dir: str, failures: int = 3, within_seconds: int = 5, block_seconds: int = 86_400
 ) -> DataFrame:
     """Alerts at ``t0 + within`` for failures at ``t0`` followed, within the span, by enough failures and no success."""
     events = login_events(logins(spark, data_dir))
@@ -110,9 +113,6 @@ def login_fail_address_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Epoch seconds of the first and last second of the years 1 to 9999.
-YEAR_1, YEAR_9999_END = -62_135_596_800, 253_402_300_799
-
 LOGIN_FAIL_ADDRESS_DAYS_SQL = f"""
 WITH e AS (
   SELECT ip, userId, flag, t, CAST(make_timestamp(t * 1000000) AS DATE) AS day FROM ({LOGIN_EVENTS_SQL})
@@ -144,3 +144,60 @@ FROM c WHERE flag = 'fail' AND failures >= {n} AND successes = 0
 
 
 LOGIN_FAIL_ALERTS_SQL = _alerts_sql(3, 5)
+
+
+def shown_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Login events in the years 1 to 9999."""
+    return login_events(logins(spark, data_dir)).where(F.col("t").between(YEAR_1, YEAR_9999_END))
+
+
+def login_break_ins(
+    spark: SparkSession, data_dir: str, flags: Sequence[str] = (FAIL, FAIL, FAIL, SUCCESS), within_seconds: int = 5
+) -> DataFrame:
+    """Logins that look guessed: a success right after three failures of the user, all within a few seconds."""
+    steps = [F.col("flag") == flag for flag in flags]
+    found = event_sequences(shown_logins(spark, data_dir), "userId", "t", "seq", steps, within_seconds, ["seq", "t"])
+    return found.select(
+        "seq",
+        "userId",
+        "ip",
+        F.timestamp_seconds("t").alias("success_time"),
+        F.col("first.seq").alias("first_fail_seq"),
+        F.timestamp_seconds("first.t").alias("first_fail_time"),
+    )
+
+
+_SHOWN_LOGINS = f"SELECT * FROM ({LOGIN_EVENTS_SQL}) WHERE userId IS NOT NULL AND t BETWEEN {YEAR_1} AND {YEAR_9999_END}"
+
+LOGIN_BREAK_INS_SQL = f"""
+WITH n AS (
+  SELECT *, lag(flag, 1) OVER w AS f3, lag(flag, 2) OVER w AS f2, lag(flag, 3) OVER w AS f1,
+         lag(seq, 3) OVER w AS seq1, lag(t, 3) OVER w AS t1
+  FROM ({_SHOWN_LOGINS}) WINDOW w AS (PARTITION BY userId ORDER BY t, seq)
+)
+SELECT seq, userId, ip, {ts_from_s('t')} AS success_time, seq1 AS first_fail_seq, {ts_from_s('t1')} AS first_fail_time
+FROM n WHERE flag = 'success' AND f1 = 'fail' AND f2 = 'fail' AND f3 = 'fail' AND t - t1 < 5
+"""
+
+
+def login_new_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful logins from an address that the user had never logged in from, but for the user's first login.
+
+    Only the first login of each user and address is ranked. A user with very many addresses is
+    ranked in blocks.
+    """
+    known = shown_logins(spark, data_dir).where((F.col("flag") == SUCCESS) & F.col("ip").isNotNull())
+    first = known.groupBy("userId", "ip").agg(F.min(F.struct("t", "seq")).alias("at")).select("userId", "ip", "at.*")
+    blocks = even_blocks(first, ["userId"], ["t", "seq"])
+    ranked = exclusive_prefix(first, ["userId"], ["t", "seq"], blocks, {"known_addresses": ("ip", "count")})
+    return ranked.where("known_addresses > 0").select(
+        "seq", "userId", "ip", F.timestamp_seconds("t").alias("login_time"), "known_addresses"
+    )
+
+
+LOGIN_NEW_ADDRESSES_SQL = f"""
+WITH s AS (SELECT * FROM ({_SHOWN_LOGINS}) WHERE flag = 'success' AND ip IS NOT NULL),
+a AS (SELECT *, row_number() OVER (PARTITION BY userId, ip ORDER BY t, seq) AS n FROM s),
+r AS (SELECT *, row_number() OVER (PARTITION BY userId ORDER BY t, seq) - 1 AS known FROM a WHERE n = 1)
+SELECT seq, userId, ip, {ts_from_s('t')} AS login_time, known AS known_addresses FROM r WHERE known > 0
+"""

@@ -10,11 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.records import struct_to_json as json_of
-from tidewater.functions.time import epoch_ms_to_event_time, epoch_ms_to_second_time, processing_time, wall_clock_in_zone
+from tidewater.functions.time import (
+    YEAR_1,
+    YEAR_9999_END,
+    epoch_ms_to_event_time,
+    epoch_ms_to_second_time,
+    processing_time,
+    wall_clock_in_zone,
+)
 from tidewater.functions.util import floor_div
 from tidewater.operators.changelog import retract_changelog
 from tidewater.operators.frames import previous_row_frame
 from tidewater.operators.lateness import arrival_watermark, drop_late_rows
+from tidewater.operators.ordered import even_blocks, exclusive_prefix
 from tidewater.operators.windows import group_sum, hop_sum, tumble_sum
 from tidewater.plans.oracle import floor_div as sql_fdiv
 from tidewater.plans.oracle import ts_from_ms, ts_from_s
@@ -359,3 +367,47 @@ SELECT id, CAST(make_timestamp(ts * 1000) AS DATE) AS day, count(*) AS n,
        count(*) FILTER (WHERE ts <= m - 30000) AS late_30000ms
 FROM r GROUP BY 1, 2
 """
+
+
+def sensor_high_water(spark: SparkSession, data_dir: str, alarm: int = 110) -> DataFrame:
+    """Per sensor, spans of readings at or above the ``alarm`` level: start, end, peak and number of readings.
+
+    A span ends with the sensor's next reading, which is below the level; the end is null while there is
+    none. Readings without a sensor, a shown time or a measured level are left out. The low readings before
+    each reading number the spans, counted in blocks for a sensor with very many readings.
+    """
+    measured = F.col("id").isNotNull() & ~F.col("vc").isin(DEVICE_ERROR_LEVEL, SATURATED_LEVEL)
+    shown = floor_div("ts", 1000).between(YEAR_1, YEAR_9999_END)
+    high = F.col("vc") >= alarm
+    rows = readings(spark, data_dir).where(measured & shown).withColumn("low", F.when(~high, 1))
+    spans = exclusive_prefix(rows, ["id"], ["ts", "seq"], even_blocks(rows, ["id"], ["ts", "seq"]), {"span": ("low", "count")})
+    found = spans.groupBy("id", "span").agg(
+        F.min(F.when(high, F.struct("ts", "seq"))).alias("first"),
+        F.max(F.when(~high, F.col("ts"))).alias("end"),
+        F.max(F.when(high, F.col("vc"))).alias("peak"),
+        F.count_if(high).alias("readings"),
+    )
+    return found.where("readings > 0").select(
+        "id",
+        F.col("first.seq").alias("first_seq"),
+        epoch_ms_to_event_time("first.ts").alias("start_time"),
+        epoch_ms_to_event_time("end").alias("end_time"),
+        "peak",
+        "readings",
+    )
+
+
+SENSOR_HIGH_WATER_SQL = f"""
+WITH r AS (
+  SELECT *, vc >= 110 AS high FROM readings
+  WHERE id IS NOT NULL AND vc NOT IN (-1, 2147483647) AND ts BETWEEN {YEAR_1}000 AND {YEAR_9999_END}999
+),
+n AS (
+  SELECT *, lead(ts) OVER w AS next_ts,
+         row_number() OVER w - row_number() OVER (PARTITION BY id, high ORDER BY ts, seq) AS run
+  FROM r WINDOW w AS (PARTITION BY id ORDER BY ts, seq)
+)
+SELECT id, arg_min(seq, (ts, seq)) AS first_seq, {ts_from_ms('min(ts)')} AS start_time,
+       {ts_from_ms('arg_max(struct_pack(v := next_ts), (ts, seq)).v')} AS end_time, max(vc) AS peak, count(*) AS readings
+FROM n WHERE high GROUP BY id, run
+"""

@@ -9,6 +9,7 @@ a tombstone: the same key with a null value. Row images carry times as epoch mil
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -177,6 +178,49 @@ def _images(snapshot: DataFrame) -> list[Column]:
     return columns
 
 
+@dataclass(frozen=True)
+class RangeCopy:
+    """Rows of one range of a table's keys, and the time at which they were read.
+
+    The range starts at key ``first`` and ends where the next one starts; the lowest range also takes
+    all keys below. ``read_ms`` (epoch ms) is its position in the table's change stream.
+    """
+
+    first: int
+    read_ms: int
+    rows: DataFrame
+
+
+def live_snapshot(copies: Sequence[RangeCopy], changes: DataFrame, topic: str, key: str = "id") -> DataFrame:
+    """A table that was read range by range while it changed, with the changes that each range hadn't seen.
+
+    Returns the key, ``offset``, ``operation`` and the table's other columns: every row read (offset null),
+    and every event of ``topic`` from its range's reading on, with its after-image. Applied in that order,
+    they give the table's current state. Ranges can be read at any time, in parallel or one by one.
+    An event without a time is kept, as to apply it again changes nothing.
+    """
+    copies = sorted(copies, key=lambda c: c.first)
+    schema = copies[0].rows.schema
+    others = [n for n in schema.names if n != key]
+    read_ms = F.lit(copies[0].read_ms)
+    if len(copies) > 1:
+        starts = F.when(F.col("_tw_key") >= copies[-1].first, F.lit(copies[-1].read_ms))
+        for c in reversed(copies[1:-1]):
+            starts = starts.when(F.col("_tw_key") >= c.first, F.lit(c.read_ms))
+        read_ms = starts.otherwise(read_ms)
+    events = parse_events(drop_redeliveries(changes.where((F.col("topic") == topic) & F.col("value").isNotNull())))
+    timed = events.withColumns(
+        {"_tw_key": key_field(key).cast(schema[key].dataType), "_tw_ms": F.expr("try_variant_get(_ev, '$.source.ts_ms', 'bigint')")}
+    )
+    unseen = timed.where(F.col("operation").isNotNull() & F.coalesce(F.col("_tw_ms") >= read_ms, F.lit(True)))
+    found = unseen.select(F.col("_tw_key").alias(key), "offset", "operation", F.struct(*_images(copies[0].rows)).alias("_tw_row"))
+    out = found.select(key, "offset", "operation", *[F.col("_tw_row")[n].alias(n) for n in others])
+    for c in copies:
+        read = c.rows.select(key, F.lit(None).cast("bigint").alias("offset"), F.lit(OPERATIONS["r"]).alias("operation"), *others)
+        out = out.unionByName(read)
+    return out
+
+
 def row_history(snapshot: DataFrame, changes: DataFrame, topic: str, key: str = "id", since: str = "updated_at") -> DataFrame:
     """Every version of every row of a table, with the time span in which it held.
 

@@ -210,12 +210,17 @@ def run_login_pairs(
     interval: str | None = None,
     files_per_batch: int | None = None,
     block_seconds: int = 86400,
+    key_groups: int = 32,
 ):
-    """First events of consecutive failed-login pairs, from reorder buffers per user and day."""
+    """First events of consecutive failed-login pairs, from reorder buffers per user and day.
+
+    A day's users are worked on in ``key_groups`` groups, so at most that many tasks share them: set it to
+    the cluster's cores. It must stay the same for a checkpoint.
+    """
     s = login_event_stream(spark, landing, files_per_batch)
     out = pairs_stream(
         s, "userId", "et", "t", "seq", "is_fail", "is_fail", within, ["seq", "userId", "ip", "flag", "eventTime"], delay,
-        block_seconds,
+        block_seconds, key_groups,
     )
     return _start(file_sink(out, sink, checkpoint, partition_by=()), interval)
 
@@ -231,10 +236,11 @@ def run_login_alerts(
     interval: str | None = None,
     files_per_batch: int | None = None,
     block_seconds: int = 86400,
+    key_groups: int = 32,
 ):
-    """Repeated-failure alerts from event-time timers per user and day."""
+    """Repeated-failure alerts from event-time timers per user and day (``key_groups``: see :func:`run_login_pairs`)."""
     s = login_event_stream(spark, landing, files_per_batch)
-    out = alerts_stream(s, "userId", "et", "t", "is_fail", "is_success", failures, within, delay, block_seconds)
+    out = alerts_stream(s, "userId", "et", "t", "is_fail", "is_success", failures, within, delay, block_seconds, key_groups)
     return _start(file_sink(out, sink, checkpoint, partition_by=()), interval)
 
 

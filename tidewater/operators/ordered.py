@@ -76,7 +76,8 @@ def even_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str], rows:
     sampled = min(total, 32 * cuts)
     step = sampled // cuts
     is_large = key.isin([r["key"] for r in large])
-    place = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)])
+    # one plain column is faster to compare than a struct
+    place = F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)])
     places = df.where(is_large).sample(sampled / total, seed=1).agg(F.sort_array(F.collect_list(place)).alias("places"))
     edges = places.select(F.to_json(F.filter("places", lambda _, i: (i > 0) & (i % step == 0))).alias("json"), F.col("places")[0].alias("place"))
     found = edges.first()["json"]

@@ -17,6 +17,7 @@ from tidewater.operators.patterns import adjacent_pairs, failure_alerts, login_e
 from tidewater.operators.windows import group_sum, hop_sum, tumble_sum
 from tidewater.plans import streams
 from tidewater.sources.topics import TOPIC_SCHEMA
+from tidewater.streaming import stateful
 from tidewater.streaming.sinks import read_file_sink, read_latest_updates
 
 END = "zz_end"
@@ -118,6 +119,19 @@ def test_row_frame_stream_equals_batch(spark, readings, scratch):
     assert rows(without_end(read_file_sink(spark, sink))) == rows(want)
 
 
+@pytest.mark.parametrize("job", ["row_frame"])
+def test_many_sensors_share_a_call(spark, readings, scratch, job, monkeypatch):
+    """Calls of the state function must not grow with the number of sensors."""
+    calls = spark.sparkContext.accumulator(0)
+    plain = stateful._quiet
+    monkeypatch.setattr(stateful, "_quiet", lambda: (calls.add(1), plain())[1])
+    many = spark.range(3000).selectExpr("id AS seq", "concat('s', id) AS id", "1772409600000 + id AS ts", "CAST(id AS INT) AS vc")
+    run = {"changelog": streams.run_sensor_changelog, "row_frame": streams.run_sensor_row_frame}[job]
+    sink = land_and_run(spark, many, "seq", 1, reading_sentinel(spark), run, scratch)
+    assert without_end(read_file_sink(spark, sink)).count() == 3000
+    assert 0 < calls.value <= 1000
+
+
 def made_up_logins(spark, n=1200, seed=5):
     """Made-up login attempts with failure bursts, ties, odd flags and out-of-order arrival."""
     rng = random.Random(seed)

@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +50,87 @@ def _concat(frames: list[pd.DataFrame], columns: list[str]) -> pd.DataFrame:
     return pd.concat(frames, ignore_index=True)
 
 
+# ---------------------------------------------------------------- keys and rows as arrays
+
+#: Rows of a result that are packed into one, and packed ones that are opened at once.
+_PACK = 256
+_PACKED = "names array<string>, lowest int, rows binary"
+
+
+def _keyed_groups(df: DataFrame, key: str, columns: list[str], key_groups: int):
+    """``columns`` grouped by hash groups of ``key``, which is text inside the state functions."""
+    group = F.pmod(F.xxhash64(key), F.lit(key_groups)).alias("_tw_group")
+    return df.select(group, F.col(key).cast("string").alias(key), *columns).groupBy("_tw_group")
+
+
+def _numbers_of(keys: pd.Series, known: dict) -> np.ndarray:
+    """The number of each key in ``known``, which takes in new ones; null is a key, too."""
+    codes, found = pd.factorize(keys, use_na_sentinel=False)
+    numbers = [known.setdefault(None if k is None or k != k else k, len(known)) for k in found]
+    return np.asarray(numbers, "int32")[codes]
+
+
+def _rows_of(batches: Iterator[pd.DataFrame], key: str, columns: list[str], value: str, known: dict, kind: np.dtype) -> np.ndarray:
+    """Rows of ``kind``: the key's number, the integer ``columns``, the value and whether there is one."""
+    found = [np.zeros(0, kind)]
+    for b in batches:
+        rows = np.zeros(len(b), kind)
+        rows["key"] = _numbers_of(b[key], known)
+        for c in columns:
+            rows[c] = b[c].to_numpy(dtype="int64")
+        rows["there"] = b[value].notna()
+        rows["value"] = b[value].fillna(0).to_numpy(dtype="int64")
+        found.append(rows)
+    return np.concatenate(found)
+
+
+def _key_starts(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For sorted key numbers, whether each row is its key's first one, and the place of that first one."""
+    first = np.r_[True, numbers[1:] != numbers[:-1]][: len(numbers)]
+    return first, np.flatnonzero(first)[np.cumsum(first) - 1]
+
+
+def _grown(stored: np.ndarray, size: int) -> np.ndarray:
+    return np.concatenate([stored, np.zeros(size - len(stored), stored.dtype)])
+
+
+def _packed(rows: np.ndarray, names: list) -> pd.DataFrame:
+    """``rows``, sorted by key number, as few rows of bytes, since each row of a state function's result costs much time."""
+    cuts = range(0, len(rows), _PACK)
+    lowest = rows["key"][::_PACK].tolist()
+    highest = rows["key"][[min(c + _PACK, len(rows)) - 1 for c in cuts]].tolist() if lowest else []
+    return pd.DataFrame(
+        {
+            "names": [names[a : b + 1] for a, b in zip(lowest, highest)],
+            "lowest": np.asarray(lowest, "int32"),
+            "rows": [rows[c : c + _PACK].tobytes() for c in cuts],
+        }
+    )
+
+
+def _opened(packed: DataFrame, kind: np.dtype, key: str, schema: str, there: dict[str, str]) -> DataFrame:
+    """The rows that ``_packed`` packed, with the columns of ``schema``; ``there`` names the field that says whether a column has a value."""
+    columns = [c.split()[0] for c in schema.split(", ")]
+
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, _PACK):
+                names, lowest, data = batch.slice(at, _PACK).columns
+                data = data.to_pylist()
+                rows = np.frombuffer(b"".join(data), kind)
+                before = names.offsets.to_numpy()[:-1] - names.offsets[0].as_py() - lowest.to_numpy()
+                place = rows["key"] + np.repeat(before, [len(d) // kind.itemsize for d in data])
+                arrays = [
+                    names.flatten().take(pa.array(place))
+                    if c == key
+                    else pa.array(np.ascontiguousarray(rows[c]), mask=~rows[there[c]] if c in there else None)
+                    for c in columns
+                ]
+                yield pa.RecordBatch.from_arrays(arrays, columns)
+
+    return packed.mapInArrow(opened, schema)
+
+
 # ---------------------------------------------------------------- running-sum changelog
 
 
@@ -104,78 +186,57 @@ def changelog_stream(df: DataFrame, key: str, order: str, value: str = "vc") ->
     )
 
 
-# ---------------------------------------------------------------- reorder buffer helpers
-
-
-def _ints(values, dtype="int64") -> np.ndarray:
-    return np.asarray(values if values is not None else [], dtype=dtype)
-
-
-def _nullable_ints(values) -> tuple[np.ndarray, np.ndarray]:
-    """Values and presence mask of a list or pandas column of nullable ints."""
-    series = pd.Series(values, dtype="Int64") if not isinstance(values, pd.Series) else values.astype("Int64")
-    present = series.notna().to_numpy()
-    return series.fillna(0).to_numpy(dtype="int64"), present
-
-
-def _as_list(values: np.ndarray, present: np.ndarray | None = None) -> list:
-    if present is None:
-        return values.tolist()
-    return [int(v) if p else None for v, p in zip(values.tolist(), present.tolist())]
-
-
 # ---------------------------------------------------------------- row frame
 
 
-def row_frame_stream(df: DataFrame, key: str, t: str, t_ms: str, tie: str, value: str, delay: str) -> DataFrame:
+def row_frame_stream(df: DataFrame, key: str, t: str, t_ms: str, tie: str, value: str, delay: str, key_groups: int = 256) -> DataFrame:
     """Count and sum of ``value`` over each row and its key's previous row in ``(t, tie)`` order.
 
     ``t`` is the watermarked event-time column and ``t_ms`` the same time in epoch ms. Rows
     are released once the watermark passes them; the last released value per key stays in
     state as the next row's predecessor. Output: ``tie, key, value, cnt, vc_sum``.
+
+    State is kept per group of keys, as packed numbers: the waiting rows and each key's last value.
+    ``key_groups`` must stay the same for a checkpoint.
     """
-    out_schema = f"{tie} bigint, {key} {_key_type(df, key)}, {value} int, cnt bigint, vc_sum bigint"
-    state_schema = "buf_t array<bigint>, buf_tie array<bigint>, buf_v array<int>, has_last boolean, last_v int"
+    out_schema = f"{tie} bigint, {key} string, {value} int, cnt bigint, vc_sum bigint"
+    row = np.dtype([("key", "i4"), (t_ms, "i8"), (tie, "i8"), ("value", "i4"), ("there", "?")])
+    level = np.dtype([("value", "i4"), ("there", "?")])
+    frame = np.dtype([("key", "i4"), (tie, "i8"), (value, "i4"), ("there", "?"), ("cnt", "i8"), ("vc_sum", "i8"), ("any", "?")])
 
-    def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def step(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         _quiet()
         wm = state.getCurrentWatermarkMs()
-        if state.exists:
-            bt, btie, bv, has_last, last_v = state.get
-        else:
-            bt, btie, bv, has_last, last_v = [], [], [], False, None
-        v0, p0 = _nullable_ints(list(bv))
-        ts, ties, vs, ps = [_ints(bt)], [_ints(btie)], [v0], [p0]
-        for b in batches:
-            ts.append(b[t_ms].to_numpy(dtype="int64"))
-            ties.append(b[tie].to_numpy(dtype="int64"))
-            v, p = _nullable_ints(b[value])
-            vs.append(v)
-            ps.append(p)
-        tv, tiev, vv, pv = np.concatenate(ts), np.concatenate(ties), np.concatenate(vs), np.concatenate(ps)
-        order = np.lexsort((tiev, tv))
-        tv, tiev, vv, pv = tv[order], tiev[order], vv[order], pv[order]
-        ready = tv <= wm
-        if ready.any():
-            rv, rp = vv[ready], pv[ready]
-            prev_v = np.r_[0 if last_v is None else int(last_v), rv[:-1]]
-            prev_p = np.r_[bool(has_last and last_v is not None), rp[:-1]]
-            cnt = rp.astype("int64") + prev_p.astype("int64")
-            total = pd.array(np.where(rp, rv, 0) + np.where(prev_p, prev_v, 0), dtype="Int64")
-            total[~(rp | prev_p)] = pd.NA
-            level = pd.array(rv, dtype="Int32")
-            level[~rp] = pd.NA
-            yield pd.DataFrame({tie: tiev[ready], key: [k[0]] * int(ready.sum()), value: level, "cnt": cnt, "vc_sum": total})
-            has_last, last_v = True, (int(rv[-1]) if rp[-1] else None)
-        rest = ~ready
-        state.update((_as_list(tv[rest]), _as_list(tiev[rest]), _as_list(vv[rest], pv[rest]), has_last, last_v))
-        if rest.any():
-            state.setTimeoutTimestamp(int(tv[rest].min()))
-
-    keyed = df.withWatermark(t, delay).select(key, t, t_ms, tie, value)
-    return keyed.groupBy(key).applyInPandasWithState(
-        step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout
+        names, waiting, stored = state.get if state.exists else ([], b"", b"")
+        known = {k: i for i, k in enumerate(names)}
+        rows = np.concatenate([np.frombuffer(waiting, row), _rows_of(batches, key, [t_ms, tie], value, known, row)])
+        ready = rows[t_ms] <= wm
+        rest, rows = rows[~ready], rows[ready]
+        rows = rows[np.lexsort((rows[tie], rows[t_ms], rows["key"]))]
+        levels = _grown(np.frombuffer(stored, level), len(known))
+        first, _ = _key_starts(rows["key"])
+        before = np.zeros(len(rows), level)
+        for name in level.names:
+            before[name][1:] = rows[name][:-1]
+        before[first] = levels[rows["key"][first]]
+        last = np.append(first[1:], True)[: len(rows)]
+        for name in level.names:
+            levels[name][rows["key"][last]] = rows[name][last]
+        state.update((list(known), rest.tobytes(), levels.tobytes()))
+        if len(rest):
+            state.setTimeoutTimestamp(int(rest[t_ms].min()))
+        out = np.zeros(len(rows), frame)
+        out["key"], out[tie], out[value], out["there"] = rows["key"], rows[tie], rows["value"], rows["there"]
+        out["cnt"] = rows["there"].astype("int64") + before["there"]
+        out["vc_sum"] = rows["value"].astype("int64") + before["value"]
+        out["any"] = out["cnt"] > 0
+        yield _packed(out, list(known))
+
+    framed = _keyed_groups(df.withWatermark(t, delay), key, [t, t_ms, tie, value], key_groups).applyInPandasWithState(
+        step, _PACKED, "names array<string>, waiting binary, levels binary", "append", GroupStateTimeout.EventTimeTimeout
     )
+    opened = _opened(framed, frame, key, out_schema, {value: "there", "vc_sum": "any"})
+    return opened.withColumn(key, F.col(key).cast(df.schema[key].dataType))
 
 
 # ---------------------------------------------------------------- many keys per group

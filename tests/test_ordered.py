@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.util import floor_div
 from tidewater.operators.ordered import even_blocks, exclusive_prefix, forward_range_sums, with_previous
+from tidewater.operators.windows import hop_sum
 
 
 @pytest.fixture(scope="module")
@@ -92,3 +93,11 @@ def test_blocks_stay_even_with_a_far_value_a_hot_hour_and_a_hot_second(spark):
     sizes = block_sizes(second, ["k"], ["t", "id"], 1000)
     assert max(sizes) < 2500 and 400 in sizes  # the rare key stays whole
     assert even_blocks(second, ["k"], ["t", "id"]) is None and even_blocks(ids.limit(0), [], ["id"]) is None
+
+
+def test_overlapping_windows_multiply_sums_and_not_rows(spark, capsys):
+    df = spark.sql("SELECT 'a' AS id, timestamp_seconds(id) AS t, 1 AS vc FROM range(20)")
+    out = hop_sum(df, "id", "t", "10 seconds", "5 seconds")
+    assert sorted(r["vc_sum"] for r in out.collect()) == [5, 5, 10, 10, 10]
+    out.explain()
+    assert "Expand" not in capsys.readouterr().out

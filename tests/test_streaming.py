@@ -119,7 +119,7 @@ def test_row_frame_stream_equals_batch(spark, readings, scratch):
     assert rows(without_end(read_file_sink(spark, sink))) == rows(want)
 
 
-@pytest.mark.parametrize("job", ["row_frame"])
+@pytest.mark.parametrize("job", ["changelog", "row_frame"])
 def test_many_sensors_share_a_call(spark, readings, scratch, job, monkeypatch):
     """Calls of the state function must not grow with the number of sensors."""
     calls = spark.sparkContext.accumulator(0)

@@ -134,56 +134,52 @@ def _opened(packed: DataFrame, kind: np.dtype, key: str, schema: str, there: dic
 # ---------------------------------------------------------------- running-sum changelog
 
 
-def changelog_stream(df: DataFrame, key: str, order: str, value: str = "vc") -> DataFrame:
+def changelog_stream(df: DataFrame, key: str, order: str, value: str = "vc", key_groups: int = 256) -> DataFrame:
     """Retract/add changelog of the running sum of ``value`` per key (see ``operators.changelog``).
 
     Rows arrive in ``order`` across micro-batches; within a batch a key's rows are sorted by
-    ``order``. State per key: whether it has rows, and the current sum.
+    ``order``. State per group of keys: each key's current sum, and whether it has one. Many keys
+    are worked on in one call, as packed numbers; ``key_groups`` must stay the same for a checkpoint.
     """
-    out_schema = f"{key} {_key_type(df, key)}, {order} bigint, n int, is_add boolean, vc_sum bigint"
-    state_schema = "has_rows boolean, total bigint"
+    out_schema = f"{key} string, {order} bigint, n int, is_add boolean, vc_sum bigint"
+    row = np.dtype([("key", "i4"), (order, "i8"), ("value", "i8"), ("there", "?")])
+    total = np.dtype([("sum", "i8"), ("there", "?")])
+    change = np.dtype([("key", "i4"), (order, "i8"), ("n", "i4"), ("is_add", "?"), ("vc_sum", "i8"), ("there", "?")])
 
-    def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def step(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         _quiet()
-        has_rows, total = state.get if state.exists else (False, None)
-        pdf = _concat([b[[order, value]] for b in batches], [order, value])
-        if not len(pdf):
+        names, stored = state.get if state.exists else ([], b"")
+        known = {k: i for i, k in enumerate(names)}
+        rows = _rows_of(batches, key, [order], value, known, row)
+        if not len(rows):
             return
-        pdf = pdf.sort_values(order, kind="stable")
-        v = pdf[value]
-        present = v.notna().to_numpy()
-        base = 0 if total is None else int(total)
-        cum = base + np.cumsum(np.where(present, v.fillna(0).to_numpy(dtype="int64"), 0))
-        valued = (np.cumsum(present) > 0) | (total is not None)
-        run = pd.array(np.where(valued, cum, 0), dtype="Int64")
-        run[~valued] = pd.NA
-        prev = pd.array(np.r_[base, cum[:-1]], dtype="Int64")
-        prev_valued = np.r_[total is not None, valued[:-1]]
-        prev[~prev_valued] = pd.NA
-        first = np.zeros(len(pdf), dtype=bool)
-        first[0] = not has_rows
-        same = (run.isna() & prev.isna()) | (run == prev).fillna(False).to_numpy(dtype=bool)
-        changed = ~np.asarray(same, dtype=bool) & ~first
-        seqs = pdf[order].to_numpy()
-        kv = k[0]
-        parts = []
-        if first.any():
-            parts.append(pd.DataFrame({key: [kv], order: seqs[first], "n": [1], "is_add": [True], "vc_sum": run[first]}))
-        if changed.any():
-            m = int(changed.sum())
-            parts.append(pd.DataFrame({key: [kv] * m, order: seqs[changed], "n": [1] * m, "is_add": [False] * m, "vc_sum": prev[changed]}))
-            parts.append(pd.DataFrame({key: [kv] * m, order: seqs[changed], "n": [2] * m, "is_add": [True] * m, "vc_sum": run[changed]}))
-        last = run[-1]
-        state.update((True, None if pd.isna(last) else int(last)))
-        if parts:
-            out = pd.concat(parts, ignore_index=True)
-            out["n"] = out["n"].astype("int32")
-            out["vc_sum"] = out["vc_sum"].astype("Int64")
-            yield out
-
-    return df.groupBy(key).applyInPandasWithState(
-        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+        rows = rows[np.lexsort((rows[order], rows["key"]))]
+        totals = _grown(np.frombuffer(stored, total), len(known))
+        first, start = _key_starts(rows["key"])
+        before = totals[rows["key"]]
+        run, valued = np.cumsum(rows["value"]), np.cumsum(rows["there"])
+        run += before["sum"] - (run - rows["value"])[start]
+        valued += before["there"] - (valued - rows["there"])[start]
+        new = first & (rows["key"] >= len(names))
+        was_valued = valued - rows["there"] > 0
+        changed = ~new & ((rows["value"] != 0) | (was_valued != (valued > 0)))
+        last = np.append(first[1:], True)
+        totals["sum"][rows["key"][last]], totals["there"][rows["key"][last]] = run[last], valued[last] > 0
+        state.update((list(known), totals.tobytes()))
+        emitted = np.flatnonzero(new | changed)
+        place = np.repeat(emitted, np.where(new[emitted], 1, 2))
+        out = np.zeros(len(place), change)
+        second = np.r_[False, place[1:] == place[:-1]][: len(place)]
+        added = second | new[place]
+        out["key"], out[order], out["n"], out["is_add"] = rows["key"][place], rows[order][place], 1 + second, added
+        out["vc_sum"] = run[place] - np.where(added, 0, rows["value"][place])
+        out["there"] = np.where(added, valued[place] > 0, was_valued[place])
+        yield _packed(out, list(known))
+
+    changes = _keyed_groups(df, key, [order, value], key_groups).applyInPandasWithState(
+        step, _PACKED, "names array<string>, totals binary", "append", GroupStateTimeout.NoTimeout
     )
+    return _opened(changes, change, key, out_schema, {"vc_sum": "there"}).withColumn(key, F.col(key).cast(df.schema[key].dataType))
 
 
 # ---------------------------------------------------------------- row frame

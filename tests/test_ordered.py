@@ -101,3 +101,12 @@ def test_overlapping_windows_multiply_sums_and_not_rows(spark, capsys):
     assert sorted(r["vc_sum"] for r in out.collect()) == [5, 5, 10, 10, 10]
     out.explain()
     assert "Expand" not in capsys.readouterr().out
+
+
+def test_more_rows_take_more_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr("tidewater.operators.ordered.TASK_ROWS", 100)
+    df = spark.range(1000).selectExpr("id AS seq", "'a' AS k", "1 AS v")
+    out = exclusive_prefix(df, ["k"], ["seq"], floor_div("seq", 50), {"n": ("v", "count")})
+    assert all(r["n"] == r["seq"] for r in out.collect())
+    out.explain()
+    assert ", 11), REPARTITION_BY_NUM" in capsys.readouterr().out

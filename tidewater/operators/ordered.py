@@ -50,6 +50,8 @@ _COMBINE = {
 
 #: Keys with more rows than this are cut into blocks.
 BLOCK_ROWS = 1 << 17
+#: Rows of a task that finishes blocks, about.
+TASK_ROWS = 1 << 18
 
 
 def even_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str], rows: int | None = None, most: int = 1 << 12) -> Column | None:
@@ -138,7 +140,8 @@ def exclusive_prefix(
     real = rows.select(
         "*", *[contrib[name].alias(f"_tw_c_{name}") for name in aggregates]
     )
-    both = real.unionByName(carry, allowMissingColumns=True)
+    tasks = 1 + df.count() // TASK_ROWS  # more rows take more tasks, not more memory
+    both = real.unionByName(carry, allowMissingColumns=True).repartition(tasks, *keys, _BLOCK)
     within = (
         Window.partitionBy(*keys, _BLOCK)
         .orderBy(F.col(_CARRY).desc(), *[F.col(o) for o in order])

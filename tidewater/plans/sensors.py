@@ -380,17 +380,20 @@ def sensor_high_water(spark: SparkSession, data_dir: str, alarm: int = 110) -> D
     shown = floor_div("ts", 1000).between(YEAR_1, YEAR_9999_END)
     high = F.col("vc") >= alarm
     rows = readings(spark, data_dir).where(measured & shown).withColumn("low", F.when(~high, 1))
-    spans = exclusive_prefix(rows, ["id"], ["ts", "seq"], even_blocks(rows, ["id"], ["ts", "seq"]), {"span": ("low", "count")})
+    counts = {"span": ("low", "count"), "place": ("vc", "count")}
+    spans = exclusive_prefix(rows, ["id"], ["ts", "seq"], even_blocks(rows, ["id"], ["ts", "seq"]), counts)
     found = spans.groupBy("id", "span").agg(
-        F.min(F.when(high, F.struct("ts", "seq"))).alias("first"),
+        # plain numbers are summed up in a hash table, a struct would need a second sort
+        F.min_by("seq", F.when(high, F.col("place"))).alias("first_seq"),
+        F.min(F.when(high, F.col("ts"))).alias("start"),
         F.max(F.when(~high, F.col("ts"))).alias("end"),
         F.max(F.when(high, F.col("vc"))).alias("peak"),
         F.count_if(high).alias("readings"),
     )
     return found.where("readings > 0").select(
         "id",
-        F.col("first.seq").alias("first_seq"),
-        epoch_ms_to_event_time("first.ts").alias("start_time"),
+        "first_seq",
+        epoch_ms_to_event_time("start").alias("start_time"),
         epoch_ms_to_event_time("end").alias("end_time"),
         "peak",
         "readings",

@@ -110,3 +110,16 @@ def test_more_rows_take_more_tasks(spark, monkeypatch, capsys):
     assert all(r["n"] == r["seq"] for r in out.collect())
     out.explain()
     assert ", 11), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_more_rows_take_more_tasks_for_sliding_sums(spark, monkeypatch, capsys):
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("tidewater.operators.windows.TASK_ROWS", 10)
+    monkeypatch.setattr("tidewater.operators.windows.SPAN_SIZES", 1)  # windows of all spans reach into the next one
+    df = spark.range(-10, 10 * tasks - 15).selectExpr("if(id % 3 = 0, null, 'a') AS id", "timestamp_seconds(id * 2) AS t", "1 AS vc")
+    out = hop_sum(df, "id", "t", "20 seconds", "5 seconds", with_count=True)
+    out.explain()
+    text = capsys.readouterr().out
+    assert f", {tasks}), REPARTITION_BY_NUM" in text and text.count("Exchange") == 1
+    by_rows = hop_sum(df, "id", "t", "20 seconds", "5 seconds", with_count=True, pane_above=100)
+    assert Counter(map(tuple, out.collect())) == Counter(map(tuple, by_rows.collect()))

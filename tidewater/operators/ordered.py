@@ -140,7 +140,7 @@ def exclusive_prefix(
     real = rows.select(
         "*", *[contrib[name].alias(f"_tw_c_{name}") for name in aggregates]
     )
-    tasks = 1 + df.count() // TASK_ROWS  # more rows take more tasks, not more memory
+    tasks = max(2, 1 + df.count() // TASK_ROWS)  # more rows take more tasks, not more memory
     both = real.unionByName(carry, allowMissingColumns=True).repartition(tasks, *keys, _BLOCK)
     within = (
         Window.partitionBy(*keys, _BLOCK)

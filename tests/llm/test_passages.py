@@ -139,6 +139,21 @@ def test_edited_passages_whose_parts_other_documents_hold(spark, size, every):
     assert len(found & set(edited.items())) >= 47
 
 
+def test_an_edited_passage_is_found_though_many_documents_hold_its_parts(spark):
+    """Ten documents before the original and ten behind it hold each quarter of the passage."""
+    rng = random.Random(12)
+    texts, edited = {}, {}
+    for k in range(0, 2000, 100):
+        passage = words(rng, 60)
+        parts = [" ".join(words(rng, 20) + passage[15 * (i % 4) : 15 * (i % 4) + 15] + words(rng, 20)) for i in range(80)]
+        changed = [f"{w}x" if i % 8 == 7 else w for i, w in enumerate(passage)]
+        texts |= {k + i: t for i, t in enumerate(parts[:40])} | {k + 50 + i: t for i, t in enumerate(parts[40:])}
+        texts |= {k + 45: " ".join(words(rng, 20) + passage), k + 95: " ".join(changed + words(rng, 20))}
+        edited[k + 95] = k + 45
+    found = {(i, j) for i, j, a, b in spans(spark, texts) if b - a >= 50}
+    assert found == set(edited.items())
+
+
 def test_a_popular_run_is_matched_with_few_holders():
     runs = np.zeros(5000, SHORT_RUN)
     runs["hash"], runs["doc"], runs["around"] = 7, np.random.default_rng(1).permutation(5000), np.arange(5000) % 251

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from tidewater.llm.passages import best_chains, cut_passages, repeated_passages
-from tidewater.llm.shared_runs import SHORT_RUN, WHOLE_RUNS, linked, pack, unpack
+from tidewater.llm.shared_runs import SHARE, SHORT, SHORT_RUN, WHOLE_RUNS, linked, pack, shared_runs, unpack
+from tidewater.llm.word_hashes import as_bytes, hash_words, run_hashes, word_spans
 
 SCHEMA = "doc_id bigint, text string, n_chars int, spans string"
 
@@ -173,3 +174,44 @@ def test_packed_runs_are_read_back():
     for number, _, n, data, own in rows:
         assert (unpack(WHOLE_RUNS, n, data) == runs[part == number]).all()
         assert own == codes[np.repeat(part == number, runs["count"])].tobytes()
+
+
+def test_a_whole_passage_is_found_though_an_earlier_document_has_all_its_frequent_runs(spark):
+    """The passage has two runs that many documents hold, and one that tells its original from the others."""
+    rng = random.Random(21)
+
+    def grown(text, n, looked_up=()):
+        """``text`` with ``n`` more words, of which only the runs that begin at the given places are looked up."""
+        while n:
+            more = [*text, *words(rng, 1)]
+            hashes = run_hashes(hash_words(*spelled(more)), SHORT)
+            if len(more) < SHORT or (hashes[-1] < SHARE * 2**64) == (len(more) - SHORT in looked_up):
+                text, n = more, n - 1
+        return text
+
+    def spelled(text):
+        data = as_bytes(" ".join(text))
+        return data, *word_spans(data)
+
+    texts, edited = {}, {}
+    for k in range(0, 500, 50):
+        passage = grown([], 60, (5, 25, 45))
+        frequent = passage[5:9], passage[45:49]
+        both = grown(grown(grown([], 5) + frequent[0], 36) + frequent[1], 11)
+        parts = [" ".join(words(rng, 20) + frequent[i % 2] + words(rng, 20)) for i in range(20)]
+        changed = [f"{w}x" if i in (2, 12, 20, 32, 40, 52) else w for i, w in enumerate(passage)]
+        texts |= {k: " ".join(both)} | {k + 1 + i: t for i, t in enumerate(parts[:10])} | {k + 21 + i: t for i, t in enumerate(parts[10:])}
+        texts |= {k + 15: " ".join(passage), k + 40: " ".join(changed)}
+        edited[k + 40] = k + 15
+    assert {(i, j) for i, j, a, b in spans(spark, texts) if b - a >= 50} == set(edited.items())
+
+
+def test_packed_rows_follow_the_text_rather_than_the_partitions(spark):
+    rng = random.Random(22)
+    docs = table(spark, {i: " ".join(words(rng, 50) + ["the", "same", "few", "words"] * 3) for i in range(200)}).select("doc_id", "text")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "40")
+        assert shared_runs(docs, 50, 40).count() <= 4
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)

@@ -18,6 +18,30 @@ def test_archive_of_the_same_input_stays_the_same(spark, data_root, scratch):
     assert {"no_time", "bad_ts", "bad_json"} <= reasons
 
 
+def test_a_busy_day_is_written_by_as_many_tasks_as_its_size_needs(spark, scratch):
+    ids, ms = F.concat(F.lit("s"), F.col("id") % 1000), F.lit(1772409600000) + F.col("id")
+    rows = spark.range(0, 60000, 1, 8).select(
+        ids.alias("id"), ms.alias("ts"), F.lit(1).alias("vc"), F.lit("table").alias("source"), F.lit("2026-03-02").alias("dt")
+    )
+    # small tasks stand for a large day
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in sizes}
+    try:
+        for name, value in sizes.items():
+            spark.conf.set(name, value)
+        archive.update_archive(rows, f"{scratch}/busy")
+        archive.update_archive(rows.where("false"), f"{scratch}/none")
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    stored = spark.read.parquet(f"{scratch}/busy")
+    assert stored.count() == 60000
+    most = stored.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+    assert most < 60000 / 5
+    archive.update_archive(rows, f"{scratch}/none")
+    assert spark.read.parquet(f"{scratch}/none").count() == 60000
+
+
 def test_events_that_come_again_leave_the_table_as_it_is(spark, data_root, scratch):
     folder = f"{data_root}/sf0.001"
     snapshot, changes = cdc.student_snapshot(spark, folder), cdc.change_events(spark, folder)

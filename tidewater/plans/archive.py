sensor_archive: split busy days by size when the archive is written

Symptom: sensor_archive spilled to disk while it wrote the archive, and the more readings a day had, the more one write task held.
Evidence: Each day was dealt over four tasks at most, and several shares met in one task, which sorts its rows by day. Over 57 million distinct readings of 14 days (0.85 GB), the largest write task had 4.1 million rows and 470 MB; 60 MB were spilled to disk.
Fix: The write now rebalances by day, so Spark splits a busy day into tasks of the configured size and joins small days.
Effect: at 1 GB of input CPU 2366 -> 2227 s, shuffle 3.14 -> 3.06 GB, spill 0.08 -> 0.00 GB, read 1.55 -> 1.54 GB, longest task 59 -> 51 s, peak JVM execution memory of a task 671 -> 638 MB; at 6 GB of input CPU 11985 -> 7642 s, shuffle 18.82 -> 18.82 GB, spill 10.49 -> 5.44 GB, read 10.33 -> 10.14 GB, longest task 125 -> 67 s, peak JVM execution memory of a task 1309 -> 1711 MB; with hot keys, at 1 GB of input CPU 2402 -> 1453 s, shuffle 3.14 -> 3.07 GB, spill 0.08 -> 0.00 GB, read 1.55 -> 1.54 GB, longest task 50 -> 25 s, peak JVM execution memory of a task 671 -> 638 MB.

@@ -46,8 +46,8 @@ def _stored(spark: SparkSession, folder: str) -> bool:
 def update_archive(rows: DataFrame, archive: str) -> None:
     """Add to the table at ``archive`` the readings that it doesn't hold yet from the same source.
 
-    Only the days of the new readings are compared. Rows are clustered by day before they are written, a
-    busy day over several tasks.
+    Only the days of the new readings are compared. Rows are clustered by day before they are written. A
+    busy day is split over as many tasks as its size needs, since each task sorts all its rows by day.
     """
     spark = rows.sparkSession
     fresh = rows.distinct()
@@ -55,8 +55,7 @@ def update_archive(rows: DataFrame, archive: str) -> None:
         days = [r["dt"] for r in rows.select("dt").distinct().collect()]
         held = spark.read.schema(_SCHEMA).parquet(archive).where(F.col("dt").isin(days)).toDF(*[f"_{c}" for c in rows.columns])
         fresh = fresh.join(held, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in rows.columns], "left_anti")
-    spread = fresh.repartition("dt", F.pmod(F.xxhash64("id", "ts"), F.lit(4)))
-    spread.write.mode("append").partitionBy("dt").parquet(archive)
+    fresh.hint("rebalance", "dt").write.mode("append").partitionBy("dt").parquet(archive)
 
 
 def sensor_archive(spark: SparkSession, data_dir: str, archive: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -170,6 +171,29 @@ def test_pairs_stream_equals_batch(spark, login_rows, scratch):
     assert sum(got.values()) > 10
 
 
+def test_buffered_rows_are_one_value_of_state():
+    columns = {"user": "object", "t": "int64", "failed": "bool", "ip": "object", "note": "object"}
+    new = pd.DataFrame({"user": [2**60 + 1, None, 7], "t": [3, 1, 1], "failed": [True, None, False], "ip": ["a", None, ""], "note": [None] * 3}, dtype="object")
+    want = [(2**60 + 1, 3, True, "a", None), (None, 1, False, None, None), (7, 1, False, "", None)]
+    stored = stateful._stored(stateful._with_state(columns, iter([new]), None))
+    assert isinstance(stored, bytes)
+    back = stateful._with_state(columns, iter([new[:0]]), stored)
+    assert list(back.itertuples(index=False, name=None)) == want
+    assert len(stateful._with_state(columns, iter([new]), stored)) == 6
+
+
+def test_pairs_stream_keeps_missing_texts_and_repeated_rows(spark, login_rows, scratch):
+    odd = login_rows.withColumn("ip", F.lit(None).cast("string")).withColumn("userId", F.expr("nullif(userId, 'u3')"))
+    twice = odd.unionByName(odd.where("seq % 5 = 0"))
+    sink = land_and_run(
+        spark, twice, "seq", 2, login_sentinel(spark),
+        lambda s, l, o, c: streams.run_login_pairs(s, l, o, c, delay="1 day"), scratch,
+    )
+    fail = F.col("flag") == "fail"
+    want = adjacent_pairs(login_events(twice), "userId", "t", "seq", fail, fail, 5, ["seq", "userId", "ip", "flag", "eventTime"], 60)
+    assert rows(without_end(read_file_sink(spark, sink), "userId")) == rows(want)
+
+
 def test_alerts_stream_equals_batch(spark, login_rows, scratch):
     sink = land_and_run(
         spark, login_rows, "seq", 3, login_sentinel(spark),

login_fail_pairs_stream: keep buffered events as one Arrow table per group

Symptom: login_fail_pairs_stream took far more CPU for each event than ordering and comparing events needs.
Evidence: Every event waits in the state until the watermark passes it. The state was ten arrays per group, and Spark converted every value in them singly, from Python to the JVM and back. The stages that only read and write this state took most of the time.
Fix: A group's waiting events are now stored as one Arrow table, which Spark hands over whole. The alert stream shares this code. Checkpoints of these two streams that were written before can't be continued, as the state has another schema.
Effect: at 1 GB of input CPU 1191 -> 874 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 3970 -> 1667 s, shuffle 2.57 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 3.81 GB, longest task 30 -> 11 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 1472 -> 855 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -257,9 +257,9 @@ def _grouped(df: DataFrame, key: str, t_seconds: str, block: int, span: int, con
     return df.select("*", group, F.inline(places))
 
 
-def _with_state(columns: dict[str, str], batches: Iterator[pd.DataFrame], stored: tuple | None) -> pd.DataFrame:
+def _with_state(columns: dict[str, str], batches: Iterator[pd.DataFrame], stored: bytes | None) -> pd.DataFrame:
     """Buffered rows of the state, then new ones, as one frame of ``columns`` (name to pandas dtype)."""
-    frames = [pd.DataFrame(dict(zip(columns, map(list, stored))))] if stored else []
+    frames = [pa.ipc.open_stream(stored).read_pandas(integer_object_nulls=True)] if stored else []
     rows = _concat([*frames, *(b.reindex(columns=list(columns)) for b in batches)], list(columns))
     for name, kind in columns.items():
         if kind == "bool":
@@ -267,8 +267,12 @@ def _with_state(columns: dict[str, str], batches: Iterator[pd.DataFrame], stored
     return rows.astype(columns)
 
 
-def _stored(rows: pd.DataFrame) -> tuple:
-    return tuple([None if v is None or v != v else v for v in rows[c].tolist()] for c in rows)
+def _stored(rows: pd.DataFrame) -> bytes:
+    """``rows`` as an Arrow stream, which Spark passes on whole; it would convert arrays value by value."""
+    table, out = pa.Table.from_pandas(rows, preserve_index=False), pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, table.schema) as stream:
+        stream.write_table(table)
+    return out.getvalue().to_pybytes()
 
 
 # ---------------------------------------------------------------- adjacent pairs
@@ -300,14 +304,12 @@ def pairs_stream(
     texts = [c for c in keep if c not in (tie, key)]
     columns = {key: "object", t_seconds: "int64", tie: "int64", first: "bool", second: "bool", "_tw_ctx": "bool", "_tw_done": "bool"}
     columns |= dict.fromkeys(texts, "object")
-    types = {"object": "string", "int64": "bigint", "bool": "boolean"}
     out_schema = ", ".join(f"{c} {'bigint' if c == tie else _key_type(df, key) if c == key else 'string'}" for c in keep)
-    state_schema = ", ".join(f"s{i} array<{types[k] if c != key else _key_type(df, key)}>" for i, (c, k) in enumerate(columns.items()))
 
     def step(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         _quiet()
         wm = state.getCurrentWatermarkMs()
-        rows = _with_state(columns, batches, state.get if state.exists else None)
+        rows = _with_state(columns, batches, state.get[0] if state.exists else None)
         user, time = pd.factorize(rows[key])[0], rows[t_seconds].to_numpy()
         order = np.lexsort((rows[tie].to_numpy(), time, user))
         rows, user, time = rows.iloc[order], user[order], time[order]
@@ -324,14 +326,14 @@ def pairs_stream(
         if not len(rest):
             state.remove()
             return
-        state.update(_stored(rest))
+        state.update((_stored(rest),))
         waiting = time[~ready]
         state.setTimeoutTimestamp(int(waiting.min()) * 1000 if len(waiting) else int(when[last].max() + within) * 1000)
 
     cols = list(dict.fromkeys([key, t, t_seconds, tie, first, second, *texts]))
     grouped = _grouped(df.withWatermark(t, delay).select(*cols), key, t_seconds, block_seconds, within, "before", key_groups)
     return grouped.groupBy("_tw_group", "_tw_bucket").applyInPandasWithState(
-        step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout
+        step, out_schema, "rows binary", "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
@@ -362,12 +364,11 @@ def alerts_stream(
     """
     columns = {key: "object", t_seconds: "int64", failure: "bool", success: "bool", "_tw_ctx": "bool"}
     out_schema = f"{key} {_key_type(df, key)}, first_fail_time timestamp, alert_time timestamp, failures bigint"
-    state_schema = f"s0 array<{_key_type(df, key)}>, s1 array<bigint>, s2 array<boolean>, s3 array<boolean>, s4 array<boolean>, done_wm bigint"
 
     def step(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         _quiet()
         wm = state.getCurrentWatermarkMs()
-        stored, done = (state.get[:-1], state.get[-1]) if state.exists else (None, _NO_WATERMARK)
+        stored, done = state.get if state.exists else (None, _NO_WATERMARK)
         rows = _with_state(columns, batches, stored)
         if not len(rows):
             state.remove()
@@ -401,12 +402,12 @@ def alerts_stream(
         if not kept.any():
             state.remove()
             return
-        state.update((*_stored(rows[kept]), int(max(wm, done))))
+        state.update((_stored(rows[kept]), int(max(wm, done))))
         pending = due[kept & own]
         state.setTimeoutTimestamp(int(pending.min() if len(pending) else due.max()))
 
     cols = [key, t, t_seconds, failure, success]
     grouped = _grouped(df.withWatermark(t, delay).select(*cols), key, t_seconds, block_seconds, within, "after", key_groups)
     return grouped.groupBy("_tw_group", "_tw_bucket").applyInPandasWithState(
-        step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout
+        step, out_schema, "rows binary, done_wm bigint", "append", GroupStateTimeout.EventTimeTimeout
     )

@@ -205,6 +205,19 @@ def test_alerts_stream_equals_batch(spark, login_rows, scratch):
     assert sum(got.values()) > 3
 
 
+def test_alerts_stream_keeps_missing_flags_and_repeated_rows(spark, login_rows, scratch):
+    odd = login_rows.withColumn("flag", F.expr("CASE WHEN seq % 7 > 0 THEN flag END")).withColumn("userId", F.expr("nullif(userId, 'u3')"))
+    twice = odd.unionByName(odd.where("seq % 5 = 0"))
+    sink = land_and_run(
+        spark, twice, "seq", 2, login_sentinel(spark),
+        lambda s, l, o, c: streams.run_login_alerts(s, l, o, c, delay="1 day"), scratch,
+    )
+    want = failure_alerts(login_events(twice), "userId", "t", F.col("flag") == "fail", F.col("flag") == "success", 3, 5, 60)
+    got = rows(without_end(read_file_sink(spark, sink), "userId"))
+    assert got == rows(want)
+    assert sum(got.values()) > 3
+
+
 def made_up_messages(spark, n=400):
     """Made-up sensor JSON messages over four partitions, some delivered twice, some malformed."""
     rng = random.Random(11)
